@@ -18,7 +18,8 @@ def latest_listing_per_job(listings: DataFrame) -> DataFrame:
     """Each advert's most recent raw row plus its number of sightings.
 
     Ties on the latest time go to the smallest salary_max, then the smallest
-    title (NULLs last). One aggregation: the pick and the count share it.
+    title (NULLs last), then the remaining columns in order (NULL first), so
+    the pick is deterministic. One aggregation: the pick and the count share it.
     """
     cols = ["title", "company", "category", "location", "created", "salary_min", "salary_max",
             "contract_type", "contract_time", "extraction_time_utc"]

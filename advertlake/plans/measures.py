@@ -175,13 +175,14 @@ def new_ads_moving_average(star: Star) -> DataFrame:
 
 def new_ads_momentum(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: latest 7- and 30-day averages of daily new adverts (over the
-    group's own days, ending on its latest day) and their relative difference."""
+    group's own days, ending on its latest day) and their relative difference.
+
+    The window runs over the per-(group, day) aggregate, so each window
+    partition holds one group's days, never its fact rows."""
     daily = rows.groupBy(*by, DAY).agg(F.sum("is_new_job").cast("long").alias("n"))
-    last = daily.groupBy(*by).agg(F.max(DAY).alias("__last"))
-    cond = [daily[c].eqNullSafe(last[c]) for c in by]
-    joined = daily.join(last, cond).select(*[daily[c] for c in by], daily[DAY], "n", "__last")
+    last = F.max(DAY).over(Window.partitionBy(*by))
     gap = F.datediff(F.col("__last"), F.col(DAY))
-    out = joined.groupBy(*by).agg(
+    out = daily.withColumn("__last", last).groupBy(*by).agg(
         F.max("__last").alias("updated_date"),
         F.avg(F.when(gap < 7, F.col("n"))).alias("latest_avg_7"),
         F.avg(F.when(gap < 30, F.col("n"))).alias("latest_avg_30"))
