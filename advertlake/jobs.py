@@ -12,6 +12,7 @@ what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from advertlake.plans import analyses, layers, market, measures, quality
 from advertlake.plans import calendar as cal
@@ -276,6 +277,136 @@ def advert_ids_from_urls(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.advert_ids_from_urls(read_table(spark, folder, "advert_html"))
 
 
+# ---------------------------------------------------------------------------
+# Ingestion and enrichment
+
+
+def stage_listings_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    from advertlake.sources.pages import stage_listings
+    return stage_listings(read_table(spark, folder, "search_pages")).listings
+
+
+def extract_description_text(spark: SparkSession, folder: str) -> DataFrame:
+    from advertlake.sources import html
+    return html.extract_description_text(read_table(spark, folder, "advert_html"))
+
+
+def stage_descriptions_from_html(spark: SparkSession, folder: str) -> DataFrame:
+    from advertlake.sources import html
+    return html.stage_descriptions(read_table(spark, folder, "advert_html"),
+                                   read_table(spark, folder, "description_scrapes"))
+
+
+def _current_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.bronze_descriptions(read_table(spark, folder, "description_scrapes"))
+
+
+def extract_skills_by_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    from advertlake.plans import enrich
+    texts = _current_descriptions(spark, folder).select("id", F.col("full_description").alias("text"))
+    return enrich.vocabulary_replies(texts, read_table(spark, folder, "skill_terms"))
+
+
+def stage_skill_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill replies of the current descriptions, from the vocabulary extractor
+    standing in for a language model."""
+    from advertlake.plans import enrich
+    extractor = enrich.vocabulary_extractor(read_table(spark, folder, "skill_terms"))
+    return enrich.stage_skill_replies(_current_descriptions(spark, folder), extractor)
+
+
+# ---------------------------------------------------------------------------
+# Warehouse loads. Each run works in a fresh folder under the session's
+# shared checkpoint folder and returns what it wrote, read back.
+
+
+def _warehouse(spark: SparkSession, label: str):
+    from advertlake.session import run_dir
+    from advertlake.sources.tables import Warehouse
+    return Warehouse(spark, run_dir(spark, label))
+
+
+def _history_warehouse(spark: SparkSession, folder: str, label: str):
+    """A warehouse whose raw history holds the given raw tables."""
+    from advertlake.plans import pipeline
+    wh = _warehouse(spark, label)
+    raw = Raw.read(spark, folder)
+    pipeline.bootstrap(wh, raw.listings, raw.descriptions, raw.replies)
+    return wh
+
+
+def bronze_listings_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing history after loading the batch staged from the search pages."""
+    from advertlake.plans import pipeline
+    from advertlake.schemas import LISTING_COLUMNS
+    from advertlake.sources.pages import stage_listings
+    wh = _history_warehouse(spark, folder, "bronze-listings")
+    staged = stage_listings(read_table(spark, folder, "search_pages")).listings
+    wh.overwrite(staged, pipeline.STG_LISTING)
+    pipeline.load_bronze_listings(wh, wh.read(pipeline.STG_LISTING))
+    return wh.read(pipeline.BRZ_LISTING).select(*LISTING_COLUMNS)
+
+
+def _daily_inputs(spark: SparkSession, folder: str):
+    from advertlake.plans import enrich, pipeline
+    return pipeline.DailyInputs(read_table(spark, folder, "search_pages"), read_table(spark, folder, "advert_html"),
+                                enrich.vocabulary_extractor(read_table(spark, folder, "skill_terms")))
+
+
+def daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """One day's load on top of the raw history: the check report it wrote."""
+    from advertlake.plans import pipeline
+    wh = _history_warehouse(spark, folder, "daily-load")
+    pipeline.run_daily_load(wh, _daily_inputs(spark, folder), run_id="daily")
+    return wh.read(pipeline.CHECKS)
+
+
+def resume_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """A daily load stopped after its raw-history steps and restarted under
+    the same run id: row counts of every table afterwards."""
+    from advertlake.plans import pipeline
+    wh = _history_warehouse(spark, folder, "resume-load")
+    inputs = _daily_inputs(spark, folder)
+    first_half = pipeline.STEP_NAMES[:pipeline.STEP_NAMES.index("silver_listings")]
+    pipeline.run_daily_load(wh, inputs, run_id="resumed", steps=first_half)
+    pipeline.run_daily_load(wh, inputs, run_id="resumed")
+    return pipeline.table_counts(wh, pipeline.LAYER_TABLES)
+
+
+def backfill_missed_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows of the earliest staged day the high-water mark skipped, after
+    reloading that day through history, cleaned layer and fact."""
+    from advertlake.plans import pipeline
+    from advertlake.sources.pages import stage_listings
+    wh = pipeline.build_listing_layers(spark, _warehouse(spark, "backfill").root,
+                                       read_table(spark, folder, "listing_snapshots"))
+    staged = wh.overwrite(stage_listings(read_table(spark, folder, "search_pages")).listings, pipeline.STG_LISTING)
+    day = pipeline.skipped_day(staged, wh.read(pipeline.BRZ_LISTING))
+    if day is None:
+        return wh.read(pipeline.FACT).limit(0)
+    return pipeline.backfill_day(wh, staged, day)
+
+
+# ---------------------------------------------------------------------------
+# Maintenance
+
+
+def quarantine_bad_listings(spark: SparkSession, folder: str) -> DataFrame:
+    from advertlake.plans import maintenance
+    wh = _warehouse(spark, "quarantine")
+    return maintenance.quarantine_bad_listings(read_table(spark, folder, "listing_snapshots"), wh)
+
+
+def prune_old_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention over a stored copy of the listing history (30 days)."""
+    from advertlake.plans import maintenance, pipeline
+    wh = _warehouse(spark, "retention")
+    wh.replace_partitions(pipeline.with_day(read_table(spark, folder, "listing_snapshots")), "listings",
+                          [pipeline.DAY])
+    result = maintenance.prune_old_snapshots(wh, "listings", partition_by=(pipeline.DAY,))
+    return result.kept.select("id", "title", "company", "salary_min", "salary_max", "extraction_time_utc")
+
+
 __all__ = [name for name, value in list(globals().items())
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]
 

@@ -1,0 +1,299 @@
+"""The daily load: staging, raw history, cleaned layer, star schema, checks.
+
+Tables live in a :class:`~advertlake.sources.tables.Warehouse` (a folder of
+Parquet tables). Every step is safe to run again:
+
+* listing history, cleaned listings and the fact are partitioned by day and
+  take only days after their latest loaded day (high-water mark), written
+  with dynamic partition overwrite, so a rerun replaces what it wrote;
+* descriptions and skill replies are merged by id (newest wins) and the
+  result replaces the table through a staging folder;
+* exploded skills are appended only for ids not yet exploded;
+* dimensions, bridge and check report are rebuilt in full.
+
+A run log records the steps each load has finished, so a load stopped midway
+resumes at its first unfinished step (:func:`run_daily_load` with the same
+``run_id``). Nothing here collects data rows to the driver: the only values
+read on the driver are the high-water marks (one date each).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from advertlake.operators.incremental import day_mark
+from advertlake.plans import layers, quality, star
+from advertlake.plans.star import Star
+from advertlake.schemas import DESCRIPTION, LISTING_COLUMNS, SKILL_REPLY
+from advertlake.sources.tables import Warehouse
+
+DAY = "extraction_day"
+FACT_DAY = "extraction_date_day"
+
+STG_LISTING, STG_DESCRIPTION, STG_SKILLS = "stg__job_listing", "stg__job_description", "stg__job_skills"
+STG_REJECTED = "stg__rejected_pages"
+BRZ_LISTING, BRZ_DESCRIPTION, BRZ_SKILLS = "brz__job_listing", "brz__job_description", "brz__job_skills"
+SLVR_LISTING, SLVR_DESCRIPTION, SLVR_SKILLS = "slvr__job_listing", "slvr__job_description", "slvr__job_skills"
+FACT = "fct__job_listing"
+BRIDGE = "brdg__job_skill"
+DIMENSIONS = ("dim__category", "dim__company", "dim__contract_type", "dim__location", "dim__skill",
+              "dim__job_description")
+CHECKS = "chk__report"
+RUN_LOG = "run__log"
+
+
+def with_day(df: DataFrame, col: str = "extraction_time_utc") -> DataFrame:
+    return df.withColumn(DAY, F.to_date(F.col(col)))
+
+
+# ---------------------------------------------------------------------------
+# Raw history
+
+
+def bootstrap(wh: Warehouse, listings: DataFrame, descriptions: DataFrame, replies: DataFrame) -> None:
+    """Create the raw history tables from existing raw rows (a first load)."""
+    wh.replace_partitions(with_day(listings.select(*LISTING_COLUMNS)), BRZ_LISTING, [DAY])
+    wh.overwrite(layers.bronze_descriptions(descriptions.select(*DESCRIPTION.names)), BRZ_DESCRIPTION)
+    wh.overwrite(layers.bronze_skills(replies.select(*SKILL_REPLY.names)), BRZ_SKILLS)
+
+
+def load_bronze_listings(wh: Warehouse, staged: DataFrame) -> DataFrame:
+    """Add staged rows of days after the history's latest day; rows of other
+    days (same-day rerun, late earlier day) are not added. Returns the rows
+    added. A rerun adds nothing (the mark has moved) and, were it to run on
+    the same days again, would replace exactly those day partitions."""
+    existing = wh.read_or_none(BRZ_LISTING)
+    new_rows = layers.bronze_listings_new_days(staged, existing)
+    wh.replace_partitions(with_day(new_rows), BRZ_LISTING, [DAY])
+    return new_rows
+
+
+def _merge_by_id(wh: Warehouse, name: str, staged: DataFrame, fold: Callable) -> None:
+    existing = wh.read_or_none(name)
+    merged = fold(staged, existing)
+    wh.rewrite(merged, name)
+
+
+def load_bronze_descriptions(wh: Warehouse, staged: DataFrame) -> None:
+    """Merge staged descriptions by id (batches of the latest day or later)."""
+    _merge_by_id(wh, BRZ_DESCRIPTION, staged.select(*DESCRIPTION.names), layers.bronze_descriptions)
+
+
+def load_bronze_skills(wh: Warehouse, staged: DataFrame) -> None:
+    """Merge staged skill replies by id."""
+    _merge_by_id(wh, BRZ_SKILLS, staged.select(*SKILL_REPLY.names), layers.bronze_skills)
+
+
+# ---------------------------------------------------------------------------
+# Cleaned layer and star schema
+
+
+def load_silver_listings(wh: Warehouse) -> None:
+    """Parse raw days after the cleaned table's latest day."""
+    rows = layers.silver_listings(wh.read(BRZ_LISTING).drop(DAY), wh.read_or_none(SLVR_LISTING))
+    wh.replace_partitions(with_day(rows), SLVR_LISTING, [DAY])
+
+
+def load_silver_descriptions(wh: Warehouse) -> None:
+    """Rebuild current texts from all raw descriptions."""
+    wh.overwrite(layers.silver_descriptions(wh.read(BRZ_DESCRIPTION)), SLVR_DESCRIPTION)
+
+
+def load_silver_skills(wh: Warehouse) -> None:
+    """Append exploded skills of replies whose id is not yet exploded."""
+    existing = wh.read_or_none(SLVR_SKILLS)
+    rows = layers.silver_skills(wh.read(BRZ_SKILLS), existing)
+    if existing is None:
+        wh.overwrite(rows, SLVR_SKILLS)
+    else:
+        wh.append(rows, SLVR_SKILLS)
+
+
+def silver_listings_table(wh: Warehouse) -> DataFrame:
+    return wh.read(SLVR_LISTING).drop(DAY)
+
+
+def load_star(wh: Warehouse) -> None:
+    """Rebuild dimensions and bridge; add fact days after the fact's latest day."""
+    silver = silver_listings_table(wh)
+    skills = wh.read(SLVR_SKILLS)
+    built = Star.build(silver, wh.read(SLVR_DESCRIPTION), skills)
+    tables = {"dim__category": built.dim_category, "dim__company": built.dim_company,
+              "dim__contract_type": built.dim_contract_type, "dim__location": built.dim_location,
+              "dim__skill": built.dim_skill, "dim__job_description": built.dim_job_description,
+              BRIDGE: built.bridge_job_skill}
+    for name, df in tables.items():
+        wh.overwrite(df, name)
+    rows = star.fact_job_listing(silver, wh.read_or_none(FACT))
+    wh.replace_partitions(rows, FACT, [FACT_DAY])
+
+
+def stored_star(wh: Warehouse) -> Star:
+    """The star schema as stored in the warehouse."""
+    return Star(fact=wh.read(FACT).select(*star.FACT_COLUMNS), dim_category=wh.read("dim__category"),
+                dim_company=wh.read("dim__company"), dim_contract_type=wh.read("dim__contract_type"),
+                dim_location=wh.read("dim__location"), dim_skill=wh.read("dim__skill"),
+                dim_job_description=wh.read("dim__job_description"), bridge_job_skill=wh.read(BRIDGE))
+
+
+def run_all_checks(wh: Warehouse) -> DataFrame:
+    """All 25 checks over the stored tables; the report is written and returned."""
+    report = quality.run_checks(stored_star(wh), wh.read(BRZ_LISTING).drop(DAY), wh.read(BRZ_DESCRIPTION),
+                                wh.read(BRZ_SKILLS), silver_listings_table(wh))
+    return wh.overwrite(report, CHECKS)
+
+
+# ---------------------------------------------------------------------------
+# The daily load
+
+
+@dataclass
+class DailyInputs:
+    """What one day's load reads: landed search pages, fetched advert pages
+    and a skill extractor (see :func:`advertlake.plans.enrich.stage_skill_replies`)."""
+
+    pages: DataFrame
+    html: DataFrame
+    extractor: Callable
+    at: dt.datetime | None = None
+
+
+def _stage_listings(wh: Warehouse, inputs: DailyInputs) -> None:
+    from advertlake.sources.pages import stage_listings
+    staged = stage_listings(inputs.pages)
+    wh.overwrite(staged.listings, STG_LISTING)
+    wh.overwrite(staged.rejected, STG_REJECTED)
+
+
+def _stage_descriptions(wh: Warehouse, inputs: DailyInputs) -> None:
+    from advertlake.sources.html import stage_descriptions
+    seen = wh.read_or_none(BRZ_DESCRIPTION)
+    wh.overwrite(stage_descriptions(inputs.html, seen), STG_DESCRIPTION)
+
+
+def _stage_skills(wh: Warehouse, inputs: DailyInputs) -> None:
+    from advertlake.plans.enrich import stage_skill_replies
+    wh.overwrite(stage_skill_replies(wh.read(STG_DESCRIPTION), inputs.extractor, inputs.at), STG_SKILLS)
+
+
+STEPS: list[tuple[str, Callable[[Warehouse, DailyInputs], object]]] = [
+    ("stage_listings", _stage_listings),
+    ("stage_descriptions", _stage_descriptions),
+    ("stage_skills", _stage_skills),
+    ("bronze_listings", lambda wh, _: load_bronze_listings(wh, wh.read(STG_LISTING))),
+    ("bronze_descriptions", lambda wh, _: load_bronze_descriptions(wh, wh.read(STG_DESCRIPTION))),
+    ("bronze_skills", lambda wh, _: load_bronze_skills(wh, wh.read(STG_SKILLS))),
+    ("silver_listings", lambda wh, _: load_silver_listings(wh)),
+    ("silver_descriptions", lambda wh, _: load_silver_descriptions(wh)),
+    ("silver_skills", lambda wh, _: load_silver_skills(wh)),
+    ("star", lambda wh, _: load_star(wh)),
+    ("checks", lambda wh, _: run_all_checks(wh)),
+]
+STEP_NAMES = [name for name, _ in STEPS]
+
+
+def finished_steps(wh: Warehouse, run_id: str) -> set[str]:
+    log = wh.read_or_none(RUN_LOG)
+    if log is None:
+        return set()
+    return {r["step"] for r in log.where(F.col("run_id") == run_id).select("step").distinct().collect()}
+
+
+def _log_step(wh: Warehouse, run_id: str, step: str) -> None:
+    spark = wh.spark
+    row = spark.createDataFrame([(run_id, step)], "run_id string, step string") \
+               .withColumn("finished_at", F.current_timestamp())
+    wh.append(row, RUN_LOG)
+
+
+def run_daily_load(wh: Warehouse, inputs: DailyInputs, run_id: str,
+                   steps: Sequence[str] | None = None) -> list[str]:
+    """Run the load's steps in order, skipping those the run log shows as
+    finished for ``run_id``; ``steps`` limits the run to some of them. Returns
+    the steps run now. Restarting a stopped load with the same ``run_id``
+    finishes it without repeating finished steps."""
+    done = finished_steps(wh, run_id)
+    wanted = set(steps) if steps is not None else set(STEP_NAMES)
+    ran = []
+    for name, step in STEPS:
+        if name in done or name not in wanted:
+            continue
+        step(wh, inputs)
+        _log_step(wh, run_id, name)
+        ran.append(name)
+    return ran
+
+
+def table_counts(wh: Warehouse, names: Sequence[str]) -> DataFrame:
+    """(table_name, rows) for the given stored tables, one aggregate each."""
+    parts = [wh.read(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+             for n in names if wh.exists(n)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+LAYER_TABLES = [STG_LISTING, STG_DESCRIPTION, STG_SKILLS, BRZ_LISTING, BRZ_DESCRIPTION, BRZ_SKILLS, SLVR_LISTING,
+                SLVR_DESCRIPTION, SLVR_SKILLS, *DIMENSIONS, BRIDGE, FACT, CHECKS]
+
+
+# ---------------------------------------------------------------------------
+# Backfill of a skipped day
+
+
+def backfill_day(wh: Warehouse, staged: DataFrame, day: dt.date) -> DataFrame:
+    """Reload one extraction day that the high-water mark skipped.
+
+    The staged rows of ``day`` replace that day's partition of listing
+    history; the cleaned layer and the fact then rebuild that partition from
+    it. Other days are never rewritten (dynamic partition overwrite replaces
+    only the partition written). Returns the fact rows of ``day``."""
+    source = staged.select(*LISTING_COLUMNS).where(F.to_date("extraction_time_utc") == F.lit(day))
+    wh.replace_partitions(with_day(source), BRZ_LISTING, [DAY])
+    history = wh.read(BRZ_LISTING).where(F.col(DAY) == F.lit(day)).drop(DAY)
+    wh.replace_partitions(with_day(layers.parse_listings(history).select(*layers.SILVER_LISTING_COLUMNS)),
+                          SLVR_LISTING, [DAY])
+    silver_day = wh.read(SLVR_LISTING).where(F.col(DAY) == F.lit(day)).drop(DAY)
+    wh.replace_partitions(star.fact_rows(silver_day), FACT, [FACT_DAY])
+    return wh.read(FACT).where(F.col(FACT_DAY) == F.lit(day)).select(*star.FACT_COLUMNS)
+
+
+def skipped_day(staged: DataFrame, history: DataFrame) -> dt.date | None:
+    """The earliest staged day on or before the history's latest day (a day
+    the high-water mark would skip), or None."""
+    mark = day_mark(history, "extraction_time_utc")
+    if mark is None:
+        return None
+    row = staged.where(F.to_date("extraction_time_utc") <= F.lit(mark)) \
+                .agg(F.min(F.to_date("extraction_time_utc"))).first()
+    return row[0] if row else None
+
+
+def build_listing_layers(spark: SparkSession, root: str, listings: DataFrame) -> Warehouse:
+    """A warehouse with listing history, cleaned listings and the fact built
+    from the given raw listing rows (what a backfill touches)."""
+    wh = Warehouse(spark, root)
+    wh.replace_partitions(with_day(listings.select(*LISTING_COLUMNS)), BRZ_LISTING, [DAY])
+    load_silver_listings(wh)
+    rows = star.fact_job_listing(silver_listings_table(wh), None)
+    wh.replace_partitions(rows, FACT, [FACT_DAY])
+    return wh
+
+
+def build_warehouse(spark: SparkSession, root: str, listings: DataFrame, descriptions: DataFrame,
+                    replies: DataFrame) -> Warehouse:
+    """A warehouse with raw history loaded and every later layer built from it."""
+    wh = Warehouse(spark, root)
+    bootstrap(wh, listings, descriptions, replies)
+    load_silver_listings(wh)
+    load_silver_descriptions(wh)
+    load_silver_skills(wh)
+    load_star(wh)
+    return wh
+
