@@ -9,7 +9,6 @@ overwritten while it is read).
 from __future__ import annotations
 
 import datetime as dt
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,20 +115,21 @@ def compact_table(warehouse: Warehouse, table: str, target_file_bytes: int = 128
                   partition_col: str | None = None) -> DataFrame:
     """Rewrite a table's small files into fewer large ones; rows unchanged.
 
-    The number of output files per partition follows from the table's size
-    and ``target_file_bytes``; rows are clustered by the partition column so
-    each partition's rows go to as few writers as needed."""
+    Rows are rebalanced by the partition column (adaptive execution merges
+    small day groups and splits big ones across writers, so no day lands in
+    one oversized task), and each file is capped at the number of rows that
+    fills ``target_file_bytes`` at the table's average stored row size."""
     fs_path = warehouse.path(table)
     jvm = warehouse.spark.sparkContext._jvm
     conf = warehouse.spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(fs_path)
     size = p.getFileSystem(conf).getContentSummary(p).getLength()
     current = warehouse.read(table)
-    files = max(1, math.ceil(size / target_file_bytes))
-    if partition_col:
-        laid_out = current.repartition(files, partition_col).sortWithinPartitions(partition_col)
-        return warehouse.rewrite(laid_out, table, (partition_col,))
-    return warehouse.rewrite(current.repartition(files), table)
+    rows = current.count()
+    rows_per_file = max(1, int(rows * target_file_bytes / max(size, 1)))
+    parts = (partition_col,) if partition_col else ()
+    laid = current.hint("rebalance", *parts)
+    return warehouse.rewrite(laid, table, parts, max_records_per_file=rows_per_file)
 
 
 def compact_tables(warehouse: Warehouse, tables: dict[str, str | None],

@@ -61,6 +61,15 @@ def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int
     return n
 
 
+def laid_out(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows clustered by their partition values before a partitioned write.
+
+    A rebalance hint lets adaptive execution route each partition value to
+    few writers (few files per day) while still splitting a value too large
+    for one task, so a hot day does not become one huge task."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 class Warehouse:
     """A folder of Parquet tables, one sub-folder per table."""
 
@@ -81,31 +90,37 @@ class Warehouse:
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
 
-    def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
+                  max_records_per_file: int | None = None) -> DataFrame:
         """Replace the whole table (full rebuilds and staging batches)."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = laid_out(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
         return self.read(name)
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        writer = df.write.mode("append")
+        writer = laid_out(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
         """Write ``df`` replacing only the partitions it holds rows for."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (laid_out(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by).parquet(self.path(name)))
 
     def rewrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
-                dynamic: bool = False) -> DataFrame:
+                dynamic: bool = False, max_records_per_file: int | None = None) -> DataFrame:
         """Materialise ``df`` (which may read ``name`` itself) in a staging
-        folder, then overwrite the table from there."""
+        folder, then overwrite the table from there (files copied as laid out
+        in the staging folder)."""
         staging = os.path.join(self.root, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
-        writer = df.write.mode("overwrite")
+        writer = laid_out(df, partition_by).write.mode("overwrite")
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
@@ -113,6 +128,6 @@ class Warehouse:
         if dynamic and partition_by:
             self.replace_partitions(staged, name, partition_by)
         else:
-            self.overwrite(staged, name, partition_by)
+            self.overwrite(staged, name, partition_by, max_records_per_file)
         remove_own_folder(self.spark, staging)
         return self.read(name)
