@@ -277,6 +277,28 @@ def advert_ids_from_urls(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.advert_ids_from_urls(read_table(spark, folder, "advert_html"))
 
 
+# ---------------------------------------------------------------------------
+# Graphs and similarity
+
+
+def repost_chains(spark: SparkSession, folder: str) -> DataFrame:
+    from advertlake.plans import graphs
+    return graphs.repost_chains(reposted_adverts(spark, folder))
+
+
+def skill_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    from advertlake.plans import graphs
+    pairs = skill_cooccurrence(spark, folder)
+    ranks = graphs.weighted_pagerank(pairs, "skill_a", "skill_b", "jobs")
+    return ranks.select(F.col("node").alias("skill"), "score")
+
+
+def near_duplicate_adverts(spark: SparkSession, folder: str) -> DataFrame:
+    from advertlake.plans import similarity
+    texts = silver_descriptions(spark, folder).select("id", F.col("job_description").alias("text"))
+    return similarity.near_duplicates(texts)
+
+
 # ---------------------------------------------------------------------------
 # Ingestion and enrichment
 
