@@ -299,6 +299,23 @@ def near_duplicate_adverts(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.near_duplicates(texts)
 
 
+# ---------------------------------------------------------------------------
+# Models
+
+
+def salary_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
+    from advertlake.plans import models
+    current = market.latest_listing_per_job(read_table(spark, folder, "listing_snapshots"),
+                                            extra=["salary_is_predicted"])
+    return models.salary_estimates(current, silver_skills(spark, folder))
+
+
+def skill_tagger_model(spark: SparkSession, folder: str) -> DataFrame:
+    from advertlake.plans import models
+    texts = silver_descriptions(spark, folder).select("id", F.col("job_description").alias("text"))
+    return models.skill_tagger_evaluation(texts, silver_skills(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Ingestion and enrichment
 

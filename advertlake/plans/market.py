@@ -14,7 +14,7 @@ from advertlake.operators.relational import exact_median, first_per_key
 DAY = "day"
 
 
-def latest_listing_per_job(listings: DataFrame) -> DataFrame:
+def latest_listing_per_job(listings: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Each advert's most recent raw row plus its number of sightings.
 
     Ties on the latest time go to the smallest salary_max, then the smallest
@@ -22,7 +22,7 @@ def latest_listing_per_job(listings: DataFrame) -> DataFrame:
     the pick is deterministic. One aggregation: the pick and the count share it.
     """
     cols = ["title", "company", "category", "location", "created", "salary_min", "salary_max",
-            "contract_type", "contract_time", "extraction_time_utc"]
+            "contract_type", "contract_time", "extraction_time_utc", *(extra or [])]
     packed = F.struct(
         F.col("extraction_time_utc").isNull().alias("n0"), (-F.unix_micros("extraction_time_utc")).alias("v0"),
         F.col("salary_max").isNull().alias("n1"), F.col("salary_max").alias("v1"),
