@@ -26,7 +26,7 @@ DATA_ENGINEER = "%data%engineer"
 
 
 def _titles(star: Star) -> DataFrame:
-    return star.dim_job_description.select(F.col("job_description_key").alias("job_key"), "title")
+    return star.job_titles.select(F.col("job_description_key").alias("job_key"), "title")
 
 
 def _skills_of(jobs: DataFrame, star: Star) -> DataFrame:
@@ -181,7 +181,7 @@ def denormalized_view(star: Star) -> DataFrame:
             .join(dim(star.dim_company, "company_key"), "company_key", "left")
             .join(dim(star.dim_location, "location_key"), "location_key", "left")
             .join(dim(star.dim_contract_type, "contract_type_key"), "contract_type_key", "left")
-            .join(dim(star.dim_job_description.select("job_description_key", "title"), "job_description_key"),
+            .join(dim(star.job_titles, "job_description_key"),
                   "job_description_key", "left"))
     return out.select(
         "job_key", "id", "extraction_date_day", "ad_creation_date", "category_description", "company",
@@ -195,16 +195,16 @@ def skill_cooccurrence(skills: DataFrame) -> DataFrame:
     the number of adverts holding both and their lift.
 
     Pairs are formed inside each advert's own (short) skill list by a
-    self-join on the advert id; the per-skill totals are a small aggregate.
-    """
+    self-join on the advert id; the per-skill totals are a small aggregate
+    and the number of adverts is a scalar subquery."""
     pairs = skills.where(F.col("skill") != "").select("id", "skill").distinct()
     a = pairs.select("id", F.col("skill").alias("skill_a"))
     b = pairs.select("id", F.col("skill").alias("skill_b"))
     both = (a.join(b, "id").where(F.col("skill_a") < F.col("skill_b"))
              .groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("jobs")))
     per_skill = pairs.groupBy("skill").agg(F.count(F.lit(1)).alias("n"))
-    ids = pairs.select("id").distinct().count()
+    ids = pairs.select(F.count_distinct("id")).scalar()
     out = (both.join(per_skill.select(F.col("skill").alias("skill_a"), F.col("n").alias("jobs_a")), "skill_a")
                .join(per_skill.select(F.col("skill").alias("skill_b"), F.col("n").alias("jobs_b")), "skill_b"))
-    lift = F.col("jobs") * F.lit(float(ids)) / (F.col("jobs_a") * F.col("jobs_b"))
+    lift = F.col("jobs") * ids.cast("double") / (F.col("jobs_a") * F.col("jobs_b"))
     return out.select("skill_a", "skill_b", "jobs", lift.alias("lift"))

@@ -50,5 +50,6 @@ def silver_from_folder(spark: SparkSession, folder: str) -> Silver:
 
 
 def star_from_folder(spark: SparkSession, folder: str) -> Star:
-    s = silver_from_folder(spark, folder)
-    return Star.build(s.listings, s.descriptions, s.skills)
+    raw = Raw.read(spark, folder)
+    s = Silver.from_raw(raw)
+    return Star.build(s.listings, s.descriptions, s.skills, description_ids=raw.descriptions.select("id"))

@@ -106,9 +106,9 @@ def silver_listings(bronze: DataFrame, existing: DataFrame | None = None) -> Dat
 
 def silver_descriptions(bronze: DataFrame) -> DataFrame:
     """Current full text per advert under the cleaned name; rebuilt from all of
-    bronze on every run (bronze already holds one row per id)."""
-    return _fold_latest(bronze.select("id", "full_description", "extraction_time_utc"),
-                        "full_description").select("id", F.col("full_description").alias("job_description"))
+    bronze on every run. Bronze already holds one row per id (the newest), so
+    this is a projection: the texts are not shuffled again."""
+    return bronze.select("id", F.col("full_description").alias("job_description"))
 
 
 def explode_replies(replies: DataFrame, min_items: int = 3) -> DataFrame:

@@ -195,13 +195,45 @@ def new_ads_momentum_by_category(star: Star) -> DataFrame:
         "category_description", "updated_date", "latest_avg_7", "latest_avg_30", "momentum")
 
 
+# Filterable attributes: name -> (dimension member of the star, key, attribute).
+FILTERS = {
+    "category": ("dim_category", "category_key", "category_description"),
+    "company": ("dim_company", "company_key", "company"),
+    "contract_type": ("dim_contract_type", "contract_type_key", "contract_type"),
+    "contract_time": ("dim_contract_type", "contract_type_key", "contract_time"),
+    "country": ("dim_location", "location_key", "country"),
+    "state": ("dim_location", "location_key", "state"),
+    "region": ("dim_location", "location_key", "region"),
+    "city": ("dim_location", "location_key", "city"),
+    "title": ("job_titles", "job_description_key", "title"),
+}
+
+
+def cross_filter(star: Star, filters: dict[str, Sequence[str]] | None = None,
+                 skills: Sequence[str] | None = None) -> DataFrame:
+    """Fact rows passing every filter, each row kept at most once.
+
+    ``filters`` maps an attribute (see ``FILTERS``) to its allowed values;
+    ``skills`` keeps jobs with a bridge pair to any of the given skills. Every
+    filter is a semi join of the fact with the matching keys, so the
+    many-to-many bridge never repeats a fact row."""
+    fact = star.fact
+    for name, values in (filters or {}).items():
+        member, key, attribute = FILTERS[name]
+        keys = getattr(star, member).where(F.col(attribute).isin(list(values))).select(key)
+        fact = fact.join(keys, key, "left_semi")
+    if skills:
+        wanted = star.dim_skill.where(F.col("skill").isin(list(skills))).select("skill_key")
+        jobs = star.bridge_job_skill.join(wanted, "skill_key", "left_semi").select("job_key")
+        fact = fact.join(jobs, "job_key", "left_semi")
+    return fact
+
+
 def skill_filtered_openings(star: Star, skill: str = "python") -> DataFrame:
     """Openings, salaried openings and median salary_max per category on its
     latest day, over fact rows of jobs asking for ``skill`` (semi join: a fact
     row is never repeated by the bridge)."""
-    wanted = star.dim_skill.where(F.col("skill") == F.lit(skill)).select("skill_key")
-    jobs = star.bridge_job_skill.join(wanted, "skill_key", "left_semi").select("job_key")
-    kept = star.fact.join(jobs, "job_key", "left_semi")
+    kept = cross_filter(star, skills=[skill])
     rows = with_category(star, kept).select("category_description", DAY, "salary_max")
     today = latest_rows(rows, DAY, ["category_description"])
     return today.groupBy("category_description").agg(

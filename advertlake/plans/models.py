@@ -23,6 +23,7 @@ from advertlake.functions.parsing import normalise_title, parse_category, parse_
 from advertlake.plans.enrich import TERM_START, text_pieces
 
 CATEGORICAL = ["title_norm", "category", "state", "contract_type", "contract_time"]
+MISSING = "(none)"
 
 
 def held_out(id_col: Column) -> Column:
@@ -42,9 +43,12 @@ def salary_features(current: DataFrame, skills: DataFrame) -> DataFrame:
         F.coalesce("contract_type", F.lit("N/A")).alias("contract_type"),
         F.coalesce("contract_time", F.lit("N/A")).alias("contract_time"))
     per_id = skills.where(F.col("skill") != "").groupBy("id").agg(F.collect_set("skill").alias("skills"))
-    return (base.join(per_id, "id", "left")
-                .withColumn("skills", F.coalesce("skills", F.array().cast("array<string>")))
-                .fillna("", subset=CATEGORICAL))
+    # Feature values name vector attributes, which may not be empty.
+    named = [F.when(F.coalesce(F.col(c), F.lit("")) == "", F.lit(MISSING)).otherwise(F.col(c)).alias(c)
+             for c in CATEGORICAL]
+    out = (base.join(per_id, "id", "left")
+               .withColumn("skills", F.coalesce("skills", F.array().cast("array<string>"))))
+    return out.select("id", "salary_max", "salary_is_predicted", *named, "skills")
 
 
 def salary_estimates(current: DataFrame, skills: DataFrame, reg: float = 0.1) -> DataFrame:

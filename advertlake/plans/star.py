@@ -51,6 +51,12 @@ def dim_skill(skills: DataFrame) -> DataFrame:
     return distinct_dimension(skills, ["skill"], "skill_key", surrogate_key("skill"))
 
 
+def newest_titles(silver: DataFrame) -> DataFrame:
+    """(id, title): each advert's title on its latest row (ties: smallest)."""
+    return latest_per_key(silver.select("id", "extraction_time_utc", "title"), ["id"],
+                          "extraction_time_utc", [("title", False, True)]).select("id", "title")
+
+
 def dim_job_description(silver: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Each advert's newest title with its current full text.
 
@@ -58,12 +64,19 @@ def dim_job_description(silver: DataFrame, descriptions: DataFrame) -> DataFrame
     (id, time, title) projection) and the long text is joined afterwards,
     so descriptions are shuffled once and never sorted.
     """
-    titles = latest_per_key(silver.select("id", "extraction_time_utc", "title"), ["id"],
-                            "extraction_time_utc", [("title", False, True)])
-    joined = titles.join(descriptions.select("id", "job_description"), "id")
+    joined = newest_titles(silver).join(descriptions.select("id", "job_description"), "id")
     return joined.select(surrogate_key("id").alias("job_description_key"), "title", "job_description")
 
 
+def job_titles(silver: DataFrame, description_ids: DataFrame) -> DataFrame:
+    """The description dimension without its text: (job_description_key,
+    title) of adverts that have a description. Jobs that only need titles
+    use this, so advert texts are never read or shuffled for them."""
+    ids = description_ids.select("id").where(F.col("id").isNotNull()).distinct()
+    kept = newest_titles(silver).join(ids, "id", "left_semi")
+    return kept.select(surrogate_key("id").alias("job_description_key"), "title")
+
+
 def bridge_job_skill(skills: DataFrame) -> DataFrame:
     """Distinct hashed (job, skill) pairs."""
     pairs = skills.select("id", "skill").distinct()
@@ -121,11 +134,20 @@ class Star:
     dim_skill: DataFrame
     dim_job_description: DataFrame
     bridge_job_skill: DataFrame
+    job_titles: DataFrame | None = None
     extras: dict = field(default_factory=dict)
 
+    def __post_init__(self):
+        if self.job_titles is None:
+            self.job_titles = self.dim_job_description.select("job_description_key", "title")
+
     @classmethod
     def build(cls, silver_listings: DataFrame, silver_descriptions: DataFrame,
-              silver_skills: DataFrame) -> Star:
+              silver_skills: DataFrame, description_ids: DataFrame | None = None) -> Star:
+        """The star over the cleaned layer. ``description_ids`` (any table
+        with the ids that have a description, such as the raw descriptions)
+        lets title-only jobs skip the texts."""
+        ids = description_ids if description_ids is not None else silver_descriptions
         return cls(
             fact=fact_rows(silver_listings),
             dim_category=dim_category(silver_listings),
@@ -135,6 +157,7 @@ class Star:
             dim_skill=dim_skill(silver_skills),
             dim_job_description=dim_job_description(silver_listings, silver_descriptions),
             bridge_job_skill=bridge_job_skill(silver_skills),
+            job_titles=job_titles(silver_listings, ids),
         )
 
     def dimensions(self) -> dict[str, tuple[DataFrame, str]]:
@@ -145,5 +168,5 @@ class Star:
             "contract_type": (self.dim_contract_type, "contract_type_key"),
             "location": (self.dim_location, "location_key"),
             "skill": (self.dim_skill, "skill_key"),
-            "job_description": (self.dim_job_description, "job_description_key"),
+            "job_description": (self.job_titles, "job_description_key"),
         }

@@ -200,13 +200,23 @@ def run_skill_counts(spark: SparkSession, source_dir: str, sink_dir: str, checkp
 
 def _stage_touched_days(spark: SparkSession, pages_dir: str, staged_dir: str, rejected_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("request_day", F.to_date("requested_at"))
-        batch.write.mode("overwrite").parquet(f"{pages_dir}/{BATCH}={batch_id}")
-        landed = spark.read.parquet(pages_dir).drop(BATCH).dropDuplicates(["page_id"])
+        # Land the batch's pages under (request_day, batch_id): a retried
+        # batch replaces only its own partitions.
+        landed_now = batch.withColumn("request_day", F.to_date("requested_at")).withColumn(BATCH, F.lit(batch_id))
+        (landed_now.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy("request_day", BATCH).parquet(pages_dir))
+        landed = spark.read.parquet(pages_dir)
+        # Days touched: every day holding a page of a search in this batch,
+        # then every search with a page on those days (their stamps share
+        # the day). Only the narrow (search_id, request_day) columns are
+        # scanned to find them; page bodies are read for those days only.
+        index = landed.select("search_id", "request_day")
         searches = batch.select("search_id").distinct()
-        days = landed.join(searches, "search_id", "left_semi").select("request_day").distinct()
-        involved = landed.join(days, "request_day", "left_semi").select("search_id").distinct()
-        relevant = landed.join(involved, "search_id", "left_semi").drop("request_day")
+        days = index.join(searches, "search_id", "left_semi").select("request_day").distinct()
+        involved = index.join(days, "request_day", "left_semi").select("search_id").distinct()
+        span = index.join(involved, "search_id", "left_semi").select("request_day").distinct()
+        relevant = (landed.join(span, "request_day", "left_semi").join(involved, "search_id", "left_semi")
+                          .drop("request_day", BATCH).dropDuplicates(["page_id"]))
         staged = page_staging.stage_listings(relevant)
         rows = staged.listings.withColumn("extraction_day", F.to_date("extraction_time_utc")) \
                               .join(days.withColumnRenamed("request_day", "extraction_day"), "extraction_day",

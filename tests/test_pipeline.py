@@ -70,3 +70,17 @@ def test_fact_and_backfill(spark, scratch_dir):
     other = wh.read(pipeline.FACT).where(F.col(pipeline.FACT_DAY) != dt.date(2024, 1, 2))
     assert sorted(r["id"] for r in other.collect()) == ["1", "1"]
     assert wh.read(pipeline.BRZ_LISTING).count() == 4
+
+
+def test_cross_filter_never_repeats_fact_rows(spark):
+    from advertlake.plans.measures import cross_filter
+    from advertlake.plans.star import Star
+    from advertlake.plans import layers
+    rows = [listing(1, 1), listing(1, 2), listing(2, 2, title="Data Analyst")]
+    silver = layers.parse_listings(frame(spark, rows))
+    replies = spark.createDataFrame([("1", "Python | SQL | Spark"), ("2", "Python | Excel | SQL")], "id string, skill string")
+    descriptions = spark.createDataFrame([("1", "text"), ("2", "text")], "id string, job_description string")
+    star = Star.build(silver, descriptions, layers.explode_replies(replies))
+    assert cross_filter(star, skills=["python", "sql"]).count() == 3
+    assert cross_filter(star, {"title": ["Data Engineer"]}, skills=["python"]).count() == 2
+    assert cross_filter(star, {"state": [" B"], "category": ["IT"]}, skills=["excel"]).count() == 1
