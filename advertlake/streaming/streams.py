@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import DateType, StructField, StructType
 
 from advertlake.functions.parsing import parse_created
 from advertlake.functions.skills import skill_items
@@ -200,6 +201,8 @@ def run_skill_counts(spark: SparkSession, source_dir: str, sink_dir: str, checkp
 
 def _stage_touched_days(spark: SparkSession, pages_dir: str, staged_dir: str, rejected_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         # Land the batch's pages under (request_day, batch_id): a retried
         # batch replaces only its own partitions.
         landed_now = batch.withColumn("request_day", F.to_date("requested_at")).withColumn(BATCH, F.lit(batch_id))
@@ -238,8 +241,12 @@ def run_listing_ingest(spark: SparkSession, source_dir: str, work_dir: str, chec
     far; unreadable pages are set aside with their page_id."""
     pages_dir, staged_dir, rejected_dir = (f"{work_dir}/landed_pages", f"{work_dir}/staged_listings",
                                            f"{work_dir}/rejected_pages")
+    # An empty staged table exists from the start, so readers never find no table.
+    spark.createDataFrame([], LISTING).withColumn("extraction_day", F.to_date("extraction_time_utc")) \
+         .write.mode("append").partitionBy("extraction_day").parquet(staged_dir)
     stream = file_stream(spark, source_dir, SEARCH_PAGE, max_files)
     query = (stream.writeStream.foreachBatch(_stage_touched_days(spark, pages_dir, staged_dir, rejected_dir))
                    .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(staged_dir).drop("extraction_day")
+    staged_schema = StructType(LISTING.fields + [StructField("extraction_day", DateType())])
+    return spark.read.schema(staged_schema).parquet(staged_dir).drop("extraction_day")
