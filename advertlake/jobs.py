@@ -124,6 +124,14 @@ def salary_by_skill(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.salary_by_skill(star_from_folder(spark, folder))
 
 
+def skill_salary_premium(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.skill_salary_premium(star_from_folder(spark, folder))
+
+
+def salary_disclosure_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    return market.salary_disclosure_by_company(read_table(spark, folder, "listing_snapshots"))
+
+
 def openings_by_state_and_skill(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.openings_by_state_and_skill(star_from_folder(spark, folder))
 

@@ -129,10 +129,7 @@ def skill_demand_ranking(star: Star) -> DataFrame:
 
 def salary_by_skill(star: Star) -> DataFrame:
     """Median and mean salary_max of current salaried jobs per skill."""
-    newest = first_per_key(star.fact.select("job_key", "extraction_date_day", "salary_max"), ["job_key"],
-                           [("extraction_date_day", True, True), ("salary_max", True, True)])
-    kept = newest.where(F.col("salary_max") > 0).select("job_key", "salary_max")
-    return _skills_of(kept, star).groupBy("skill").agg(
+    return _skills_of(current_salaried_jobs(star), star).groupBy("skill").agg(
         F.count(F.lit(1)).alias("jobs"),
         exact_median("salary_max").alias("median_salary_max"),
         F.avg("salary_max").alias("mean_salary_max"))
@@ -208,3 +205,28 @@ def skill_cooccurrence(skills: DataFrame) -> DataFrame:
                .join(per_skill.select(F.col("skill").alias("skill_b"), F.col("n").alias("jobs_b")), "skill_b"))
     lift = F.col("jobs") * ids.cast("double") / (F.col("jobs_a") * F.col("jobs_b"))
     return out.select("skill_a", "skill_b", "jobs", lift.alias("lift"))
+
+
+def current_salaried_jobs(star: Star) -> DataFrame:
+    """(job_key, salary_max) of each job's row on its latest day (highest
+    salary_max on ties), salaried jobs only."""
+    newest = first_per_key(star.fact.select("job_key", "extraction_date_day", "salary_max"), ["job_key"],
+                           [("extraction_date_day", True, True), ("salary_max", True, True)])
+    return newest.where(F.col("salary_max") > 0).select("job_key", "salary_max")
+
+
+def skill_salary_premium(star: Star) -> DataFrame:
+    """Per non-empty skill: how much more the current salaried jobs asking for
+    it advertise than those that do not (means of salary_max and their ratio
+    minus one). The complement's totals come from one global aggregate, so no
+    job is compared with every skill."""
+    jobs = current_salaried_jobs(star)
+    totals = jobs.agg(F.count(F.lit(1)).alias("n"), F.sum("salary_max").cast("double").alias("s"))
+    n_all = totals.select("n").scalar()
+    s_all = totals.select("s").scalar()
+    per = _skills_of(jobs, star).where(F.col("skill") != "").groupBy("skill").agg(
+        F.count(F.lit(1)).alias("jobs_with"), F.sum("salary_max").cast("double").alias("sum_with"))
+    without = F.try_divide(s_all - F.col("sum_with"), (n_all - F.col("jobs_with")).cast("double"))
+    out = per.select("skill", "jobs_with", (F.col("sum_with") / F.col("jobs_with")).alias("mean_salary_with"),
+                     without.alias("mean_salary_without"))
+    return out.withColumn("premium", F.try_divide(F.col("mean_salary_with"), F.col("mean_salary_without")) - F.lit(1))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from advertlake.functions.parsing import normalise_title, parse_category
+from advertlake.functions.parsing import normalise_title, parse_category, parse_company
 from advertlake.operators.relational import exact_median, first_per_key
 
 DAY = "day"
@@ -204,3 +204,21 @@ def reposted_adverts(silver: DataFrame, max_gap: int = REPOST_MAX_GAP) -> DataFr
     gap = F.datediff("l_first", "e_last")
     return (pairs.where((gap >= 1) & (gap <= max_gap) & (F.col("earlier_id") != F.col("later_id")))
                  .select("earlier_id", "later_id", "company", gap.cast("int").alias("gap_days")))
+
+
+def salary_disclosure_by_company(listings: DataFrame) -> DataFrame:
+    """Per company (parsed name; NULL and '' are groups of their own): its
+    adverts, how many show a salary (salary_max above zero) on their latest
+    sighting, how many of
+    those salaries the service predicted, and the shares. One pick of each
+    advert's latest row, then one aggregation."""
+    current = latest_listing_per_job(listings, extra=["salary_is_predicted"])
+    shown = F.col("salary_max").isNotNull() & (F.col("salary_max") > 0)
+    per = current.select(parse_company("company").alias("company"), shown.alias("shown"),
+                         (shown & (F.col("salary_is_predicted") == "1")).alias("predicted"))
+    agg = per.groupBy("company").agg(F.count(F.lit(1)).alias("adverts"),
+                                     F.count(F.when(F.col("shown"), 1)).alias("with_salary"),
+                                     F.count(F.when(F.col("predicted"), 1)).alias("predicted_salary"))
+    return agg.select("company", "adverts", "with_salary", "predicted_salary",
+                      (F.col("with_salary") / F.col("adverts")).alias("salary_shown_share"),
+                      F.try_divide(F.col("predicted_salary").cast("double"), F.col("with_salary")).alias("predicted_share"))
