@@ -8,7 +8,7 @@ needs, so e.g. the company dimension scans one column of the listings.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,32 +17,52 @@ from advertlake.plans.star import Star
 from advertlake.sources.tables import read_table
 
 
-@dataclass
 class Raw:
-    """Raw history tables: listing batches, descriptions and skill replies."""
+    """Raw history tables of a folder: listing batches, descriptions and skill
+    replies, each read on first use."""
 
-    listings: DataFrame
-    descriptions: DataFrame
-    replies: DataFrame
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Raw:
-        return cls(read_table(spark, folder, "listing_snapshots"),
-                   read_table(spark, folder, "description_scrapes"),
-                   read_table(spark, folder, "skill_replies"))
+        return cls(spark, folder)
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "listing_snapshots")
+
+    @cached_property
+    def descriptions(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "description_scrapes")
+
+    @cached_property
+    def replies(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "skill_replies")
 
 
-@dataclass
 class Silver:
-    listings: DataFrame
-    descriptions: DataFrame
-    skills: DataFrame
+    """The cleaned layer over raw history, each table planned on first use."""
+
+    def __init__(self, raw: Raw):
+        self.raw = raw
 
     @classmethod
     def from_raw(cls, raw: Raw) -> Silver:
-        return cls(layers.silver_listings(raw.listings),
-                   layers.silver_descriptions(layers.bronze_descriptions(raw.descriptions)),
-                   layers.silver_skills(layers.bronze_skills(raw.replies)))
+        return cls(raw)
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        return layers.silver_listings(self.raw.listings)
+
+    @cached_property
+    def descriptions(self) -> DataFrame:
+        return layers.silver_descriptions(layers.bronze_descriptions(self.raw.descriptions))
+
+    @cached_property
+    def skills(self) -> DataFrame:
+        return layers.silver_skills(layers.bronze_skills(self.raw.replies))
 
 
 def silver_from_folder(spark: SparkSession, folder: str) -> Silver:
@@ -52,4 +72,5 @@ def silver_from_folder(spark: SparkSession, folder: str) -> Silver:
 def star_from_folder(spark: SparkSession, folder: str) -> Star:
     raw = Raw.read(spark, folder)
     s = Silver.from_raw(raw)
-    return Star.build(s.listings, s.descriptions, s.skills, description_ids=raw.descriptions.select("id"))
+    return Star.build(lambda: s.listings, lambda: s.descriptions, lambda: s.skills,
+                      description_ids=lambda: raw.descriptions.select("id"))

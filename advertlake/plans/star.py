@@ -10,7 +10,6 @@ join with the calendar table (same rows, no shuffle).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,43 +120,53 @@ def fact_job_listing(silver: DataFrame, existing: DataFrame | None = None,
     return fact_rows(new_rows, start, end)
 
 
-@dataclass
 class Star:
     """The star schema's tables, built from the cleaned layer or read from a
-    warehouse. Members are DataFrames (lazy plans)."""
-
-    fact: DataFrame
-    dim_category: DataFrame
-    dim_company: DataFrame
-    dim_contract_type: DataFrame
-    dim_location: DataFrame
-    dim_skill: DataFrame
-    dim_job_description: DataFrame
-    bridge_job_skill: DataFrame
-    job_titles: DataFrame | None = None
-    extras: dict = field(default_factory=dict)
-
-    def __post_init__(self):
-        if self.job_titles is None:
-            self.job_titles = self.dim_job_description.select("job_description_key", "title")
+    warehouse. Members are DataFrames (lazy plans); a member given as a
+    zero-argument function is built on first use, so a job that reads two
+    tables of the star never plans the others."""
+
+    MEMBERS = ("fact", "dim_category", "dim_company", "dim_contract_type", "dim_location", "dim_skill",
+               "dim_job_description", "bridge_job_skill", "job_titles")
+
+    def __init__(self, **members):
+        unknown = set(members) - set(self.MEMBERS)
+        if unknown:
+            raise TypeError(f"unknown star members: {sorted(unknown)}")
+        self._members = {k: v for k, v in members.items() if v is not None}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        members = self.__dict__.get("_members", {})
+        if name == "job_titles" and name not in members and "dim_job_description" in members:
+            return self.dim_job_description.select("job_description_key", "title")
+        if name not in members:
+            raise AttributeError(name)
+        value = members[name]
+        if not isinstance(value, DataFrame):
+            value = value()
+            members[name] = value
+        return value
 
     @classmethod
-    def build(cls, silver_listings: DataFrame, silver_descriptions: DataFrame,
-              silver_skills: DataFrame, description_ids: DataFrame | None = None) -> Star:
-        """The star over the cleaned layer. ``description_ids`` (any table
+    def build(cls, silver_listings, silver_descriptions, silver_skills, description_ids=None) -> Star:
+        """The star over the cleaned layer. Each argument is a DataFrame or a
+        zero-argument function returning one. ``description_ids`` (any table
         with the ids that have a description, such as the raw descriptions)
         lets title-only jobs skip the texts."""
+        def get(x):
+            return x if isinstance(x, DataFrame) or x is None else x()
+
         ids = description_ids if description_ids is not None else silver_descriptions
         return cls(
-            fact=fact_rows(silver_listings),
-            dim_category=dim_category(silver_listings),
-            dim_company=dim_company(silver_listings),
-            dim_contract_type=dim_contract_type(silver_listings),
-            dim_location=dim_location(silver_listings),
-            dim_skill=dim_skill(silver_skills),
-            dim_job_description=dim_job_description(silver_listings, silver_descriptions),
-            bridge_job_skill=bridge_job_skill(silver_skills),
-            job_titles=job_titles(silver_listings, ids),
+            fact=lambda: fact_rows(get(silver_listings)),
+            dim_category=lambda: dim_category(get(silver_listings)),
+            dim_company=lambda: dim_company(get(silver_listings)),
+            dim_contract_type=lambda: dim_contract_type(get(silver_listings)),
+            dim_location=lambda: dim_location(get(silver_listings)),
+            dim_skill=lambda: dim_skill(get(silver_skills)),
+            dim_job_description=lambda: dim_job_description(get(silver_listings), get(silver_descriptions)),
+            bridge_job_skill=lambda: bridge_job_skill(get(silver_skills)),
+            job_titles=lambda: job_titles(get(silver_listings), get(ids)),
         )
 
     def dimensions(self) -> dict[str, tuple[DataFrame, str]]:
