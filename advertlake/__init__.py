@@ -14,7 +14,7 @@ Sub-packages:
 * ``sources`` - reading and writing tables, search-page and HTML ingestion,
   network fetches on executors.
 * ``plans`` - the jobs: layers, star schema, analyses, report measures, data
-  checks, maintenance, market studies, models and the daily pipeline.
+  checks, maintenance, market studies, models and the daily loads.
 * ``streaming`` - Structured Streaming versions of ingestion and running counts.
 """
 

@@ -375,63 +375,63 @@ def _warehouse(spark: SparkSession, label: str):
 
 def _history_warehouse(spark: SparkSession, folder: str, label: str):
     """A warehouse whose raw history holds the given raw tables."""
-    from advertlake.plans import pipeline
+    from advertlake.plans import loads
     wh = _warehouse(spark, label)
     raw = Raw.read(spark, folder)
-    pipeline.bootstrap(wh, raw.listings, raw.descriptions, raw.replies)
+    loads.bootstrap(wh, raw.listings, raw.descriptions, raw.replies)
     return wh
 
 
 def bronze_listings_load(spark: SparkSession, folder: str) -> DataFrame:
     """Listing history after loading the batch staged from the search pages."""
-    from advertlake.plans import pipeline
+    from advertlake.plans import loads
     from advertlake.schemas import LISTING_COLUMNS
     from advertlake.sources.pages import stage_listings
     wh = _history_warehouse(spark, folder, "bronze-listings")
     staged = stage_listings(read_table(spark, folder, "search_pages")).listings
-    wh.overwrite(staged, pipeline.STG_LISTING)
-    pipeline.load_bronze_listings(wh, wh.read(pipeline.STG_LISTING))
-    return wh.read(pipeline.BRZ_LISTING).select(*LISTING_COLUMNS)
+    wh.overwrite(staged, loads.STG_LISTING)
+    loads.load_bronze_listings(wh, wh.read(loads.STG_LISTING))
+    return wh.read(loads.BRZ_LISTING).select(*LISTING_COLUMNS)
 
 
 def _daily_inputs(spark: SparkSession, folder: str):
-    from advertlake.plans import enrich, pipeline
-    return pipeline.DailyInputs(read_table(spark, folder, "search_pages"), read_table(spark, folder, "advert_html"),
+    from advertlake.plans import enrich, loads
+    return loads.DailyInputs(read_table(spark, folder, "search_pages"), read_table(spark, folder, "advert_html"),
                                 enrich.vocabulary_extractor(read_table(spark, folder, "skill_terms")))
 
 
 def daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """One day's load on top of the raw history: the check report it wrote."""
-    from advertlake.plans import pipeline
+    from advertlake.plans import loads
     wh = _history_warehouse(spark, folder, "daily-load")
-    pipeline.run_daily_load(wh, _daily_inputs(spark, folder), run_id="daily")
-    return wh.read(pipeline.CHECKS)
+    loads.run_daily_load(wh, _daily_inputs(spark, folder), run_id="daily")
+    return wh.read(loads.CHECKS)
 
 
 def resume_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """A daily load stopped after its raw-history steps and restarted under
     the same run id: row counts of every table afterwards."""
-    from advertlake.plans import pipeline
+    from advertlake.plans import loads
     wh = _history_warehouse(spark, folder, "resume-load")
     inputs = _daily_inputs(spark, folder)
-    first_half = pipeline.STEP_NAMES[:pipeline.STEP_NAMES.index("silver_listings")]
-    pipeline.run_daily_load(wh, inputs, run_id="resumed", steps=first_half)
-    pipeline.run_daily_load(wh, inputs, run_id="resumed")
-    return pipeline.table_counts(wh, pipeline.LAYER_TABLES)
+    first_half = loads.STEP_NAMES[:loads.STEP_NAMES.index("silver_listings")]
+    loads.run_daily_load(wh, inputs, run_id="resumed", steps=first_half)
+    loads.run_daily_load(wh, inputs, run_id="resumed")
+    return loads.table_counts(wh, loads.LAYER_TABLES)
 
 
 def backfill_missed_day(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows of the earliest staged day the high-water mark skipped, after
     reloading that day through history, cleaned layer and fact."""
-    from advertlake.plans import pipeline
+    from advertlake.plans import loads
     from advertlake.sources.pages import stage_listings
-    wh = pipeline.build_listing_layers(spark, _warehouse(spark, "backfill").root,
+    wh = loads.build_listing_layers(spark, _warehouse(spark, "backfill").root,
                                        read_table(spark, folder, "listing_snapshots"))
-    staged = wh.overwrite(stage_listings(read_table(spark, folder, "search_pages")).listings, pipeline.STG_LISTING)
-    day = pipeline.skipped_day(staged, wh.read(pipeline.BRZ_LISTING))
+    staged = wh.overwrite(stage_listings(read_table(spark, folder, "search_pages")).listings, loads.STG_LISTING)
+    day = loads.skipped_day(staged, wh.read(loads.BRZ_LISTING))
     if day is None:
-        return wh.read(pipeline.FACT).limit(0)
-    return pipeline.backfill_day(wh, staged, day)
+        return wh.read(loads.FACT).limit(0)
+    return loads.backfill_day(wh, staged, day)
 
 
 # ---------------------------------------------------------------------------
@@ -446,11 +446,11 @@ def quarantine_bad_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def prune_old_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Retention over a stored copy of the listing history (30 days)."""
-    from advertlake.plans import maintenance, pipeline
+    from advertlake.plans import loads, maintenance
     wh = _warehouse(spark, "retention")
-    wh.replace_partitions(pipeline.with_day(read_table(spark, folder, "listing_snapshots")), "listings",
-                          [pipeline.DAY])
-    result = maintenance.prune_old_snapshots(wh, "listings", partition_by=(pipeline.DAY,))
+    wh.replace_partitions(loads.with_day(read_table(spark, folder, "listing_snapshots")), "listings",
+                          [loads.DAY])
+    result = maintenance.prune_old_snapshots(wh, "listings", partition_by=(loads.DAY,))
     return result.kept.select("id", "title", "company", "salary_min", "salary_max", "extraction_time_utc")
 
 

@@ -81,8 +81,15 @@ class Warehouse:
         return os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, os.path.join(self.path(name), "_SUCCESS")) or \
-            (path_exists(self.spark, self.path(name)) and count_files(self.spark, self.path(name)) > 0)
+        """Whether the table has been written: its commit marker, or else any
+        visible entry at its top level (never a recursive listing, which on
+        a large table would list every file on the driver)."""
+        if path_exists(self.spark, os.path.join(self.path(name), "_SUCCESS")):
+            return True
+        fs, p = _hadoop_fs(self.spark, self.path(name))
+        if not fs.exists(p):
+            return False
+        return any(not e.getPath().getName().startswith(("_", ".")) for e in fs.listStatus(p))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from advertlake.plans import pipeline
+from advertlake.plans import loads
 from advertlake.schemas import LISTING
 from advertlake.sources.tables import Warehouse
 
@@ -23,15 +23,15 @@ def frame(spark, rows):
 
 def test_bronze_listings_marks_and_reruns(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
-    pipeline.load_bronze_listings(wh, frame(spark, [listing(1, 1), listing(2, 1), listing(2, 1)]))
-    assert wh.read(pipeline.BRZ_LISTING).count() == 3
+    loads.load_bronze_listings(wh, frame(spark, [listing(1, 1), listing(2, 1), listing(2, 1)]))
+    assert wh.read(loads.BRZ_LISTING).count() == 3
     batch = frame(spark, [listing(1, 2), listing(3, 2), listing(9, 1, hour=16)])
-    pipeline.load_bronze_listings(wh, batch)
-    pipeline.load_bronze_listings(wh, batch)
-    history = wh.read(pipeline.BRZ_LISTING)
+    loads.load_bronze_listings(wh, batch)
+    loads.load_bronze_listings(wh, batch)
+    history = wh.read(loads.BRZ_LISTING)
     assert history.count() == 5
     assert history.where(F.col("id") == "9").count() == 0
-    days = {r[0] for r in history.select(pipeline.DAY).distinct().collect()}
+    days = {r[0] for r in history.select(loads.DAY).distinct().collect()}
     assert days == {dt.date(2024, 1, 1), dt.date(2024, 1, 2)}
 
 
@@ -40,36 +40,36 @@ def test_descriptions_merge_and_skills_append_once(spark, scratch_dir):
     d1 = spark.createDataFrame([("1", "old text", dt.datetime(2024, 1, 1, 16)),
                                 ("2", "", dt.datetime(2024, 1, 1, 16))], "id string, full_description string, "
                                                                          "extraction_time_utc timestamp")
-    pipeline.load_bronze_descriptions(wh, d1)
+    loads.load_bronze_descriptions(wh, d1)
     d2 = spark.createDataFrame([("1", "new text", dt.datetime(2024, 1, 2, 16))], d1.schema)
-    pipeline.load_bronze_descriptions(wh, d2)
-    pipeline.load_bronze_descriptions(wh, d2)
-    got = {r["id"]: r["full_description"] for r in wh.read(pipeline.BRZ_DESCRIPTION).collect()}
+    loads.load_bronze_descriptions(wh, d2)
+    loads.load_bronze_descriptions(wh, d2)
+    got = {r["id"]: r["full_description"] for r in wh.read(loads.BRZ_DESCRIPTION).collect()}
     assert got == {"1": "new text", "2": ""}
 
     r1 = spark.createDataFrame([("1", "Python | SQL | Spark", dt.datetime(2024, 1, 1, 17))],
                                "id string, skill string, extraction_time_utc timestamp")
-    pipeline.load_bronze_skills(wh, r1)
-    pipeline.load_silver_skills(wh)
+    loads.load_bronze_skills(wh, r1)
+    loads.load_silver_skills(wh)
     r2 = spark.createDataFrame([("1", "Java | Go | Rust", dt.datetime(2024, 1, 2, 17)),
                                 ("2", "Scala | Kafka", dt.datetime(2024, 1, 2, 17))], r1.schema)
-    pipeline.load_bronze_skills(wh, r2)
-    pipeline.load_silver_skills(wh)
-    pipeline.load_silver_skills(wh)
-    rows = sorted((r["id"], r["skill"]) for r in wh.read(pipeline.SLVR_SKILLS).collect())
+    loads.load_bronze_skills(wh, r2)
+    loads.load_silver_skills(wh)
+    loads.load_silver_skills(wh)
+    rows = sorted((r["id"], r["skill"]) for r in wh.read(loads.SLVR_SKILLS).collect())
     assert rows == [("1", "python"), ("1", "spark"), ("1", "sql"), ("2", "")]
 
 
 def test_fact_and_backfill(spark, scratch_dir):
     rows = [listing(1, 1), listing(1, 2), listing(2, 2), listing(1, 3)]
-    wh = pipeline.build_listing_layers(spark, scratch_dir, frame(spark, rows))
-    assert wh.read(pipeline.FACT).count() == 4
+    wh = loads.build_listing_layers(spark, scratch_dir, frame(spark, rows))
+    assert wh.read(loads.FACT).count() == 4
     rerun = frame(spark, [listing(1, 2, hour=18, salary=300), listing(5, 2, hour=18)])
-    fact_day = pipeline.backfill_day(wh, rerun, dt.date(2024, 1, 2))
+    fact_day = loads.backfill_day(wh, rerun, dt.date(2024, 1, 2))
     assert sorted((r["id"], r["salary_max"]) for r in fact_day.collect()) == [("1", 300), ("5", 100)]
-    other = wh.read(pipeline.FACT).where(F.col(pipeline.FACT_DAY) != dt.date(2024, 1, 2))
+    other = wh.read(loads.FACT).where(F.col(loads.FACT_DAY) != dt.date(2024, 1, 2))
     assert sorted(r["id"] for r in other.collect()) == ["1", "1"]
-    assert wh.read(pipeline.BRZ_LISTING).count() == 4
+    assert wh.read(loads.BRZ_LISTING).count() == 4
 
 
 def test_cross_filter_never_repeats_fact_rows(spark):
