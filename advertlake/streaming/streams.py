@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from advertlake.functions.parsing import parse_created
 from advertlake.functions.skills import skill_items
@@ -199,7 +199,8 @@ def run_skill_counts(spark: SparkSession, source_dir: str, sink_dir: str, checkp
 # Listing ingestion from landing search pages
 
 
-def _stage_touched_days(spark: SparkSession, pages_dir: str, staged_dir: str, rejected_dir: str):
+def _stage_touched_days(spark: SparkSession, pages_dir: str, staged_dir: str, touched_dir: str,
+                        rejected_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
@@ -221,15 +222,30 @@ def _stage_touched_days(spark: SparkSession, pages_dir: str, staged_dir: str, re
         relevant = (landed.join(span, "request_day", "left_semi").join(involved, "search_id", "left_semi")
                           .drop("request_day", BATCH).dropDuplicates(["page_id"]))
         staged = page_staging.stage_listings(relevant)
+        touched = days.select(F.col("request_day").alias("extraction_day"))
         rows = staged.listings.withColumn("extraction_day", F.to_date("extraction_time_utc")) \
-                              .join(days.withColumnRenamed("request_day", "extraction_day"), "extraction_day",
-                                    "left_semi")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("extraction_day").parquet(staged_dir))
+                              .join(touched, "extraction_day", "left_semi")
+        # The batch's re-staged days (even those now without rows) and their
+        # rows, both under batch_id=N: readers take each day from the latest
+        # batch that touched it.
+        touched.write.mode("overwrite").parquet(f"{touched_dir}/{BATCH}={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{staged_dir}/{BATCH}={batch_id}")
         staged.rejected.write.mode("overwrite").parquet(f"{rejected_dir}/{BATCH}={batch_id}")
     return write
 
 
+def staged_listings(spark: SparkSession, staged_dir: str, touched_dir: str) -> DataFrame:
+    """The current staged listing rows: each day's rows from the latest batch
+    that re-staged it."""
+    staged_schema = StructType(LISTING.fields + [StructField("extraction_day", DateType()),
+                                                 StructField(BATCH, LongType())])
+    touched_schema = StructType([StructField("extraction_day", DateType()), StructField(BATCH, LongType())])
+    latest = (spark.read.schema(touched_schema).parquet(touched_dir)
+                   .groupBy("extraction_day").agg(F.max(BATCH).alias(BATCH)))
+    rows = spark.read.schema(staged_schema).parquet(staged_dir)
+    return rows.join(latest, ["extraction_day", BATCH], "left_semi").drop("extraction_day", BATCH)
+
+
 def run_listing_ingest(spark: SparkSession, source_dir: str, work_dir: str, checkpoint_dir: str,
                        max_files: int = 1) -> DataFrame:
     """Stage landing search pages continuously.
@@ -239,14 +255,13 @@ def run_listing_ingest(spark: SparkSession, source_dir: str, work_dir: str, chec
     those searches, replacing those days of the staged table. The staged
     table therefore always equals the batch staging of the pages landed so
     far; unreadable pages are set aside with their page_id."""
-    pages_dir, staged_dir, rejected_dir = (f"{work_dir}/landed_pages", f"{work_dir}/staged_listings",
-                                           f"{work_dir}/rejected_pages")
-    # An empty staged table exists from the start, so readers never find no table.
-    spark.createDataFrame([], LISTING).withColumn("extraction_day", F.to_date("extraction_time_utc")) \
-         .write.mode("append").partitionBy("extraction_day").parquet(staged_dir)
+    pages_dir, staged_dir, touched_dir, rejected_dir = (f"{work_dir}/landed_pages", f"{work_dir}/staged_listings",
+                                                        f"{work_dir}/touched_days", f"{work_dir}/rejected_pages")
     stream = file_stream(spark, source_dir, SEARCH_PAGE, max_files)
-    query = (stream.writeStream.foreachBatch(_stage_touched_days(spark, pages_dir, staged_dir, rejected_dir))
+    query = (stream.writeStream.foreachBatch(_stage_touched_days(spark, pages_dir, staged_dir, touched_dir,
+                                                                 rejected_dir))
                    .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
-    staged_schema = StructType(LISTING.fields + [StructField("extraction_day", DateType())])
-    return spark.read.schema(staged_schema).parquet(staged_dir).drop("extraction_day")
+    for folder in (staged_dir, touched_dir):
+        spark.createDataFrame([], "x int").write.mode("append").parquet(f"{folder}/{BATCH}=-1")
+    return staged_listings(spark, staged_dir, touched_dir)

@@ -79,3 +79,21 @@ def test_listing_ingest(spark, small_dir, scratch_dir):
     got = land_twice(pages, "requested_at", landing,
                      lambda: streams.run_listing_ingest(spark, landing, work, ck, max_files=1))
     assert same(got, stage_listings(pages).listings)
+
+
+def test_listing_ingest_drops_rows_after_a_late_end_page(spark, scratch_dir):
+    # Made-up pages: a stray page 2 lands before the empty page 1 that ends
+    # its search, so the day first stages a row and then none.
+    import datetime as dt
+    import json
+    schema = ("page_id bigint, search_id bigint, search_phrase string, search_where string, page_no int, "
+              "requested_at timestamp, body string")
+    t = dt.datetime(2024, 9, 2, 14, 0)
+    stray = (2, 77, "data engineer", None, 2, t, json.dumps({"count": 1, "results": [{"id": "1", "title": "x"}]}))
+    end = (1, 77, "data engineer", None, 1, t, json.dumps({"count": 0, "results": []}))
+    landing, work, ck = folders(scratch_dir)
+    results = []
+    for wave in ([stray], [end]):
+        spark.createDataFrame(wave, schema).write.mode("append").parquet(landing)
+        results.append(streams.run_listing_ingest(spark, landing, work, ck).count())
+    assert results == [1, 0]
