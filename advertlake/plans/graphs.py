@@ -1,8 +1,7 @@
 """Graph computations as iterative DataFrame jobs.
 
 * Connected components of the re-post graph (chains of adverts re-posted
-  under new ids): minimum-label propagation with pointer jumping, so a chain
-  of length n settles in O(log n) rounds rather than n.
+  under new ids) by random contraction, in O(log n) rounds for any shape.
 * Weighted PageRank of the skill co-occurrence graph: power iteration, each
   round one join and one aggregation.
 
@@ -28,33 +27,43 @@ def _materialise(df: DataFrame) -> DataFrame:
 # Connected components
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of an undirected edge list; the
-    component id is the smallest node id (code point order) in the component."""
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-                 .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-                 .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-                 .distinct())
-    both = _materialise(both)
-    labels = _materialise(both.select(F.col("a").alias("node")).distinct()
-                              .withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        # Hook: every node takes the smallest label among itself and its neighbours.
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), "label")
-        hooked = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        # Jump: a node's label becomes its label's label (halves chain depth).
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("grand", F.col("label"))).alias("label"))
-        jumped = _materialise(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-                        .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    component id is the smallest node id (code point order) in the component.
+
+    Random contraction: in each round every node moves to the neighbour (or
+    itself) with the lowest pseudo-random rank of that round, and edges are
+    redrawn between the places moved to. A constant share of the nodes goes in
+    each round whatever the graph's shape, so a path of n nodes needs O(log n)
+    rounds. The loop ends when no edge is left, never at a fixed count. Ranks
+    are hashes of node and round: a recomputed task repeats its choice."""
+    a, b = F.col(src), F.col(dst)
+    links = _materialise(edges.where(a.isNotNull() & b.isNotNull() & (a != b))
+                              .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+    moves = []
+    while not links.isEmpty():
+        def rank(node, turn=len(moves)):
+            return F.struct(F.xxhash64(node, F.lit(turn)), node.alias("node"))
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        best = both.groupBy("a").agg(F.min(rank(F.col("b"))).alias("best"))
+        move = _materialise(best.select(F.col("a").alias("node"),
+                                        F.least(F.col("best"), rank(F.col("a")))["node"].alias("place")))
+        moves.append(move)
+        links = _materialise(
+            links.join(move.select(F.col("node").alias("a"), F.col("place").alias("pa")), "a")
+                 .join(move.select(F.col("node").alias("b"), F.col("place").alias("pb")), "b")
+                 .where(F.col("pa") != F.col("pb"))
+                 .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct())
+    if not moves:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    # A place that still had edges moved on in the next round: follow the moves from the last to the first.
+    places = moves[-1]
+    for move in reversed(moves[:-1]):
+        later = places.select(F.col("node").alias("place"), F.col("place").alias("next"))
+        places = move.join(later, "place", "left").select("node", F.coalesce("next", "place").alias("place"))
+    places = _materialise(places)
+    smallest = places.groupBy("place").agg(F.min("node").alias("component"))
+    return places.join(smallest, "place").select("node", "component")
 
 
 def repost_chains(pairs: DataFrame) -> DataFrame:
@@ -102,5 +111,5 @@ def weighted_pagerank(edges: DataFrame, src: str, dst: str, weight: str, damping
         delta = ranks.join(previous.withColumnRenamed("score", "old"), "node") \
                      .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
         if delta is not None and delta < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"PageRank still changes by {delta} after {rounds} rounds")

@@ -17,6 +17,40 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert "x" not in got
 
 
+def component_sizes(spark, edges):
+    df = spark.createDataFrame(edges, "src long, dst long")
+    return sorted((r["component"], r["count"]) for r in connected_components(df).groupBy("component").count().collect())
+
+
+def test_long_paths_are_one_component(spark):
+    ends_first = [0, *range(2, 240), 1]
+    assert component_sizes(spark, list(zip(ends_first, ends_first[1:]))) == [(0, 240)]
+    shuffled = [int(i) for i in np.random.default_rng(5).permutation(1000)]
+    assert component_sizes(spark, list(zip(shuffled, shuffled[1:]))) == [(0, 1000)]
+
+
+def test_random_graph_against_union_find(spark):
+    rng = np.random.default_rng(11)
+    edges = [(int(a), int(b)) for a, b in rng.integers(0, 400, (260, 2))] + [(3, None), (7, 7)]
+    parent = list(range(400))
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for a, b in edges:
+        if b is not None:
+            a, b = sorted((find(a), find(b)))
+            parent[b] = a
+    linked = {x for a, b in edges if b is not None and a != b for x in (a, b)}
+    df = spark.createDataFrame(edges, "src long, dst long")
+    assert {r["node"]: r["component"] for r in connected_components(df).collect()} == {x: find(x) for x in linked}
+
+
+def test_no_edges_no_components(spark):
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
 def test_weighted_pagerank_fixed_point(spark):
     edges = [("a", "b", 3), ("b", "c", 1), ("a", "c", 2), ("c", "d", 5)]
     df = spark.createDataFrame(edges, "u string, v string, w long")
