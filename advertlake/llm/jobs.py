@@ -4,10 +4,12 @@ applies one operator to the whole of its table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertlake.llm import lines, simhash
+from advertlake.llm import benchmarks, lines, packing, quality_model, simhash
+from advertlake.llm.tokens import vocabulary
+from advertlake.llm.words import stored
 from advertlake.sources.tables import read_table
 
 
@@ -21,3 +23,41 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, lines before and lines dropped because many documents share them."""
     cleaned = lines.drop_shared_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 4096 tokens."""
+    return pack_table(read_table(spark, folder, "documents"))
+
+
+def pack_table(docs: DataFrame) -> DataFrame:
+    pieces = packing.token_pieces(docs, vocabulary("word_bpe_49k.json"))
+    slim = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(stored(slim, "pieces"))
+
+
+#: Documents scoring below this are predicted, and filtered, as low quality.
+QUALITY_THRESHOLD = 0.7
+
+
+def held_out(doc_id: Column) -> Column:
+    """A quarter of the documents, by a hash of their id, is never learned from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def quality_scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    model = quality_model.fit_on_labels(docs, labels.where(~held_out(F.col("doc_id"))))
+    return quality_model.score_documents(docs, model)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document from a classifier learned from the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return quality_scored(docs, read_table(spark, folder, "labels")).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, with the number of edits."""
+    return benchmarks.find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
