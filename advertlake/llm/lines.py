@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from advertlake.llm.words import stored
+
 #: ASCII white space that is cut from both ends of a line before comparing.
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -37,8 +39,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     keyed = rows.select("id", "version", "at", line_key(F.col("line")).alias("key")) \
                 .where(F.char_length("key") >= min_chars) \
                 .select("id", "version", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
-    shared = keyed.groupBy("h1", "h2").agg(F.count_distinct("id").alias("n"), F.max("id").alias("keeper")) \
-                  .where(F.col("n") >= min_docs).select("h1", "h2", "keeper")
+    counted = keyed.groupBy("h1", "h2").agg(F.count_distinct("id").alias("n"), F.max("id").alias("keeper"))
+    # Stored, so that the join below shuffles both sides and can split a line that very many documents hold.
+    shared = stored(counted.where(F.col("n") >= min_docs).select("h1", "h2", "keeper"), "shared-lines")
     gone = keyed.join(shared, ["h1", "h2"]).where(~F.col("id").eqNullSafe(F.col("keeper"))) \
                 .groupBy("id", "version").agg(F.collect_set("at").alias("gone"))
 
