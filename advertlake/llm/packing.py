@@ -216,7 +216,7 @@ def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS) -> DataFrame:
             for size, first, number, sequence, offset in plan_sequences(histogram, room)]
     plan.append((room, 0, alone, 0, 0))
     # Each range of ranks is cut where it crosses a multiple of its length's step, so that an equi-join finds it.
-    steps = {size: max(1, n // 64) for size, n in histogram.items()} | {room: max(1, alone)}
+    steps = {size: max(1, n // 8) for size, n in histogram.items()} | {room: max(1, alone)}
     ranges = [(size, step, max(first, step * steps[size]), min(end, (step + 1) * steps[size]), sequence - first, offset)
               for size, first, end, sequence, offset in plan if end > first
               for step in range(first // steps[size], (end - 1) // steps[size] + 1)]
