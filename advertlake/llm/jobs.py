@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertlake.llm import benchmarks, lines, packing, quality_model, simhash
+from advertlake.llm import archive, benchmarks, chats, lines, main_text, packing, passages, quality_model, quality_rules, simhash
 from advertlake.llm.tokens import vocabulary
 from advertlake.llm.words import stored
 from advertlake.sources.tables import read_table
@@ -61,3 +61,30 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents hold, with the number of edits."""
     return benchmarks.find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, words before and words dropped because the corpus holds their passage earlier."""
+    cleaned = passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = main_text.page_texts(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every maximal conversation as one text with role markers."""
+    return chats.format_conversations(read_table(spark, folder, "conversations"))
+
+
+def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata and plain-text archive records derived from every web page."""
+    return archive.derive_archive(read_table(spark, folder, "pages"))
+
+
+def text_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts, vocabulary measures and verdict of the quality rules for every document."""
+    return quality_rules.apply_quality_rules(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))

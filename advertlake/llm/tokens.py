@@ -78,8 +78,8 @@ class WordBpe:
 
 
 class PieceBpe:
-    """Ids of single words with piece_bpe_32k.model, a vocabulary that spells
-    characters it lacks in bytes."""
+    """Ids of words with piece_bpe_32k.model, a vocabulary that spells characters it
+    lacks in bytes. They are those of the words separated by single spaces."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
