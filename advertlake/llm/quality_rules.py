@@ -119,7 +119,7 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str) -> DataFrame:
     the band of all documents; without any usable document there is no band and the
     fixed rules alone decide. Repeated rows are judged alike, extra columns ignored."""
     measured = stored(measure(docs, vocabulary), "text-measures")
-    bands = language_bands(measured)
+    bands = stored(language_bands(measured), "language-bands")
     general = bands.where(F.col("lang").isNull()).select(*(F.col(c).alias(f"any_{c}") for c in bands.columns[1:]))
     # One row per language code, and one row for all.
     judged = measured.join(bands.where(F.col("lang").isNotNull()), "lang", "left").join(F.broadcast(general))
