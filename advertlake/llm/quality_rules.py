@@ -5,8 +5,9 @@ tokens. Codes, tables, repeated words and broken encodings need more tokens per
 character, fall back to bytes, or use few different tokens. Three measures per
 document say so: characters per token, the share of byte tokens and the entropy of
 its tokens. What is ordinary differs between languages and scripts, so each
-language's band comes from its own documents: robust limits around the median. A
-document outside of its band in any measure is rejected.
+language's band comes from its own documents: so many spreads around the median.
+Measures of short texts scatter more, with the root of their length, and get a wider
+band. A document outside of its band in any measure is rejected.
 
 Basic counts of words, symbols and repetitions come along, with two fixed rules.
 """
@@ -27,10 +28,9 @@ SYMBOLS = b"#*$%&|<>"
 #: Documents with fewer words, or a larger percentage of repeated ones, fail the fixed rules.
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 #: Width of a band on either side of the median, in spreads between the quartiles.
-BAND_WIDTH = 4.0
-#: Least distance of a limit from the median, so that very uniform languages reject nothing ordinary:
-#: as a share of the median for the first two, as such for the byte share.
-LEAST_WIDTH = {"chars_per_token": 0.25, "token_entropy": 0.25, "byte_share": 0.05}
+BAND_WIDTH = 3.0
+#: Least width, so that very uniform languages reject nothing ordinary.
+LEAST_WIDTH = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.1}
 #: A language with fewer documents that pass the fixed rules is judged by the band of all languages.
 MIN_DOCS = 50
 
@@ -94,20 +94,21 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
+def tokens() -> Column:
+    return F.greatest(F.lit(1.0), F.try_divide(F.col("word_chars"), F.col("chars_per_token")))
+
+
 def language_bands(measured: DataFrame) -> DataFrame:
-    """(lang, low_*, high_*): each language's limits from all of its documents that
-    pass the fixed rules; the row with a null language holds for all others."""
+    """(lang, typical_tokens, middle_*, width_*): each language's band from all of its
+    documents that pass the fixed rules; the row with a null language holds for all others."""
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES]
+    quartiles.append(F.percentile_approx(tokens(), 0.5, 1000).alias("typical_tokens"))
     usable = measured.where(~base_failed())
     own = usable.where(F.col("lang").isNotNull()).groupBy("lang").agg(F.count(F.lit(1)).alias("n"), *quartiles).where(F.col("n") >= MIN_DOCS)
-    every = usable.agg(F.count(F.lit(1)).alias("n"), *quartiles).select(F.lit(None).cast("string").alias("lang"), "n", *MEASURES)
-    limits = []
-    for m in MEASURES:
-        low, middle, high = (F.col(m)[i] for i in range(3))
-        least = F.lit(LEAST_WIDTH[m]) * (F.lit(1.0) if m == "byte_share" else middle)
-        width = F.greatest(BAND_WIDTH * (high - low), least)
-        limits += [(middle - width).alias(f"low_{m}"), (middle + width).alias(f"high_{m}")]
-    return own.unionByName(every).select("lang", *limits)
+    every = usable.agg(F.count(F.lit(1)).alias("n"), *quartiles).select(F.lit(None).cast("string").alias("lang"), "n", *MEASURES, "typical_tokens")
+    limits = [F.col(m)[1].alias(f"middle_{m}") for m in MEASURES]
+    limits += [F.greatest(BAND_WIDTH * (F.col(m)[2] - F.col(m)[0]), F.lit(LEAST_WIDTH[m])).alias(f"width_{m}") for m in MEASURES]
+    return own.unionByName(every).select("lang", "typical_tokens", *limits)
 
 
 def apply_quality_rules(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -123,9 +124,10 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str) -> DataFrame:
     general = bands.where(F.col("lang").isNull()).select(*(F.col(c).alias(f"any_{c}") for c in bands.columns[1:]))
     # One row per language code, and one row for all.
     judged = measured.join(bands.where(F.col("lang").isNotNull()), "lang", "left").join(F.broadcast(general))
+    scatter = F.greatest(F.lit(1.0), F.sqrt(F.coalesce("typical_tokens", "any_typical_tokens") / tokens()))
     within = F.lit(True)
     for m in MEASURES:
-        low, high = (F.coalesce(f"{side}_{m}", f"any_{side}_{m}") for side in ("low", "high"))
-        within = within & F.coalesce(F.col(m).between(low, high), F.lit(True))
+        middle, width = (F.coalesce(f"{part}_{m}", f"any_{part}_{m}") for part in ("middle", "width"))
+        within = within & F.coalesce(F.abs(F.col(m) - middle) <= width * scatter, F.lit(True))
     return judged.withColumn("base_failed", base_failed()).select(
         *chain(("doc_id", "lang"), COUNTS, MEASURES), "base_failed", (~F.col("base_failed") & within).alias("kept"))
