@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertlake.plans import analyses, layers, market, measures, quality
+from advertlake.plans import analyses, layers, market, measures, quality, seekers
 from advertlake.plans import calendar as cal
 from advertlake.plans.build import Raw, Silver, star_from_folder
 from advertlake.sources.tables import read_table
@@ -148,6 +148,21 @@ def skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.skill_cooccurrence(_silver(spark, folder).skills)
 
 
+def advert_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return seekers.advert_versions(silver_listings(spark, folder))
+
+
+def skills_worth_learning(spark: SparkSession, folder: str) -> DataFrame:
+    """The next skill to learn for a data engineer with the usual tools."""
+    held = ["python", "sql", "spark", "aws", "docker", "git", "airflow", "etl"]
+    return seekers.skills_worth_learning(star_from_folder(spark, folder), held)
+
+
+def search_open_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent openings for Python and SQL whose text speaks of the cloud."""
+    return seekers.search_open_jobs(star_from_folder(spark, folder), ["python", "sql"], ["cloud"])
+
+
 def latest_listing_per_job(spark: SparkSession, folder: str) -> DataFrame:
     return market.latest_listing_per_job(read_table(spark, folder, "listing_snapshots"))
 
@@ -226,6 +241,15 @@ def date_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return measures.date_drilldown(star_from_folder(spark, folder))
 
 
+def creation_date_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.creation_date_drilldown(star_from_folder(spark, folder))
+
+
+def report_filter_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """What the report offers for technology jobs that ask for Python."""
+    return seekers.report_filter_choices(star_from_folder(spark, folder), {"category": ["Technology "]}, ["python"])
+
+
 def new_ads_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return measures.new_ads_moving_average(star_from_folder(spark, folder))
 

@@ -20,7 +20,7 @@ from advertlake.operators.relational import (
     latest_rows,
     rows_below,
 )
-from advertlake.plans.star import Star
+from advertlake.plans.star import Star, one_per_key
 
 DATA_ENGINEER = "%data%engineer"
 
@@ -176,8 +176,8 @@ def denormalized_view(star: Star) -> DataFrame:
     f = star.fact
     out = (f.join(dim(star.dim_category, "category_key"), "category_key", "left")
             .join(dim(star.dim_company, "company_key"), "company_key", "left")
-            .join(dim(star.dim_location, "location_key"), "location_key", "left")
-            .join(dim(star.dim_contract_type, "contract_type_key"), "contract_type_key", "left")
+            .join(one_per_key(star.dim_location, "location_key"), "location_key", "left")
+            .join(one_per_key(star.dim_contract_type, "contract_type_key"), "contract_type_key", "left")
             .join(dim(star.job_titles, "job_description_key"),
                   "job_description_key", "left"))
     return out.select(

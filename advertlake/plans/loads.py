@@ -35,16 +35,18 @@ from advertlake.sources.tables import Warehouse
 DAY = "extraction_day"
 FACT_DAY = "extraction_date_day"
 
-STG_LISTING, STG_DESCRIPTION, STG_SKILLS = "stg__job_listing", "stg__job_description", "stg__job_skills"
-STG_REJECTED = "stg__rejected_pages"
-BRZ_LISTING, BRZ_DESCRIPTION, BRZ_SKILLS = "brz__job_listing", "brz__job_description", "brz__job_skills"
-SLVR_LISTING, SLVR_DESCRIPTION, SLVR_SKILLS = "slvr__job_listing", "slvr__job_description", "slvr__job_skills"
-FACT = "fct__job_listing"
-BRIDGE = "brdg__job_skill"
-DIMENSIONS = ("dim__category", "dim__company", "dim__contract_type", "dim__location", "dim__skill",
-              "dim__job_description")
-CHECKS = "chk__report"
-RUN_LOG = "run__log"
+STG_LISTING, STG_DESCRIPTION, STG_SKILLS = "staged_listings", "staged_descriptions", "staged_skill_replies"
+STG_REJECTED = "rejected_pages"
+BRZ_LISTING, BRZ_DESCRIPTION, BRZ_SKILLS = "raw_listings", "raw_descriptions", "raw_skill_replies"
+SLVR_LISTING, SLVR_DESCRIPTION, SLVR_SKILLS = "cleaned_listings", "cleaned_descriptions", "cleaned_skills"
+FACT = "fact_daily_snapshot"
+BRIDGE = "bridge_job_skill"
+DIMENSIONS = ("dim_category", "dim_company", "dim_contract_type", "dim_location", "dim_skill",
+              "dim_job_description")
+CHECKS = "check_report"
+RUN_LOG, RUN_MARKS = "run_log", "run_marks"
+#: Tables that take only new days, with their day partition.
+MARKED = {BRZ_LISTING: DAY, SLVR_LISTING: DAY, FACT: FACT_DAY}
 
 
 def with_day(df: DataFrame, col: str = "extraction_time_utc") -> DataFrame:
@@ -62,15 +64,41 @@ def bootstrap(wh: Warehouse, listings: DataFrame, descriptions: DataFrame, repli
     wh.overwrite(layers.bronze_skills(replies.select(*SKILL_REPLY.names)), BRZ_SKILLS)
 
 
-def load_bronze_listings(wh: Warehouse, staged: DataFrame) -> DataFrame:
+Marks = dict[str, dt.date | None]
+
+
+def current_marks(wh: Warehouse) -> Marks:
+    """Latest loaded day of each table that takes only new days."""
+    return {name: wh.latest_day(name, column) for name, column in MARKED.items()}
+
+
+def run_marks(wh: Warehouse, run_id: str) -> Marks:
+    """The marks as they were when the run began. They are recorded before its
+    first write, so a run restarted after an interrupted write loads all of its
+    days again instead of taking a half-written day for its starting mark."""
+    log = wh.read_or_none(RUN_MARKS)
+    rows = log.where(F.col("run_id") == run_id).collect() if log is not None else []
+    if rows:
+        return {r["table_name"]: r["latest_day"] for r in rows}
+    marks = current_marks(wh)
+    wh.append(wh.spark.createDataFrame([(run_id, n, d) for n, d in marks.items()],
+                                       "run_id string, table_name string, latest_day date").coalesce(1), RUN_MARKS)
+    return marks
+
+
+def _after(rows: DataFrame, marks: Marks, name: str) -> DataFrame:
+    """Rows of day partitions after the table's mark."""
+    return rows if marks[name] is None else rows.where(F.col(DAY) > F.lit(marks[name]))
+
+
+def load_bronze_listings(wh: Warehouse, staged: DataFrame, marks: Marks | None = None) -> DataFrame:
     """Add staged rows of days after the history's latest day; rows of other
     days (same-day rerun, late earlier day) are not added. Returns the rows
     added. A rerun adds nothing (the mark has moved) and, were it to run on
     the same days again, would replace exactly those day partitions."""
-    existing = wh.read_or_none(BRZ_LISTING)
-    new_rows = layers.bronze_listings_new_days(staged, existing)
-    wh.replace_partitions(with_day(new_rows), BRZ_LISTING, [DAY])
-    return new_rows
+    new_rows = _after(with_day(staged.select(*LISTING_COLUMNS)), marks if marks is not None else current_marks(wh), BRZ_LISTING)
+    wh.replace_partitions(new_rows, BRZ_LISTING, [DAY])
+    return new_rows.drop(DAY)
 
 
 def _merge_by_id(wh: Warehouse, name: str, staged: DataFrame, fold: Callable) -> None:
@@ -93,10 +121,10 @@ def load_bronze_skills(wh: Warehouse, staged: DataFrame) -> None:
 # Cleaned layer and star schema
 
 
-def load_silver_listings(wh: Warehouse) -> None:
+def load_silver_listings(wh: Warehouse, marks: Marks | None = None) -> None:
     """Parse raw days after the cleaned table's latest day."""
-    rows = layers.silver_listings(wh.read(BRZ_LISTING).drop(DAY), wh.read_or_none(SLVR_LISTING))
-    wh.replace_partitions(with_day(rows), SLVR_LISTING, [DAY])
+    rows = _after(wh.read(BRZ_LISTING), marks if marks is not None else current_marks(wh), SLVR_LISTING)
+    wh.replace_partitions(with_day(layers.silver_listings(rows.drop(DAY))), SLVR_LISTING, [DAY])
 
 
 def load_silver_descriptions(wh: Warehouse) -> None:
@@ -118,27 +146,27 @@ def silver_listings_table(wh: Warehouse) -> DataFrame:
     return wh.read(SLVR_LISTING).drop(DAY)
 
 
-def load_star(wh: Warehouse) -> None:
+def load_star(wh: Warehouse, marks: Marks | None = None) -> None:
     """Rebuild dimensions and bridge; add fact days after the fact's latest day."""
     silver = silver_listings_table(wh)
     skills = wh.read(SLVR_SKILLS)
     built = Star.build(silver, wh.read(SLVR_DESCRIPTION), skills)
-    tables = {"dim__category": built.dim_category, "dim__company": built.dim_company,
-              "dim__contract_type": built.dim_contract_type, "dim__location": built.dim_location,
-              "dim__skill": built.dim_skill, "dim__job_description": built.dim_job_description,
+    tables = {"dim_category": built.dim_category, "dim_company": built.dim_company,
+              "dim_contract_type": built.dim_contract_type, "dim_location": built.dim_location,
+              "dim_skill": built.dim_skill, "dim_job_description": built.dim_job_description,
               BRIDGE: built.bridge_job_skill}
     for name, df in tables.items():
         wh.overwrite(df, name)
-    rows = star.fact_job_listing(silver, wh.read_or_none(FACT))
-    wh.replace_partitions(rows, FACT, [FACT_DAY])
+    new = _after(wh.read(SLVR_LISTING), marks if marks is not None else current_marks(wh), FACT)
+    wh.replace_partitions(star.fact_rows(new.drop(DAY)), FACT, [FACT_DAY])
 
 
 def stored_star(wh: Warehouse) -> Star:
     """The star schema as stored in the warehouse."""
-    return Star(fact=wh.read(FACT).select(*star.FACT_COLUMNS), dim_category=wh.read("dim__category"),
-                dim_company=wh.read("dim__company"), dim_contract_type=wh.read("dim__contract_type"),
-                dim_location=wh.read("dim__location"), dim_skill=wh.read("dim__skill"),
-                dim_job_description=wh.read("dim__job_description"), bridge_job_skill=wh.read(BRIDGE))
+    return Star(fact=wh.read(FACT).select(*star.FACT_COLUMNS), dim_category=wh.read("dim_category"),
+                dim_company=wh.read("dim_company"), dim_contract_type=wh.read("dim_contract_type"),
+                dim_location=wh.read("dim_location"), dim_skill=wh.read("dim_skill"),
+                dim_job_description=wh.read("dim_job_description"), bridge_job_skill=wh.read(BRIDGE))
 
 
 def run_all_checks(wh: Warehouse) -> DataFrame:
@@ -163,36 +191,36 @@ class DailyInputs:
     at: dt.datetime | None = None
 
 
-def _stage_listings(wh: Warehouse, inputs: DailyInputs) -> None:
+def _stage_listings(wh: Warehouse, inputs: DailyInputs, marks: Marks) -> None:
     from advertlake.sources.pages import stage_listings
     staged = stage_listings(inputs.pages)
     wh.overwrite(staged.listings, STG_LISTING)
     wh.overwrite(staged.rejected, STG_REJECTED)
 
 
-def _stage_descriptions(wh: Warehouse, inputs: DailyInputs) -> None:
+def _stage_descriptions(wh: Warehouse, inputs: DailyInputs, marks: Marks) -> None:
     from advertlake.sources.html import stage_descriptions
     seen = wh.read_or_none(BRZ_DESCRIPTION)
     wh.overwrite(stage_descriptions(inputs.html, seen), STG_DESCRIPTION)
 
 
-def _stage_skills(wh: Warehouse, inputs: DailyInputs) -> None:
+def _stage_skills(wh: Warehouse, inputs: DailyInputs, marks: Marks) -> None:
     from advertlake.plans.enrich import stage_skill_replies
     wh.overwrite(stage_skill_replies(wh.read(STG_DESCRIPTION), inputs.extractor, inputs.at), STG_SKILLS)
 
 
-STEPS: list[tuple[str, Callable[[Warehouse, DailyInputs], object]]] = [
+STEPS: list[tuple[str, Callable[[Warehouse, DailyInputs, Marks], object]]] = [
     ("stage_listings", _stage_listings),
     ("stage_descriptions", _stage_descriptions),
     ("stage_skills", _stage_skills),
-    ("bronze_listings", lambda wh, _: load_bronze_listings(wh, wh.read(STG_LISTING))),
-    ("bronze_descriptions", lambda wh, _: load_bronze_descriptions(wh, wh.read(STG_DESCRIPTION))),
-    ("bronze_skills", lambda wh, _: load_bronze_skills(wh, wh.read(STG_SKILLS))),
-    ("silver_listings", lambda wh, _: load_silver_listings(wh)),
-    ("silver_descriptions", lambda wh, _: load_silver_descriptions(wh)),
-    ("silver_skills", lambda wh, _: load_silver_skills(wh)),
-    ("star", lambda wh, _: load_star(wh)),
-    ("checks", lambda wh, _: run_all_checks(wh)),
+    ("bronze_listings", lambda wh, _, marks: load_bronze_listings(wh, wh.read(STG_LISTING), marks)),
+    ("bronze_descriptions", lambda wh, *_: load_bronze_descriptions(wh, wh.read(STG_DESCRIPTION))),
+    ("bronze_skills", lambda wh, *_: load_bronze_skills(wh, wh.read(STG_SKILLS))),
+    ("silver_listings", lambda wh, _, marks: load_silver_listings(wh, marks)),
+    ("silver_descriptions", lambda wh, *_: load_silver_descriptions(wh)),
+    ("silver_skills", lambda wh, *_: load_silver_skills(wh)),
+    ("star", lambda wh, _, marks: load_star(wh, marks)),
+    ("checks", lambda wh, *_: run_all_checks(wh)),
 ]
 STEP_NAMES = [name for name, _ in STEPS]
 
@@ -217,13 +245,13 @@ def run_daily_load(wh: Warehouse, inputs: DailyInputs, run_id: str,
     finished for ``run_id``; ``steps`` limits the run to some of them. Returns
     the steps run now. Restarting a stopped load with the same ``run_id``
     finishes it without repeating finished steps."""
-    done = finished_steps(wh, run_id)
+    done, marks = finished_steps(wh, run_id), run_marks(wh, run_id)
     wanted = set(steps) if steps is not None else set(STEP_NAMES)
     ran = []
     for name, step in STEPS:
         if name in done or name not in wanted:
             continue
-        step(wh, inputs)
+        step(wh, inputs, marks)
         _log_step(wh, run_id, name)
         ran.append(name)
     return ran
@@ -252,15 +280,14 @@ def backfill_day(wh: Warehouse, staged: DataFrame, day: dt.date) -> DataFrame:
 
     The staged rows of ``day`` replace that day's partition of listing
     history; the cleaned layer and the fact then rebuild that partition from
-    it. Other days are never rewritten (dynamic partition overwrite replaces
-    only the partition written). Returns the fact rows of ``day``."""
+    it. A layer left without rows for the day keeps none of its old ones; other
+    days are never rewritten. Returns the fact rows of ``day``."""
     source = staged.select(*LISTING_COLUMNS).where(F.to_date("extraction_time_utc") == F.lit(day))
-    wh.replace_partitions(with_day(source), BRZ_LISTING, [DAY])
+    wh.replace_day(with_day(source), BRZ_LISTING, DAY, day)
     history = wh.read(BRZ_LISTING).where(F.col(DAY) == F.lit(day)).drop(DAY)
-    wh.replace_partitions(with_day(layers.parse_listings(history).select(*layers.SILVER_LISTING_COLUMNS)),
-                          SLVR_LISTING, [DAY])
+    wh.replace_day(with_day(layers.silver_listings(history)), SLVR_LISTING, DAY, day)
     silver_day = wh.read(SLVR_LISTING).where(F.col(DAY) == F.lit(day)).drop(DAY)
-    wh.replace_partitions(star.fact_rows(silver_day), FACT, [FACT_DAY])
+    wh.replace_day(star.fact_rows(silver_day), FACT, FACT_DAY, day)
     return wh.read(FACT).where(F.col(FACT_DAY) == F.lit(day)).select(*star.FACT_COLUMNS)
 
 
@@ -281,19 +308,7 @@ def build_listing_layers(spark: SparkSession, root: str, listings: DataFrame) ->
     wh = Warehouse(spark, root)
     wh.replace_partitions(with_day(listings.select(*LISTING_COLUMNS)), BRZ_LISTING, [DAY])
     load_silver_listings(wh)
-    rows = star.fact_job_listing(silver_listings_table(wh), None)
+    rows = star.fact_rows(silver_listings_table(wh))
     wh.replace_partitions(rows, FACT, [FACT_DAY])
     return wh
 
-
-def build_warehouse(spark: SparkSession, root: str, listings: DataFrame, descriptions: DataFrame,
-                    replies: DataFrame) -> Warehouse:
-    """A warehouse with raw history loaded and every later layer built from it."""
-    wh = Warehouse(spark, root)
-    bootstrap(wh, listings, descriptions, replies)
-    load_silver_listings(wh)
-    load_silver_descriptions(wh)
-    load_silver_skills(wh)
-    load_star(wh)
-    return wh
-

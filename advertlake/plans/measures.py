@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advertlake.operators.relational import exact_median, latest_day_per_group, latest_rows
-from advertlake.plans.star import Star
+from advertlake.plans.star import Star, one_per_key
 
 DAY = "extraction_date_day"
 
@@ -29,19 +29,17 @@ def with_category(star: Star, fact: DataFrame | None = None) -> DataFrame:
     return fact.join(dim, "category_key", "left")
 
 
-def with_company(star: Star) -> DataFrame:
-    dim = star.dim_company.where(F.col("company_key").isNotNull())
-    return star.fact.join(dim, "company_key", "left")
+def named(grouped: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Measures grouped by a dimension's key with its attributes attached. The
+    fact is reduced before the join, so a key holding much of it is not shuffled
+    row by row."""
+    return grouped.join(one_per_key(dim, key), key, "left")
 
 
 def with_location(star: Star) -> DataFrame:
     return star.fact.join(star.dim_location, "location_key", "left")
 
 
-def with_contract(star: Star) -> DataFrame:
-    return star.fact.join(star.dim_contract_type, "contract_type_key", "left")
-
-
 def report_fact(star: Star, cutoff=None) -> DataFrame:
     """Fact rows handed to reports, from ``cutoff`` (inclusive) on, with
     ``is_new_job`` = 1 when the advert was created on the snapshot day."""
@@ -62,7 +60,8 @@ def openings(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def openings_by_company(star: Star) -> DataFrame:
-    return openings(with_company(star), ["company"]).select("company", "updated_date", "job_openings")
+    by_key = openings(star.fact, ["company_key"])
+    return named(by_key, star.dim_company, "company_key").select("company", "updated_date", "job_openings")
 
 
 def average_salary(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -72,7 +71,8 @@ def average_salary(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def average_salary_by_category(star: Star) -> DataFrame:
-    return average_salary(with_category(star), ["category_description"])
+    by_key = average_salary(star.fact, ["category_key"])
+    return named(by_key, star.dim_category, "category_key").select("category_description", "average_min_salary", "average_max_salary")
 
 
 def median_salary(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -97,7 +97,9 @@ def salary_shown_share(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def salary_shown_share_by_category(star: Star) -> DataFrame:
-    return salary_shown_share(with_category(star), ["category_description"])
+    by_key = salary_shown_share(star.fact, ["category_key"])
+    return named(by_key, star.dim_category, "category_key").select(
+        "category_description", "job_openings", "jobs_with_salary", "salary_shown_share")
 
 
 def latest_salary_range(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -109,20 +111,22 @@ def latest_salary_range(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def latest_salary_range_by_contract(star: Star) -> DataFrame:
-    return latest_salary_range(with_contract(star), ["contract_type", "contract_time"]).select(
+    by_key = latest_salary_range(star.fact, ["contract_type_key"])
+    return named(by_key, star.dim_contract_type, "contract_type_key").select(
         "contract_type", "contract_time", "updated_date", "updated_min_salary", "updated_max_salary")
 
 
 def _job_categories(star: Star) -> DataFrame:
-    """Distinct (job_key, category_description): a job belongs to every
-    category of any of its fact rows."""
-    return with_category(star).select("job_key", "category_description").distinct()
+    """Distinct (job_key, category_key): a job belongs to every category of any
+    of its fact rows."""
+    return star.fact.select("job_key", "category_key").distinct()
 
 
 def skill_mentions_by_category(star: Star, job_skills: DataFrame) -> DataFrame:
     """Distinct jobs mentioning each skill within each category."""
     per = job_skills.select("job_key", "skill").join(_job_categories(star), "job_key")
-    return per.groupBy("category_description", "skill").agg(F.countDistinct("job_key").alias("jobs_mentioned"))
+    by_key = per.groupBy("category_key", "skill").agg(F.countDistinct("job_key").alias("jobs_mentioned"))
+    return named(by_key, star.dim_category, "category_key").select("category_description", "skill", "jobs_mentioned")
 
 
 def new_ads_by_day(star: Star) -> DataFrame:
@@ -136,25 +140,36 @@ def max_salary_rank_by_category(star: Star, ranks: DataFrame) -> DataFrame:
     """Highest precomputed percent rank among each category's jobs."""
     best = ranks.groupBy("job_key").agg(F.max("pct_rank").alias("pct_rank"))
     per = _job_categories(star).join(best, "job_key", "left")
-    return per.groupBy("category_description").agg(F.max("pct_rank").alias("max_pct_rank"))
+    by_key = per.groupBy("category_key").agg(F.max("pct_rank").alias("max_pct_rank"))
+    return named(by_key, star.dim_category, "category_key").select("category_description", "max_pct_rank")
 
 
 def date_drilldown(star: Star) -> DataFrame:
     """Sums of salaries and new adverts at year > quarter > month > day, with a
-    grand total (one ``rollup``, one partial aggregation)."""
-    rf = report_fact(star).select(
-        F.year(DAY).alias("year_number"), F.quarter(DAY).alias("quarter_of_year"),
-        F.month(DAY).alias("month_of_year"), F.col(DAY).alias("date_day"),
-        "salary_min", "salary_max", "is_new_job")
-    out = rf.rollup("year_number", "quarter_of_year", "month_of_year", "date_day").agg(
+    grand total."""
+    return drilldown(star, DAY, "")
+
+
+def creation_date_drilldown(star: Star) -> DataFrame:
+    """The same sums by the date the adverts were created; an advert counts once
+    per snapshot it appears in."""
+    return drilldown(star, "ad_creation_date", "ad_creation_")
+
+
+def drilldown(star: Star, day: str, prefix: str) -> DataFrame:
+    """Sums at each level of the date ``day`` (one ``rollup``, one partial
+    aggregation); level columns start with ``prefix``."""
+    levels = [prefix + c for c in ("year_number", "quarter_of_year", "month_of_year", "date_day")]
+    rf = report_fact(star).select(*(f(day).alias(c) for f, c in zip((F.year, F.quarter, F.month, F.col), levels)),
+                                  "salary_min", "salary_max", "is_new_job")
+    out = rf.rollup(*levels).agg(
         F.sum("salary_min").cast("long").alias("sum_salary_min"),
         F.sum("salary_max").cast("long").alias("sum_salary_max"),
         F.sum("is_new_job").cast("long").alias("new_job_ads"),
         F.grouping_id().alias("__g"))
     level = (F.when(F.col("__g") == 0, "day").when(F.col("__g") == 1, "month")
              .when(F.col("__g") == 3, "quarter").when(F.col("__g") == 7, "year").otherwise("all"))
-    return out.select(level.alias("level"), "year_number", "quarter_of_year", "month_of_year", "date_day",
-                      "sum_salary_min", "sum_salary_max", "new_job_ads")
+    return out.select(level.alias("level"), *levels, "sum_salary_min", "sum_salary_max", "new_job_ads")
 
 
 def _range_frame(days: int):
@@ -190,8 +205,8 @@ def new_ads_momentum(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def new_ads_momentum_by_category(star: Star) -> DataFrame:
-    rf = with_category(star, report_fact(star))
-    return new_ads_momentum(rf, ["category_description"]).select(
+    by_key = new_ads_momentum(report_fact(star), ["category_key"])
+    return named(by_key, star.dim_category, "category_key").select(
         "category_description", "updated_date", "latest_avg_7", "latest_avg_30", "momentum")
 
 

@@ -14,7 +14,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,12 +57,10 @@ def salary_estimates(current: DataFrame, skills: DataFrame, reg: float = 0.1) ->
     rows = salary_features(current, skills)
     labelled = (F.col("salary_max") > 0) & (F.col("salary_is_predicted") == "0")
     train = rows.where(labelled & ~held_out(F.col("id"))).withColumn("label", F.log(F.col("salary_max")))
-    stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            handleInvalid="keep"),
-              OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"),
-              CountVectorizer(inputCol="skills", outputCol="skills_v", binary=True, minDF=2.0),
-              VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["skills_v"], outputCol="features"),
+    # Hashed to a fixed width: no list of titles or skills grows on the driver.
+    stages = [FeatureHasher(inputCols=CATEGORICAL, outputCol="attributes_v", numFeatures=1 << 15),
+              HashingTF(inputCol="skills", outputCol="skills_v", binary=True, numFeatures=1 << 13),
+              VectorAssembler(inputCols=["attributes_v", "skills_v"], outputCol="features"),
               LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0)]
     model = Pipeline(stages=stages).fit(train)
     wanted = rows.where(F.col("salary_max").isNull() | (F.col("salary_max") == 0)

@@ -33,7 +33,7 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
 def check_dimension_keys(star: Star) -> DataFrame:
     parts = []
     for name, (dim, key) in star.dimensions().items():
-        table = f"dim__{name}"
+        table = f"dim_{name}"
         keys = dim.select(F.col(key).alias("key_value"))
         parts.append(check_unique(keys, "key_value").select(
             F.lit(table).alias("dimension"), F.lit("unique").alias("kind"), "key_value", "rows"))
@@ -128,32 +128,25 @@ def run_checks(star: Star, bronze_listings: DataFrame, bronze_descriptions: Data
                bronze_replies: DataFrame, silver_listings: DataFrame) -> DataFrame:
     """All 25 checks as (check, violations, passed), one row each.
 
-    Each check contributes a one-row count; the union of those rows is the
-    report (the expected check names are a fixed list, so a passing check
-    still has its row)."""
-    parts = []
-
-    def one(name: str, df: DataFrame, value=None) -> None:
-        value = F.count(F.lit(1)) if value is None else value
-        parts.append(df.agg(F.coalesce(value, F.lit(0)).cast("long").alias("violations"))
-                       .select(F.lit(name).alias("check"), "violations"))
-
-    keys = check_dimension_keys(star)
-    for d in DIMENSIONS:
-        table = f"dim__{d}"
-        one(f"unique_{d}", keys.where((F.col("dimension") == table) & (F.col("kind") == "unique")))
-        one(f"not_null_{d}", keys.where((F.col("dimension") == table) & (F.col("kind") == "not_null")))
-    grains = check_grains(star, bronze_listings)
-    for g in ["bridge", "bronze_listing", "fact"]:
-        one(f"grain_{g}", grains.where(F.col("check") == g))
-    fks = check_foreign_keys(star)
-    for check, _, _ in FOREIGN_KEYS:
-        one(f"fk_{check}", fks.where(F.col("check") == check))
-    coverage = check_coverage(bronze_listings, bronze_descriptions, bronze_replies)
-    for c in ["description", "skill"]:
-        one(f"coverage_{c}", coverage.where(F.col("check") == c), F.sum("violations"))
-    one("bridge", check_bridge(star), F.sum("violations"))
-    one("reconcile_bronze_silver", reconcile_bronze_silver(bronze_listings, silver_listings))
-    one("reconcile_silver_fact", reconcile_silver_fact(silver_listings, star.fact))
-    report = union_all(*parts)
+    Each check runs once and its rows are counted by name; the expected names are
+    a fixed list, so a passing check still has its row."""
+    def rows(df: DataFrame, name, violations=None) -> DataFrame:
+        count = F.lit(1) if violations is None else F.col(violations)
+        return df.select(name.alias("check"), count.cast("long").alias("violations"))
+
+    kind_of_key = F.concat_ws("_", "kind", F.expr("substring(dimension, 5)"))
+    found = union_all(
+        rows(check_dimension_keys(star), kind_of_key),
+        rows(check_grains(star, bronze_listings), F.concat(F.lit("grain_"), "check")),
+        rows(check_foreign_keys(star), F.concat(F.lit("fk_"), "check")),
+        rows(check_coverage(bronze_listings, bronze_descriptions, bronze_replies), F.concat(F.lit("coverage_"), "check"), "violations"),
+        rows(check_bridge(star), F.lit("bridge"), "violations"),
+        rows(reconcile_bronze_silver(bronze_listings, silver_listings), F.lit("reconcile_bronze_silver")),
+        rows(reconcile_silver_fact(silver_listings, star.fact), F.lit("reconcile_silver_fact")))
+    names = [f"{kind}_{d}" for d in DIMENSIONS for kind in ("unique", "not_null")]
+    names += [f"grain_{g}" for g in ("bridge", "bronze_listing", "fact")] + [f"fk_{check}" for check, _, _ in FOREIGN_KEYS]
+    names += ["coverage_description", "coverage_skill", "bridge", "reconcile_bronze_silver", "reconcile_silver_fact"]
+    listed = star.fact.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("check"))
+    report = listed.join(found.groupBy("check").agg(F.sum("violations").alias("violations")), "check", "left")
+    report = report.select("check", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
     return report.withColumn("passed", F.col("violations") == 0)

@@ -106,18 +106,12 @@ def fact_rows(silver: DataFrame, start: dt.date = cal.CALENDAR_START,
     ).select(*FACT_COLUMNS)
 
 
-def fact_job_listing(silver: DataFrame, existing: DataFrame | None = None,
-                     start: dt.date = cal.CALENDAR_START, end: dt.date = cal.CALENDAR_END) -> DataFrame:
-    """Fact rows to add: silver rows of days after the fact's latest day.
-
-    Writing them with ``replace_partitions`` on ``extraction_date_day`` is the
-    merge on (job_key, extraction_date_key): a new day's partition holds
-    exactly that day's rows.
-    """
-    new_rows = silver
-    if existing is not None:
-        new_rows = after_watermark(silver, existing, "extraction_time_utc", "extraction_date_day")
-    return fact_rows(new_rows, start, end)
+def one_per_key(dim: DataFrame, key: str) -> DataFrame:
+    """A dimension with one row per key, without the NULL key. Keys hash the
+    joined attribute values, so two members can share one: the smaller stays,
+    and a join on the key never repeats a fact row."""
+    rest = [c for c in dim.columns if c != key]
+    return dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*rest)).alias("m")).select(key, "m.*")
 
 
 class Star:

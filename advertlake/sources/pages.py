@@ -62,7 +62,8 @@ def category_text(category: Column) -> Column:
 
 def conform_advert(a: Column) -> list[Column]:
     """One parsed advert struct to the 17 staged listing fields (without the
-    extraction time). Salaries are truncated toward zero."""
+    extraction time). Salaries are truncated toward zero;
+    one too large for an integer becomes NULL."""
     return [
         a["id"].alias("id"),
         a["title"].alias("title"),
@@ -77,8 +78,8 @@ def conform_advert(a: Column) -> list[Column]:
         a["created"].alias("created"),
         a["latitude"].cast("float").alias("latitude"),
         a["longitude"].cast("float").alias("longitude"),
-        a["salary_min"].cast("int").alias("salary_min"),
-        a["salary_max"].cast("int").alias("salary_max"),
+        a["salary_min"].try_cast("int").alias("salary_min"),
+        a["salary_max"].try_cast("int").alias("salary_max"),
         a["contract_type"].alias("contract_type"),
         a["contract_time"].alias("contract_time"),
     ]

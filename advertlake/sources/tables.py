@@ -10,11 +10,13 @@ There is no transaction log: one writer at a time.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = ("listing_snapshots", "description_scrapes", "skill_replies",
               "search_pages", "advert_html", "skill_terms")
@@ -119,6 +121,23 @@ class Warehouse:
         (laid_out(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by).parquet(self.path(name)))
 
+    def replace_day(self, df: DataFrame, name: str, column: str, day: dt.date) -> None:
+        """Make ``df``'s rows of ``day`` the whole contents of that day's
+        partition. With no such rows the partition is left empty."""
+        rows = df.where(F.col(column) == F.lit(day)).drop(column)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .parquet(os.path.join(self.path(name), f"{column}={day.isoformat()}"))
+
+    def latest_day(self, name: str, column: str) -> dt.date | None:
+        """The latest day among a table's day partitions, read from their names:
+        no row is scanned. None for an absent or empty table."""
+        fs, p = _hadoop_fs(self.spark, self.path(name))
+        if not fs.exists(p):
+            return None
+        names = [e.getPath().getName() for e in fs.listStatus(p)]
+        days = [n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")]
+        return max((dt.date.fromisoformat(d) for d in days if not d.startswith("__")), default=None)
+
     def rewrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
                 dynamic: bool = False, max_records_per_file: int | None = None) -> DataFrame:
         """Materialise ``df`` (which may read ``name`` itself) in a staging

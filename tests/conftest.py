@@ -1,10 +1,7 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a
-DuckDB runner for the reference SQL of each job."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import sys
 import tempfile
@@ -19,10 +16,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-RAW_TABLES = ("listing_snapshots", "description_scrapes", "skill_replies", "search_pages",
-              "advert_html", "skill_terms")
-
-
 def data_root() -> str:
     """The folder holding sf0.001, sf0.01, sf0.1 and odd (required setting)."""
     return os.environ["TEST_DATA_DIR"]
@@ -55,52 +48,3 @@ def odd_dir() -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="advertlake-run-")
-
-
-def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
-    """Run a DuckDB statement over the raw tables of ``folder`` (as views)."""
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.9g}")
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
-    return v
-
-
-def _sort_key(row):
-    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
-
-
-def normalise(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
-
-
-def assert_same_rows(df, expected_cols: list[str], expected_rows: list[tuple]) -> None:
-    """The DataFrame holds exactly the expected rows (multiset, columns by name)."""
-    assert [c.lower() for c in df.columns] == [c.lower() for c in expected_cols], (df.columns, expected_cols)
-    got = normalise(df.collect())
-    want = normalise(expected_rows)
-    if got != want:
-        extra = [r for r in got if r not in want][:5]
-        missing = [r for r in want if r not in got][:5]
-        raise AssertionError(f"{len(got)} rows vs {len(want)} expected; unexpected {extra}; missing {missing}")

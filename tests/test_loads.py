@@ -84,3 +84,62 @@ def test_cross_filter_never_repeats_fact_rows(spark):
     assert cross_filter(star, skills=["python", "sql"]).count() == 3
     assert cross_filter(star, {"title": ["Data Engineer"]}, skills=["python"]).count() == 2
     assert cross_filter(star, {"state": [" B"], "category": ["IT"]}, skills=["excel"]).count() == 1
+
+
+def staged_days(spark, days):
+    return frame(spark, [listing(d * 10 + k, d) for d in days for k in range(2)])
+
+
+def layer_days(wh):
+    return {name: {r[0].day for r in wh.read(name).select(column).distinct().collect()} for name, column in loads.MARKED.items()}
+
+
+def test_restart_after_an_interrupted_write_loses_no_day(spark, scratch_dir):
+    wh = loads.build_listing_layers(spark, scratch_dir, staged_days(spark, [1]))
+    marks = loads.run_marks(wh, "run")
+    # The run stopped while it put days 2 and 3 in place: only day 3 got there, in each layer.
+    half = staged_days(spark, [3])
+    loads.load_bronze_listings(wh, half)
+    loads.load_silver_listings(wh)
+    wh.replace_partitions(loads.star.fact_rows(wh.read(loads.SLVR_LISTING).where("extraction_day = '2024-01-03'").drop(loads.DAY)),
+                          loads.FACT, [loads.FACT_DAY])
+    again = loads.run_marks(wh, "run")
+    assert again == marks and set(marks.values()) == {dt.date(2024, 1, 1)}
+    loads.load_bronze_listings(wh, staged_days(spark, [2, 3]), again)
+    loads.load_silver_listings(wh, again)
+    new = loads._after(wh.read(loads.SLVR_LISTING), again, loads.FACT)
+    wh.replace_partitions(loads.star.fact_rows(new.drop(loads.DAY)), loads.FACT, [loads.FACT_DAY])
+    assert layer_days(wh) == {name: {1, 2, 3} for name in loads.MARKED}
+    assert [wh.read(name).count() for name in loads.MARKED] == [6, 6, 6]
+
+
+def test_backfill_with_nothing_leaves_the_day_empty(spark, scratch_dir):
+    wh = loads.build_listing_layers(spark, scratch_dir, staged_days(spark, [1, 2, 3]))
+    unreadable = staged_days(spark, [2]).withColumn("created", F.lit("some day"))
+    assert loads.backfill_day(wh, unreadable, dt.date(2024, 1, 2)).count() == 0
+    assert [wh.read(name).count() for name in loads.MARKED] == [6, 6, 4]
+    assert loads.backfill_day(wh, staged_days(spark, [3]), dt.date(2024, 1, 2)).count() == 0
+    assert layer_days(wh) == {name: {1, 3} for name in loads.MARKED}
+
+
+def test_cleaned_load_reads_only_new_day_partitions(spark, scratch_dir):
+    wh = loads.build_listing_layers(spark, scratch_dir, staged_days(spark, [1, 2]))
+    new = loads._after(wh.read(loads.BRZ_LISTING), loads.current_marks(wh), loads.SLVR_LISTING)
+    assert "PartitionFilters: [isnotnull(extraction_day" in new._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert new.count() == 0
+
+
+def test_colliding_keys_repeat_no_row(spark):
+    from advertlake.plans import analyses, layers, measures
+    from advertlake.plans.star import Star
+    rows = [listing(1, 1), listing(2, 1), listing(3, 1)]
+    rows[0] = (*rows[0][:15], "ab", "c", rows[0][17])
+    rows[1] = (*rows[1][:15], "a", "bc", rows[1][17])
+    silver = layers.parse_listings(frame(spark, rows))
+    replies = spark.createDataFrame([("1", "a | b | c")], "id string, skill string")
+    star = Star.build(silver, spark.createDataFrame([("1", "text")], "id string, job_description string"), layers.explode_replies(replies))
+    assert analyses.denormalized_view(star).count() == 3
+    got = [tuple(r) for r in measures.openings_by_company(star).collect()]
+    assert got == [("Acme", dt.date(2024, 1, 1), 3)]
+    assert [tuple(r)[1:] for r in measures.average_salary_by_category(star).collect()] == [(100.0, 100.0)]

@@ -7,7 +7,7 @@ import pytest
 
 from advertlake import jobs
 from advertlake.plans.sql import reference_sql
-from conftest import assert_same_rows, duck_rows
+from expected_rows import assert_same_rows, duck_rows
 
 STATEMENTS = reference_sql()
 
