@@ -9,29 +9,24 @@ holds a batch twice; the readers below take, per key, the rows of the latest
 batch that touched it.
 
 The streams do not rely on files arriving in time order: per-advert state
-merges sighting days into runs whatever their order, the skill stream keeps
+is the set of sighting days, the skill stream keeps
 each advert's earliest reply seen so far, and page staging recomputes every
 day a micro-batch touches from all pages landed for it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from advertlake.functions.parsing import parse_created
 from advertlake.functions.skills import skill_items
+from advertlake.operators.relational import consecutive_runs
 from advertlake.schemas import LISTING, SKILL_REPLY
 from advertlake.sources import pages as page_staging
 
 BATCH = "batch_id"
-EPOCH = dt.date(1970, 1, 1)
 
 SEARCH_PAGE = "page_id bigint, search_id bigint, search_phrase string, search_where string, page_no int, " \
               "requested_at timestamp, body string"
@@ -86,72 +81,20 @@ def run_new_ads_per_day(spark: SparkSession, source_dir: str, sink_dir: str, che
 # Advert sessions: runs of consecutive sighting days per advert
 
 
-def merge_day(runs: list[list[int]], day: int) -> list[list[int]]:
-    """Insert a day (epoch day number) into sorted, disjoint runs of
-    consecutive days, merging runs it joins."""
-    out: list[list[int]] = []
-    placed = False
-    for start, end in runs:
-        if placed or day > end + 1:
-            out.append([start, end])
-            continue
-        if day < start - 1:
-            out.append([day, day])
-            out.append([start, end])
-            placed = True
-            continue
-        start, end = min(start, day), max(end, day)
-        if out and out[-1][1] + 1 >= start:
-            out[-1][1] = max(out[-1][1], end)
-        else:
-            out.append([start, end])
-        placed = True
-    if not placed:
-        out.append([day, day])
-    merged: list[list[int]] = []
-    for start, end in out:
-        if merged and merged[-1][1] + 1 >= start:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return merged
-
-
-def _encode(runs: list[list[int]]) -> str:
-    return ",".join(f"{s}:{e}" for s, e in runs)
-
-
-def _decode(text: str) -> list[list[int]]:
-    return [[int(a), int(b)] for a, b in (p.split(":") for p in text.split(","))] if text else []
-
-
-def _sessions(key, batches: Iterator[pd.DataFrame], state):
-    runs = _decode(state.get[0]) if state.exists else []
-    for pdf in batches:
-        for day in sorted(set(int(d) for d in pdf["epoch_day"])):
-            runs = merge_day(runs, day)
-    state.update((_encode(runs),))
-    advert = key[0]
-    yield pd.DataFrame({"id": [advert] * len(runs),
-                        "start_day": [EPOCH + dt.timedelta(days=s) for s, _ in runs],
-                        "end_day": [EPOCH + dt.timedelta(days=e) for _, e in runs]})
-
-
 def advert_sessions_stream(listings: DataFrame) -> DataFrame:
-    days = listings.select("id", F.unix_date(F.to_date("extraction_time_utc")).alias("epoch_day")) \
-                   .where(F.col("id").isNotNull() & F.col("epoch_day").isNotNull())
-    return days.groupBy("id").applyInPandasWithState(
-        _sessions, outputStructType="id string, start_day date, end_day date",
-        stateStructType="runs string", outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
+    """(id, days): the distinct days each advert was seen on so far."""
+    days = listings.select("id", F.to_date("extraction_time_utc").alias("day")).where(F.col("id").isNotNull() & F.col("day").isNotNull())
+    return days.groupBy("id").agg(F.collect_set("day").alias("days"))
 
 
 def run_advert_sessions(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                         max_files: int = 1) -> DataFrame:
     """Per-advert runs of consecutive sighting days. Each micro-batch emits
-    the full run list of every advert it touched; ``open`` marks runs ending
-    on the latest day seen by the stream."""
+    all days of every advert it touched, and reading joins them into runs;
+    ``open`` marks runs ending on the latest day seen by the stream."""
     _run(advert_sessions_stream(file_stream(spark, source_dir, LISTING, max_files)), sink_dir, checkpoint_dir)
-    runs = latest_batch_rows(spark, sink_dir, ["id"])
+    seen = latest_batch_rows(spark, sink_dir, ["id"]).select("id", F.explode("days").alias("day"))
+    runs = consecutive_runs(seen, "id", "day")
     latest = runs.agg(F.max("end_day")).scalar()
     return runs.select("id", "start_day", "end_day",
                        (F.datediff("end_day", "start_day") + 1).cast("int").alias("days"),
@@ -162,27 +105,11 @@ def run_advert_sessions(spark: SparkSession, source_dir: str, sink_dir: str, che
 # Skill counts: each advert's earliest reply, exploded once
 
 
-def _earliest_reply(key, batches: Iterator[pd.DataFrame], state):
-    best_t, best_reply, has_reply = (state.get if state.exists else (None, None, False))
-    changed = False
-    for pdf in batches:
-        for t, reply, present in zip(pdf["t"], pdf["skill"], pdf["present"]):
-            t = int(t)
-            if best_t is None or t < best_t:
-                best_t, best_reply, has_reply = t, (None if not present else str(reply)), bool(present)
-                changed = True
-    if changed:
-        state.update((best_t, best_reply, has_reply))
-        yield pd.DataFrame({"id": [key[0]], "skill": pd.array([best_reply], dtype="string")})
-
-
 def earliest_reply_stream(replies: DataFrame) -> DataFrame:
-    rows = replies.where(F.col("id").isNotNull() & F.col("extraction_time_utc").isNotNull()).select(
-        "id", F.unix_micros("extraction_time_utc").alias("t"), "skill", F.col("skill").isNotNull().alias("present"))
-    return rows.groupBy("id").applyInPandasWithState(
-        _earliest_reply, outputStructType="id string, skill string",
-        stateStructType="t long, skill string, present boolean", outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout)
+    """(id, skill): each advert's earliest reply so far; of equally early ones the smallest."""
+    rows = replies.where(F.col("id").isNotNull() & F.col("extraction_time_utc").isNotNull())
+    first = rows.groupBy("id").agg(F.min(F.struct("extraction_time_utc", "skill")).alias("first"))
+    return first.select("id", "first.skill")
 
 
 def run_skill_counts(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,

@@ -54,13 +54,6 @@ def test_advert_sessions(spark, small_dir, scratch_dir):
     assert same(got.drop("open"), want)
 
 
-def test_merge_day_in_any_order():
-    runs = []
-    for day in [5, 1, 3, 2, 9, 4, 10, 3]:
-        runs = streams.merge_day(runs, day)
-    assert runs == [[1, 5], [9, 10]]
-
-
 def test_skill_counts(spark, small_dir, scratch_dir):
     landing, sink, ck = folders(scratch_dir)
     replies = spark.read.parquet(os.path.join(small_dir, "skill_replies.parquet"))
