@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from advertlake.plans import analyses, layers, market, measures, quality, seekers
 from advertlake.plans import calendar as cal
 from advertlake.plans.build import Raw, Silver, star_from_folder
+from advertlake.plans.star import newest_titles
 from advertlake.sources.tables import read_table
 
 
@@ -195,6 +196,17 @@ def approx_salary_quantiles_by_category(spark: SparkSession, folder: str) -> Dat
     return market.approx_salary_quantiles_by_category(read_table(spark, folder, "listing_snapshots"))
 
 
+def job_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Every advert with the family of its newest title."""
+    from advertlake.plans import families
+    return families.job_families(newest_titles(silver_listings(spark, folder)))
+
+
+def skills_by_job_family(spark: SparkSession, folder: str) -> DataFrame:
+    from advertlake.plans import families
+    return families.skills_by_job_family(job_families(spark, folder), silver_skills(spark, folder))
+
+
 def reposted_adverts(spark: SparkSession, folder: str) -> DataFrame:
     return market.reposted_adverts(silver_listings(spark, folder))
 
@@ -397,65 +409,11 @@ def _warehouse(spark: SparkSession, label: str):
     return Warehouse(spark, run_dir(spark, label))
 
 
-def _history_warehouse(spark: SparkSession, folder: str, label: str):
-    """A warehouse whose raw history holds the given raw tables."""
+def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned and star table written anew from raw history: rows and keys per table."""
     from advertlake.plans import loads
-    wh = _warehouse(spark, label)
     raw = Raw.read(spark, folder)
-    loads.bootstrap(wh, raw.listings, raw.descriptions, raw.replies)
-    return wh
-
-
-def bronze_listings_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Listing history after loading the batch staged from the search pages."""
-    from advertlake.plans import loads
-    from advertlake.schemas import LISTING_COLUMNS
-    from advertlake.sources.pages import stage_listings
-    wh = _history_warehouse(spark, folder, "bronze-listings")
-    staged = stage_listings(read_table(spark, folder, "search_pages")).listings
-    wh.overwrite(staged, loads.STG_LISTING)
-    loads.load_bronze_listings(wh, wh.read(loads.STG_LISTING))
-    return wh.read(loads.BRZ_LISTING).select(*LISTING_COLUMNS)
-
-
-def _daily_inputs(spark: SparkSession, folder: str):
-    from advertlake.plans import enrich, loads
-    return loads.DailyInputs(read_table(spark, folder, "search_pages"), read_table(spark, folder, "advert_html"),
-                                enrich.vocabulary_extractor(read_table(spark, folder, "skill_terms")))
-
-
-def daily_load(spark: SparkSession, folder: str) -> DataFrame:
-    """One day's load on top of the raw history: the check report it wrote."""
-    from advertlake.plans import loads
-    wh = _history_warehouse(spark, folder, "daily-load")
-    loads.run_daily_load(wh, _daily_inputs(spark, folder), run_id="daily")
-    return wh.read(loads.CHECKS)
-
-
-def resume_daily_load(spark: SparkSession, folder: str) -> DataFrame:
-    """A daily load stopped after its raw-history steps and restarted under
-    the same run id: row counts of every table afterwards."""
-    from advertlake.plans import loads
-    wh = _history_warehouse(spark, folder, "resume-load")
-    inputs = _daily_inputs(spark, folder)
-    first_half = loads.STEP_NAMES[:loads.STEP_NAMES.index("silver_listings")]
-    loads.run_daily_load(wh, inputs, run_id="resumed", steps=first_half)
-    loads.run_daily_load(wh, inputs, run_id="resumed")
-    return loads.table_counts(wh, loads.LAYER_TABLES)
-
-
-def backfill_missed_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows of the earliest staged day the high-water mark skipped, after
-    reloading that day through history, cleaned layer and fact."""
-    from advertlake.plans import loads
-    from advertlake.sources.pages import stage_listings
-    wh = loads.build_listing_layers(spark, _warehouse(spark, "backfill").root,
-                                       read_table(spark, folder, "listing_snapshots"))
-    staged = wh.overwrite(stage_listings(read_table(spark, folder, "search_pages")).listings, loads.STG_LISTING)
-    day = loads.skipped_day(staged, wh.read(loads.BRZ_LISTING))
-    if day is None:
-        return wh.read(loads.FACT).limit(0)
-    return loads.backfill_day(wh, staged, day)
+    return loads.rebuild_warehouse(_warehouse(spark, "rebuild"), raw.listings, raw.descriptions, raw.replies)
 
 
 # ---------------------------------------------------------------------------
@@ -468,16 +426,6 @@ def quarantine_bad_listings(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.quarantine_bad_listings(read_table(spark, folder, "listing_snapshots"), wh)
 
 
-def prune_old_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Retention over a stored copy of the listing history (30 days)."""
-    from advertlake.plans import loads, maintenance
-    wh = _warehouse(spark, "retention")
-    wh.replace_partitions(loads.with_day(read_table(spark, folder, "listing_snapshots")), "listings",
-                          [loads.DAY])
-    result = maintenance.prune_old_snapshots(wh, "listings", partition_by=(loads.DAY,))
-    return result.kept.select("id", "title", "company", "salary_min", "salary_max", "extraction_time_utc")
-
-
 __all__ = [name for name, value in list(globals().items())
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]
 

@@ -65,10 +65,6 @@ class Silver:
         return layers.silver_skills(layers.bronze_skills(self.raw.replies))
 
 
-def silver_from_folder(spark: SparkSession, folder: str) -> Silver:
-    return Silver.from_raw(Raw.read(spark, folder))
-
-
 def star_from_folder(spark: SparkSession, folder: str) -> Star:
     raw = Raw.read(spark, folder)
     s = Silver.from_raw(raw)

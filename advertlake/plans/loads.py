@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertlake.operators.incremental import day_mark
+from advertlake.operators.relational import union_all
+from advertlake.plans import calendar as cal
 from advertlake.plans import layers, quality, star
 from advertlake.plans.star import Star
 from advertlake.schemas import DESCRIPTION, LISTING_COLUMNS, SKILL_REPLY
@@ -38,7 +40,7 @@ FACT_DAY = "extraction_date_day"
 STG_LISTING, STG_DESCRIPTION, STG_SKILLS = "staged_listings", "staged_descriptions", "staged_skill_replies"
 STG_REJECTED = "rejected_pages"
 BRZ_LISTING, BRZ_DESCRIPTION, BRZ_SKILLS = "raw_listings", "raw_descriptions", "raw_skill_replies"
-SLVR_LISTING, SLVR_DESCRIPTION, SLVR_SKILLS = "cleaned_listings", "cleaned_descriptions", "cleaned_skills"
+SLVR_LISTING, SLVR_DESCRIPTION, SLVR_SKILLS = "silver_listings", "silver_descriptions", "silver_skills"
 FACT = "fact_daily_snapshot"
 BRIDGE = "bridge_job_skill"
 DIMENSIONS = ("dim_category", "dim_company", "dim_contract_type", "dim_location", "dim_skill",
@@ -146,8 +148,8 @@ def silver_listings_table(wh: Warehouse) -> DataFrame:
     return wh.read(SLVR_LISTING).drop(DAY)
 
 
-def load_star(wh: Warehouse, marks: Marks | None = None) -> None:
-    """Rebuild dimensions and bridge; add fact days after the fact's latest day."""
+def rebuild_dimensions(wh: Warehouse) -> None:
+    """Rebuild all dimensions and the bridge from the cleaned layer."""
     silver = silver_listings_table(wh)
     skills = wh.read(SLVR_SKILLS)
     built = Star.build(silver, wh.read(SLVR_DESCRIPTION), skills)
@@ -157,6 +159,11 @@ def load_star(wh: Warehouse, marks: Marks | None = None) -> None:
               BRIDGE: built.bridge_job_skill}
     for name, df in tables.items():
         wh.overwrite(df, name)
+
+
+def load_star(wh: Warehouse, marks: Marks | None = None) -> None:
+    """Rebuild dimensions and bridge; add fact days after the fact's latest day."""
+    rebuild_dimensions(wh)
     new = _after(wh.read(SLVR_LISTING), marks if marks is not None else current_marks(wh), FACT)
     wh.replace_partitions(star.fact_rows(new.drop(DAY)), FACT, [FACT_DAY])
 
@@ -312,3 +319,31 @@ def build_listing_layers(spark: SparkSession, root: str, listings: DataFrame) ->
     wh.replace_partitions(rows, FACT, [FACT_DAY])
     return wh
 
+
+# ---------------------------------------------------------------------------
+# Full refresh
+
+CALENDARS = {"dim_date": lambda days: days, "dim_ad_creation_date": cal.dim_ad_creation_date,
+             "dim_extraction_date": cal.dim_extraction_date}
+#: Every table that a full refresh writes, with the column that identifies its subject.
+REBUILT = {SLVR_LISTING: "id", SLVR_DESCRIPTION: "id", SLVR_SKILLS: "id", "dim_category": "category_key",
+           "dim_company": "company_key", "dim_contract_type": "contract_type_key", "dim_location": "location_key",
+           "dim_skill": "skill_key", "dim_job_description": "job_description_key", BRIDGE: "job_key", FACT: "job_key",
+           "dim_date": "date_day", "dim_ad_creation_date": "ad_creation_date_key", "dim_extraction_date": "extraction_date_key"}
+
+
+def rebuild_warehouse(wh: Warehouse, listings: DataFrame, descriptions: DataFrame, replies: DataFrame) -> DataFrame:
+    """Full refresh after a change of rules: write every cleaned and star table
+    anew from raw history, nothing of the old contents left, then run all checks.
+    Returns (table_name, row_count, distinct_keys) of what was written."""
+    wh.overwrite(with_day(layers.silver_listings(listings)), SLVR_LISTING, [DAY])
+    wh.overwrite(layers.silver_descriptions(layers.bronze_descriptions(descriptions)), SLVR_DESCRIPTION)
+    wh.overwrite(layers.silver_skills(layers.bronze_skills(replies)), SLVR_SKILLS)
+    rebuild_dimensions(wh)
+    wh.overwrite(star.fact_rows(silver_listings_table(wh)), FACT, [FACT_DAY])
+    for name, role in CALENDARS.items():
+        wh.overwrite(role(cal.dim_date(wh.spark)), name)
+    wh.overwrite(quality.run_checks(stored_star(wh), listings, descriptions, replies, silver_listings_table(wh)), CHECKS)
+    counts = [wh.read(name).agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(key).alias("distinct_keys"))
+                .select(F.lit(name).alias("table_name"), "row_count", "distinct_keys") for name, key in REBUILT.items()]
+    return union_all(*counts)

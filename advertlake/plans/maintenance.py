@@ -1,22 +1,22 @@
 """Table maintenance and validation: URL-derived ids, quarantine of bad raw
-rows, retention, compaction of small files and cloning a database.
-
-Rewrites go through :class:`~advertlake.sources.tables.Warehouse`, which
-stages the new contents before replacing a table (a Parquet table cannot be
-overwritten while it is read).
+rows, and the upkeep of a catalog database (retention, merging of small files,
+cloning).
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from advertlake.functions.parsing import id_from_url, parse_company, parse_created, strip_url_query
 from advertlake.plans import calendar as cal
-from advertlake.sources.tables import Warehouse, count_files
+from advertlake.session import run_dir
+from advertlake.sources.tables import Warehouse, laid_out, remove_own_folder
 
 
 def advert_ids_from_urls(html: DataFrame) -> DataFrame:
@@ -72,87 +72,150 @@ def quarantine_bad_listings(listings: DataFrame, warehouse: Warehouse | None = N
     return warehouse.read("quarantine__listing")
 
 
-@dataclass
-class RetentionResult:
-    kept: DataFrame
-    dropped: int
-    cutoff: dt.datetime
-
-
-def retention_keep(listings: DataFrame, cutoff) -> DataFrame:
-    """Rows kept by the retention rule: newer than ``cutoff``, or stamped with
-    the latest extraction time of some advert (any advert)."""
-    finals = listings.groupBy("id").agg(F.max("extraction_time_utc").alias("extraction_time_utc")) \
-                     .select("extraction_time_utc").distinct()
-    old = listings.where(F.col("extraction_time_utc") <= F.lit(cutoff))
-    spared = old.join(finals, "extraction_time_utc", "left_semi")
-    recent = listings.where(~(F.col("extraction_time_utc") <= F.lit(cutoff))
-                            | F.col("extraction_time_utc").isNull())
-    return recent.unionByName(spared.select(*recent.columns))
-
-
-def default_cutoff(listings: DataFrame, age_days: int = 30) -> dt.datetime:
-    latest = listings.agg(F.max("extraction_time_utc")).first()[0]
-    return latest - dt.timedelta(days=age_days)
-
-
-def prune_old_snapshots(warehouse: Warehouse, table: str, cutoff=None, dry_run: bool = False,
-                        partition_by: tuple = ()) -> RetentionResult:
-    """Apply retention to a stored listing table: rewrite it without dropped
-    rows (unless ``dry_run``) and report how many rows were dropped."""
-    current = warehouse.read(table)
-    cutoff = cutoff if cutoff is not None else default_cutoff(current)
-    kept = retention_keep(current, cutoff)
-    before = current.count()
-    if dry_run:
-        after = kept.count()
-        return RetentionResult(kept, before - after, cutoff)
-    rewritten = warehouse.rewrite(kept, table, partition_by)
-    return RetentionResult(rewritten, before - rewritten.count(), cutoff)
-
-
-def compact_table(warehouse: Warehouse, table: str, target_file_bytes: int = 128 * 1024 * 1024,
-                  partition_col: str | None = None) -> DataFrame:
-    """Rewrite a table's small files into fewer large ones; rows unchanged.
-
-    Rows are rebalanced by the partition column (adaptive execution merges
-    small day groups and splits big ones across writers, so no day lands in
-    one oversized task), and each file is capped at the number of rows that
-    fills ``target_file_bytes`` at the table's average stored row size."""
-    fs_path = warehouse.path(table)
-    jvm = warehouse.spark.sparkContext._jvm
-    conf = warehouse.spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(fs_path)
-    size = p.getFileSystem(conf).getContentSummary(p).getLength()
-    current = warehouse.read(table)
-    rows = current.count()
-    rows_per_file = max(1, int(rows * target_file_bytes / max(size, 1)))
-    parts = (partition_col,) if partition_col else ()
-    laid = current.hint("rebalance", *parts)
-    return warehouse.rewrite(laid, table, parts, max_records_per_file=rows_per_file)
-
-
-def compact_tables(warehouse: Warehouse, tables: dict[str, str | None],
-                   target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
-    """Compact every listed base table (name -> partition column or None);
-    returns (table_name, files_before, files_after)."""
-    spark = warehouse.spark
-    rows = []
-    for name, part in tables.items():
-        before = count_files(spark, warehouse.path(name))
-        compact_table(warehouse, name, target_file_bytes, part)
-        rows.append((name, before, count_files(spark, warehouse.path(name))))
-    return spark.createDataFrame(rows, "table_name string, files_before long, files_after long")
-
-
-def clone_database(spark: SparkSession, source: Warehouse, target: Warehouse, tables: list[str]) -> DataFrame:
-    """Copy every listed table of ``source`` into ``target`` unless the target
-    already has it (existing tables are never changed). Returns one row per
+# ---------------------------------------------------------------------------
+# Upkeep of a database: retention and merging of small files
+
+FILE_BYTES = 128 * 1024 * 1024
+#: Neighbouring rows of a file that stay together when it is merged with others.
+CHUNK_ROWS = 65_536
+
+
+@dataclass(frozen=True)
+class RetentionRule:
+    """Drop rows whose time is ``age_days`` or more before the table's latest time.
+
+    With a ``group`` column, the times at which some group was last seen are
+    spared, for all rows; ``keep_filter`` (an SQL condition) limits the rows that
+    count as a sighting. Rows without a time stay."""
+
+    time_column: str
+    age_days: int = 30
+    group: str | None = None
+    keep_filter: str | None = None
+
+
+def with_dropped(rows: DataFrame, rule: RetentionRule | None) -> DataFrame:
+    """``rows`` with a boolean ``__dropped``: whether the rule drops the row."""
+    nothing = rows.withColumn("__dropped", F.lit(False))
+    if rule is None:
+        return nothing
+    time = F.col(rule.time_column).cast("timestamp")
+    latest = rows.agg(F.max(F.unix_micros(time))).first()[0]
+    if latest is None:
+        return nothing
+    cutoff = F.timestamp_micros(F.lit(latest - rule.age_days * 86_400_000_000))
+    old = F.coalesce(time <= cutoff, F.lit(False))
+    if rule.group is None:
+        return rows.withColumn("__dropped", old)
+    sightings = rows.where(rule.keep_filter) if rule.keep_filter else rows
+    finals = sightings.groupBy(rule.group).agg(F.max(time).alias("__final")) \
+                      .where(F.col("__final") <= cutoff).select("__final").distinct()
+    return rows.join(finals, time == F.col("__final"), "left") \
+               .withColumn("__dropped", old & F.col("__final").isNull()).drop("__final")
+
+
+def base_tables(spark: SparkSession, database: str) -> list[str]:
+    """Names of a database's tables, views left out."""
+    return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary and t.tableType != "VIEW")
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+@contextmanager
+def _overwrite_mode(spark: SparkSession, mode: str):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _drop_partition(spark: SparkSession, table: str, parts: list[str], state: Row) -> None:
+    values = ", ".join(f"`{c}` = null" if state[c] is None else f"`{c}` = '{str(state[c]).replace(chr(39), chr(92) + chr(39))}'"
+                       for c in parts)
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({values})")
+
+
+def maintain_table(spark: SparkSession, table: str, rule: RetentionRule | None = None, dry_run: bool = False,
+                   file_bytes: int = FILE_BYTES) -> tuple[int, int]:
+    """Apply retention to a Parquet table of the catalog and merge its small
+    files. Returns the number of rows before, and of those dropped.
+
+    Only partitions that lose rows or hold more files than their size asks for
+    are written anew, so a table kept in order costs one narrow scan. A table
+    without partitions is written through a staging folder, as it cannot
+    be overwritten while it is read."""
+    parts = partition_columns(spark, table)
+    rows = spark.table(table)
+    marked = with_dropped(rows.select("*", F.col("_metadata.file_path").alias("__file"),
+                                      F.col("_metadata.file_size").alias("__size"),
+                                      F.col("_metadata.row_index").alias("__row")), rule)
+    files = marked.groupBy(*parts, "__file").agg(F.count(F.lit(1)).alias("rows"), F.count_if("__dropped").alias("dropped"),
+                                                 F.first("__size").alias("size"))
+    states = files.groupBy(*parts).agg(F.sum("rows").alias("__rows"), F.sum("dropped").alias("__lost"),
+                                       F.count(F.lit(1)).alias("__files"),
+                                       F.ceil(F.sum("size") / file_bytes).cast("int").alias("__wanted"))
+    # One row for each partition of the table, as many as the catalog itself lists.
+    found = states.where(F.col("__rows").isNotNull()).collect()
+    due = [s for s in found if s["__lost"] or s["__files"] > s["__wanted"]]
+    if due and not dry_run:
+        kept = marked.where(~F.col("__dropped"))
+        if parts:
+            _write_partitions(spark, table, rows.columns, parts, kept, spark.createDataFrame(due, states.schema))
+            for state in due:
+                if state["__lost"] == state["__rows"]:
+                    _drop_partition(spark, table, parts, state)
+        else:
+            staging = run_dir(spark, "maintenance")
+            kept.select(*rows.columns).write.parquet(staging)
+            with _overwrite_mode(spark, "static"):
+                spark.read.schema(rows.schema).parquet(staging).repartition(due[0]["__wanted"]) \
+                     .write.insertInto(table, overwrite=True)
+            remove_own_folder(spark, staging)
+    return sum(s["__rows"] for s in found), sum(s["__lost"] for s in found)
+
+
+def _write_partitions(spark: SparkSession, table: str, columns: list[str], parts: list[str], kept: DataFrame,
+                      due: DataFrame) -> None:
+    """Write the due partitions anew, each in as many files as its size asks for."""
+    first = [r[0] for r in due.select(parts[0]).distinct().collect()]
+    pruned = kept.where(F.col(parts[0]).isin([v for v in first if v is not None]) | (F.col(parts[0]).isNull() & F.lit(None in first)))
+    sizes = due.select(*[F.col(c).alias(f"__due_{c}") for c in parts], "__wanted")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__due_{c}")) for c in parts])
+    chunk = F.xxhash64("__file", F.floor(F.col("__row") / CHUNK_ROWS))
+    laid = pruned.join(F.broadcast(sizes), same).withColumn("__part", F.pmod(chunk, F.col("__wanted")))
+    writers = due.agg(F.sum("__wanted")).first()[0]
+    with _overwrite_mode(spark, "dynamic"):
+        laid.repartition(writers, *parts, "__part").select(*columns).write.insertInto(table, overwrite=True)
+
+
+def maintain_database(spark: SparkSession, database: str, rules: dict[str, RetentionRule], dry_run: bool = False,
+                      file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Upkeep of every base table of a database: drop what the table's retention
+    rule (by table name) gives up, merge small files. Returns (table_name,
+    rows_before, rows_dropped, rows_after); a dry run reports the same and changes
+    nothing."""
+    report = []
+    for name in base_tables(spark, database):
+        before, dropped = maintain_table(spark, f"{database}.{name}", rules.get(name), dry_run, file_bytes)
+        report.append((name, before, dropped, before - dropped))
+    return spark.createDataFrame(report, "table_name string, rows_before long, rows_dropped long, rows_after long")
+
+
+def clone_database(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Copy every base table of one database into another, with its partitioning.
+    Tables that the target already has are never changed. Returns one row per
     table: source rows, whether it was copied, target rows after the run."""
-    rows = []
-    for name in tables:
-        existed = target.exists(name)
-        if not existed:
-            source.read(name).write.mode("errorifexists").parquet(target.path(name))
-        rows.append((name, source.read(name).count(), not existed, target.read(name).count()))
-    return spark.createDataFrame(rows, "table_name string, source_rows long, copied boolean, target_rows long")
+    report = []
+    for name in base_tables(spark, source):
+        rows, copy = spark.table(f"{source}.{name}"), f"{target}.{name}"
+        missing = not spark.catalog.tableExists(copy)
+        if missing:
+            parts = partition_columns(spark, f"{source}.{name}")
+            laid_out(rows, parts).write.partitionBy(*parts).saveAsTable(copy)
+        report.append((name, rows.count(), missing, spark.table(copy).count()))
+    return spark.createDataFrame(report, "table_name string, source_rows long, copied boolean, target_rows long")

@@ -9,7 +9,8 @@ shingle-hash sets, and only pairs at or above the threshold are reported.
 
 Texts with identical shingle sets are collapsed to one representative before
 the band join, so a group of copies (however large) costs one candidate row
-per band, and its pairs are produced only when the output is written. With
+per band, and its pairs are produced only when the output is written, block
+by block, so that the pairs of one very common text are spread over many tasks. With
 10 bands of 4 rows a pair at similarity 0.9 is a candidate with probability
 above 0.9999, at 0.7 about 0.94.
 """
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 BANDS = 10
 ROWS = 4
+#: Copies of one text that are paired in one piece of work.
+BLOCK = 1000
 
 
 def words_of(text: Column) -> Column:
@@ -56,7 +59,8 @@ def near_duplicates(texts: DataFrame, threshold: float = 0.7, bands: int = BANDS
     sets = tokens.select("id", F.array_sort(shingle_hashes(F.col("w"))).alias("s"))
     sets = sets.withColumn("group", F.xxhash64("s"))
     # One representative per group of identical shingle sets.
-    groups = sets.groupBy("group").agg(F.min("id").alias("rep"), F.first("s").alias("s"))
+    groups = sets.groupBy("group").agg(F.min("id").alias("rep"), F.first("s").alias("s"),
+                                       F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     signed = groups.select("rep", "s", minhash(F.col("s"), bands * rows).alias("m"))
     keyed = signed.select("rep", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -65,19 +69,30 @@ def near_duplicates(texts: DataFrame, threshold: float = 0.7, bands: int = BANDS
     b = keyed.select(F.col("rep").alias("rep_b"), "band", "key")
     candidates = a.join(b, ["band", "key"]).where(F.col("rep_a") < F.col("rep_b")) \
                   .select("rep_a", "rep_b").distinct()
-    sa = groups.select(F.col("rep").alias("rep_a"), F.col("s").alias("sa"))
-    sb = groups.select(F.col("rep").alias("rep_b"), F.col("s").alias("sb"))
+    sa = groups.select(F.col("rep").alias("rep_a"), F.col("s").alias("sa"), F.col("blocks").alias("blocks_a"))
+    sb = groups.select(F.col("rep").alias("rep_b"), F.col("s").alias("sb"), F.col("blocks").alias("blocks_b"))
     inter = F.size(F.array_intersect("sa", "sb"))
     jaccard = inter / (F.size("sa") + F.size("sb") - inter)
     similar = candidates.join(sa, "rep_a").join(sb, "rep_b") \
-                        .select("rep_a", "rep_b", jaccard.alias("similarity")) \
+                        .select("rep_a", "rep_b", "blocks_a", "blocks_b", jaccard.alias("similarity")) \
                         .where(F.col("similarity") >= F.lit(threshold))
-    members = sets.join(groups.select("group", "rep"), "group").select("rep", "id")
-    across = (similar.join(members.select(F.col("rep").alias("rep_a"), F.col("id").alias("x")), "rep_a")
-                     .join(members.select(F.col("rep").alias("rep_b"), F.col("id").alias("y")), "rep_b")
-                     .select("x", "y", "similarity"))
-    within = (members.select("rep", F.col("id").alias("x"))
-                     .join(members.select("rep", F.col("id").alias("y")), "rep")
-                     .where(F.col("x") < F.col("y")).select("x", "y", F.lit(1.0).alias("similarity")))
-    pairs = across.unionByName(within)
-    return pairs.select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity")
+    itself = groups.select(F.col("rep").alias("rep_a"), F.col("rep").alias("rep_b"), F.col("blocks").alias("blocks_a"),
+                           F.col("blocks").alias("blocks_b"), F.lit(1.0).alias("similarity"))
+    members = sets.join(groups.select("group", "rep", "blocks"), "group").select(
+        "rep", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), "id")
+    return _member_pairs(similar.unionByName(itself), members)
+
+
+def _member_pairs(linked: DataFrame, members: DataFrame) -> DataFrame:
+    """Every pair of ids behind linked representatives. Each link is divided into
+    pairs of blocks of its two groups; a group linked to itself pairs each two of
+    its members once."""
+    same_group = F.col("rep_a") == F.col("rep_b")
+    blocks = (linked.withColumn("block_a", F.explode(F.sequence(F.lit(0), F.col("blocks_a") - 1)))
+                    .withColumn("block_b", F.explode(F.sequence(F.when(same_group, F.col("block_a")).otherwise(0),
+                                                                F.col("blocks_b") - 1))))
+    left = members.select(F.col("rep").alias("rep_a"), F.col("block").alias("block_a"), F.col("id").alias("x"))
+    right = members.select(F.col("rep").alias("rep_b"), F.col("block").alias("block_b"), F.col("id").alias("y"))
+    once = ~same_group | (F.col("block_a") < F.col("block_b")) | (F.col("x") < F.col("y"))
+    return (blocks.join(left, ["rep_a", "block_a"]).join(right, ["rep_b", "block_b"]).where(once)
+                  .select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity"))

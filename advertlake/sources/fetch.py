@@ -3,7 +3,8 @@
 Each task builds one client (a user-supplied factory, so credentials and
 sessions stay out of the plan) and fetches the URLs of its Arrow batches.
 The number of partitions bounds how many fetches run at once, i.e. the
-request rate. A failed fetch gives a row with its error instead of failing
+request rate. A request without an answer or with a server error is tried
+again after a growing pause; if it still fails, the row carries its error instead of failing
 the task, so one bad page never stops a load and the next run retries it.
 
 Only URLs of adverts not yet described are fetched (an anti join first), and
@@ -13,6 +14,7 @@ and a stored result is never fetched twice.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -24,36 +26,47 @@ from advertlake.functions.parsing import strip_url_query
 FETCH_SCHEMA = "id string, url string, fetched_at timestamp, http_status int, html string, error string"
 
 
-def _fetcher(make_client: Callable[[], Callable[[str], tuple[int, str]]]):
+Client = Callable[[str], tuple[int, str]]
+
+
+def _fetch(client: Client, url: str, attempts: int, pause: float) -> tuple[int | None, str | None, str | None]:
+    """(status, body, error) of the first attempt that the server answers
+    without an error of its own, else of the last."""
+    for attempt in range(attempts):
+        if attempt:
+            time.sleep(pause * 2 ** (attempt - 1))
+        try:
+            status, body = client(url)
+        except Exception as exc:
+            answer = None, None, f"{type(exc).__name__}: {exc}"
+        else:
+            answer = status, body, None
+            if status < 500:
+                break
+    return answer
+
+
+def _fetcher(make_client: Callable[[], Client], attempts: int, pause: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = make_client()
         for pdf in batches:
-            status, html, error, when = [], [], [], []
-            for url in pdf["url"]:
-                try:
-                    code, body = client(url)
-                    status.append(code)
-                    html.append(body)
-                    error.append(None)
-                except Exception as exc:
-                    status.append(None)
-                    html.append(None)
-                    error.append(f"{type(exc).__name__}: {exc}"[:500])
-                when.append(pd.Timestamp.now(tz="UTC").tz_localize(None))
-            yield pd.DataFrame({"id": pdf["id"], "url": pdf["url"], "fetched_at": when,
-                                "http_status": pd.array(status, dtype="Int32"),
-                                "html": pd.array(html, dtype="string"), "error": pd.array(error, dtype="string")})
+            rows = []
+            for advert, url in zip(pdf["id"], pdf["url"]):
+                answer = _fetch(client, url, attempts, pause)
+                rows.append((advert, url, pd.Timestamp.now(tz="UTC").tz_localize(None), *answer))
+            out = pd.DataFrame(rows, columns=["id", "url", "fetched_at", "http_status", "html", "error"])
+            yield out.astype({"http_status": "Int32", "html": "string", "error": "string"})
     return run
 
 
-def fetch_pages(urls: DataFrame, make_client: Callable[[], Callable[[str], tuple[int, str]]],
-                concurrency: int = 8) -> DataFrame:
+def fetch_pages(urls: DataFrame, make_client: Callable[[], Client], concurrency: int = 8, attempts: int = 3,
+                pause: float = 1.0) -> DataFrame:
     """(id, url, fetched_at, http_status, html, error) for every (id, url) row.
 
     ``make_client()`` returns a function ``url -> (status, body)``; it runs
     once per task. ``concurrency`` is the number of partitions fetching at
-    once."""
-    return urls.select("id", "url").repartition(concurrency).mapInPandas(_fetcher(make_client), FETCH_SCHEMA)
+    once, ``pause`` the seconds before the second attempt."""
+    return urls.select("id", "url").repartition(concurrency).mapInPandas(_fetcher(make_client, attempts, pause), FETCH_SCHEMA)
 
 
 def unseen_advert_urls(listings: DataFrame, described: DataFrame) -> DataFrame:

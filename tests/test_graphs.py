@@ -1,9 +1,12 @@
 """Connected components, PageRank and near-duplicate pairs against direct
 computations on small inputs built here (texts are made up)."""
 
+from itertools import combinations
+
 import numpy as np
 
 from advertlake.plans.graphs import connected_components, weighted_pagerank
+from advertlake.plans import similarity
 from advertlake.plans.similarity import near_duplicates
 
 
@@ -88,3 +91,11 @@ def test_near_duplicates(spark):
                     want[(min(x, y), max(x, y))] = j
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_pairs_of_many_copies_come_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 3)
+    base = " ".join(f"word{i}" for i in range(60))
+    texts = [(f"a{i:02}", base) for i in range(11)] + [(f"b{i:02}", base + " extra") for i in range(7)] + [("c", "alone")]
+    got = [(r["id_a"], r["id_b"]) for r in near_duplicates(spark.createDataFrame(texts, "id string, text string")).collect()]
+    assert sorted(got) == list(combinations([i for i, _ in texts if i != "c"], 2))
