@@ -38,7 +38,7 @@ DAY = "extraction_day"
 FACT_DAY = "extraction_date_day"
 
 STG_LISTING, STG_DESCRIPTION, STG_SKILLS = "staged_listings", "staged_descriptions", "staged_skill_replies"
-STG_REJECTED = "rejected_pages"
+PARSED_PAGES, STG_REJECTED = "parsed_pages", "rejected_pages"
 BRZ_LISTING, BRZ_DESCRIPTION, BRZ_SKILLS = "raw_listings", "raw_descriptions", "raw_skill_replies"
 SLVR_LISTING, SLVR_DESCRIPTION, SLVR_SKILLS = "silver_listings", "silver_descriptions", "silver_skills"
 FACT = "fact_daily_snapshot"
@@ -200,7 +200,7 @@ class DailyInputs:
 
 def _stage_listings(wh: Warehouse, inputs: DailyInputs, marks: Marks) -> None:
     from advertlake.sources.pages import stage_listings
-    staged = stage_listings(inputs.pages)
+    staged = stage_listings(inputs.pages, lambda parsed: wh.overwrite(parsed, PARSED_PAGES))
     wh.overwrite(staged.listings, STG_LISTING)
     wh.overwrite(staged.rejected, STG_REJECTED)
 

@@ -9,11 +9,13 @@ reads every body against a fixed advert schema and writes one conformed row
 per advert result, stamped with the latest request time of that UTC day.
 
 Every step is an aggregate or a join on ids, so a search with very many
-pages is reduced map-side; bodies are parsed once, on the executors.
+pages is reduced map-side. Listings, stamps and rejects all come from the parsed
+bodies; a caller that writes several of them can have the parsed pages stored first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,41 +88,38 @@ def conform_advert(a: Column) -> list[Column]:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their body read against the advert schema: adds ``parsed``
-    (NULL when the body is not JSON), ``readable`` (parsed with a ``results``
-    array) and ``empty`` (readable with no result)."""
-    parsed = F.from_json(F.col("body"), SEARCH_PAGE_BODY, {"mode": "PERMISSIVE"})
-    out = pages.withColumn("parsed", parsed)
-    readable = F.col("parsed").isNotNull() & F.col("parsed.results").isNotNull()
-    return (out.withColumn("readable", F.coalesce(readable, F.lit(False)))
-               .withColumn("empty", F.col("readable") & (F.size("parsed.results") == 0)))
-
-
-def counted_pages(pages: DataFrame) -> DataFrame:
-    """Pages that count: one per (search, page number), the lowest page_id,
-    and only those before the search's first readable empty page."""
+    """Pages with their body read against the advert schema: ``results`` (NULL
+    when the body is not JSON or has none) and ``unreadable``, the reason for that."""
+    reason = F.when(F.json_object_keys("body").isNull(), F.lit("not_json")).otherwise(F.lit("no_results"))
+    parsed = pages.withColumn("results", F.from_json("body", SEARCH_PAGE_BODY, {"mode": "PERMISSIVE"})["results"])
+    return parsed.select("page_id", "search_id", "page_no", "requested_at", "results",
+                         F.when(F.col("results").isNull(), reason).alias("unreadable"))
+
+
+def first_copies(pages: DataFrame) -> DataFrame:
+    """One page per (search, page number): the lowest page_id."""
     firsts = pages.groupBy("search_id", "page_no").agg(F.min("page_id").alias("page_id"))
-    kept = pages.join(firsts.select("page_id"), "page_id", "left_semi")
-    parsed = parse_pages(kept.select("page_id", "search_id", "page_no", "requested_at", "body"))
-    ends = parsed.groupBy("search_id").agg(F.min(F.when(F.col("empty"), F.col("page_no"))).alias("end_page"))
-    return (parsed.join(ends, "search_id")
-                  .where(F.col("end_page").isNull() | (F.col("page_no") < F.col("end_page")))
-                  .drop("end_page"))
+    return pages.join(firsts.select("page_id"), "page_id", "left_semi")
+
+
+def before_end(parsed: DataFrame) -> DataFrame:
+    """Parsed pages before their search's first empty page."""
+    ends = parsed.where(F.size("results") == 0).groupBy(F.col("search_id").alias("ended")).agg(F.min("page_no").alias("end_page"))
+    return parsed.join(ends, (F.col("search_id") == F.col("ended")) & (F.col("page_no") >= F.col("end_page")), "left_anti")
 
 
-def stage_listings(pages: DataFrame) -> StagedPages:
+def stage_listings(pages: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda parsed: parsed) -> StagedPages:
     """The staged listing batch of a set of landed search pages.
 
     Each row is stamped with the latest request time among counted pages of
     its page's UTC day (the per-day table has one row per day, so it is
-    broadcast)."""
-    counted = counted_pages(pages)
+    broadcast). ``store`` may write the parsed pages and return them read
+    back, so that no body is parsed twice."""
+    counted = before_end(store(parse_pages(first_copies(pages))))
     day = F.to_date("requested_at")
     stamps = counted.groupBy(day.alias("__day")).agg(F.max("requested_at").alias("extraction_time_utc"))
-    adverts = counted.where(F.col("readable")).select(
-        day.alias("__day"), F.explode("parsed.results").alias("a"))
+    adverts = counted.select(day.alias("__day"), F.explode("results").alias("a"))
     rows = adverts.join(F.broadcast(stamps), "__day").select(*conform_advert(F.col("a")), "extraction_time_utc")
-    rejected = counted.where(~F.col("readable")).select(
-        "page_id", "search_id", "page_no", "requested_at",
-        F.when(F.json_object_keys("body").isNull(), F.lit("not_json")).otherwise(F.lit("no_results")).alias("reason"))
+    rejected = counted.where(F.col("unreadable").isNotNull()).select(
+        "page_id", "search_id", "page_no", "requested_at", F.col("unreadable").alias("reason"))
     return StagedPages(rows.select(*LISTING_COLUMNS), rejected)

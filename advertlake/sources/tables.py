@@ -50,19 +50,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
-    """Number of data files under a table folder (recursively)."""
-    fs, p = _hadoop_fs(spark, path)
-    if not fs.exists(p):
-        return 0
-    it = fs.listFiles(p, True)
-    n = 0
-    while it.hasNext():
-        if it.next().getPath().getName().endswith(suffix):
-            n += 1
-    return n
-
-
 def laid_out(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows clustered by their partition values before a partitioned write.
 
@@ -99,12 +86,9 @@ class Warehouse:
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
 
-    def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
-                  max_records_per_file: int | None = None) -> DataFrame:
+    def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table (full rebuilds and staging batches)."""
         writer = laid_out(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -138,22 +122,11 @@ class Warehouse:
         days = [n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")]
         return max((dt.date.fromisoformat(d) for d in days if not d.startswith("__")), default=None)
 
-    def rewrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
-                dynamic: bool = False, max_records_per_file: int | None = None) -> DataFrame:
+    def rewrite(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise ``df`` (which may read ``name`` itself) in a staging
-        folder, then overwrite the table from there (files copied as laid out
-        in the staging folder)."""
+        folder, then overwrite the table from there."""
         staging = os.path.join(self.root, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
-        writer = laid_out(df, partition_by).write.mode("overwrite")
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        if dynamic and partition_by:
-            self.replace_partitions(staged, name, partition_by)
-        else:
-            self.overwrite(staged, name, partition_by, max_records_per_file)
+        df.write.parquet(staging)
+        self.overwrite(self.spark.read.schema(df.schema).parquet(staging), name)
         remove_own_folder(self.spark, staging)
         return self.read(name)
