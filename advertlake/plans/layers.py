@@ -50,9 +50,9 @@ def bronze_listings_new_days(staged: DataFrame, existing: DataFrame | None = Non
     return after_watermark(staged.select(*LISTING_COLUMNS), existing, "extraction_time_utc")
 
 
-def _fold_latest(rows: DataFrame, value_col: str) -> DataFrame:
-    # Latest extraction time wins; exact repeats collapse; a tie between
-    # different values keeps the longest (then smallest) value.
+def fold_latest(rows: DataFrame, value_col: str) -> DataFrame:
+    """One row per advert: the latest extraction time wins; exact repeats collapse; a
+    tie between different values keeps the longest (then smallest) value."""
     ranked = rows.withColumn("__len", F.length(value_col))
     out = latest_per_key(ranked, ["id"], "extraction_time_utc",
                          [("__len", True, True), (value_col, False, True)])
@@ -65,7 +65,7 @@ def bronze_descriptions(staged: DataFrame, existing: DataFrame | None = None) ->
     cols = ["id", "full_description", "extraction_time_utc"]
     staged = from_watermark(staged.select(*cols), existing, "extraction_time_utc")
     combined = staged if existing is None else existing.select(*cols).unionByName(staged)
-    return _fold_latest(combined, "full_description")
+    return fold_latest(combined, "full_description")
 
 
 def bronze_skills(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def bronze_skills(staged: DataFrame, existing: DataFrame | None = None) -> DataF
     cols = ["id", "skill", "extraction_time_utc"]
     staged = from_watermark(staged.select(*cols), existing, "extraction_time_utc")
     combined = staged if existing is None else existing.select(*cols).unionByName(staged)
-    return _fold_latest(combined, "skill")
+    return fold_latest(combined, "skill")
 
 
 # ---------------------------------------------------------------------------
@@ -119,7 +119,7 @@ def explode_replies(replies: DataFrame, min_items: int = 3) -> DataFrame:
 def silver_skills(bronze: DataFrame, existing: DataFrame | None = None, min_items: int = 3) -> DataFrame:
     """Skill rows to append: each raw reply of an id not yet exploded. A revised
     reply of an id already exploded never changes its rows."""
-    replies = _fold_latest(bronze.select("id", "skill", "extraction_time_utc"), "skill")
+    replies = fold_latest(bronze.select("id", "skill", "extraction_time_utc"), "skill")
     if existing is not None:
         replies = unseen_rows(replies, existing, "id")
     return explode_replies(replies, min_items)

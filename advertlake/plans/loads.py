@@ -6,8 +6,9 @@ Parquet tables). Every step is safe to run again:
 * listing history, cleaned listings and the fact are partitioned by day and
   take only days after their latest loaded day (high-water mark), written
   with dynamic partition overwrite, so a rerun replaces what it wrote;
-* descriptions and skill replies are merged by id (newest wins) and the
-  result replaces the table through a staging folder;
+* descriptions and skill replies are merged by id (newest wins); an advert
+  stays in the day partition it first came to, so a merge only writes the
+  partitions that hold one of its adverts;
 * exploded skills are appended only for ids not yet exploded;
 * dimensions, bridge and check report are rebuilt in full.
 
@@ -46,9 +47,12 @@ BRIDGE = "bridge_job_skill"
 DIMENSIONS = ("dim_category", "dim_company", "dim_contract_type", "dim_location", "dim_skill",
               "dim_job_description")
 CHECKS = "check_report"
+FIRST_DAY = "first_day"
 RUN_LOG, RUN_MARKS = "run_log", "run_marks"
 #: Tables that take only new days, with their day partition.
 MARKED = {BRZ_LISTING: DAY, SLVR_LISTING: DAY, FACT: FACT_DAY}
+#: Tables of one current row per advert, with the column that newer rows bring.
+MERGED = {BRZ_DESCRIPTION: "full_description", BRZ_SKILLS: "skill"}
 
 
 def with_day(df: DataFrame, col: str = "extraction_time_utc") -> DataFrame:
@@ -62,16 +66,17 @@ def with_day(df: DataFrame, col: str = "extraction_time_utc") -> DataFrame:
 def bootstrap(wh: Warehouse, listings: DataFrame, descriptions: DataFrame, replies: DataFrame) -> None:
     """Create the raw history tables from existing raw rows (a first load)."""
     wh.replace_partitions(with_day(listings.select(*LISTING_COLUMNS)), BRZ_LISTING, [DAY])
-    wh.overwrite(layers.bronze_descriptions(descriptions.select(*DESCRIPTION.names)), BRZ_DESCRIPTION)
-    wh.overwrite(layers.bronze_skills(replies.select(*SKILL_REPLY.names)), BRZ_SKILLS)
+    load_bronze_descriptions(wh, descriptions)
+    load_bronze_skills(wh, replies)
 
 
 Marks = dict[str, dt.date | None]
 
 
 def current_marks(wh: Warehouse) -> Marks:
-    """Latest loaded day of each table that takes only new days."""
-    return {name: wh.latest_day(name, column) for name, column in MARKED.items()}
+    """Latest loaded day of each table that takes only new days, or merges them."""
+    return {name: wh.latest_day(name, column) for name, column in MARKED.items()} | \
+           {name: day_mark(wh.read_or_none(name), "extraction_time_utc") for name in MERGED}
 
 
 def run_marks(wh: Warehouse, run_id: str) -> Marks:
@@ -103,20 +108,31 @@ def load_bronze_listings(wh: Warehouse, staged: DataFrame, marks: Marks | None =
     return new_rows.drop(DAY)
 
 
-def _merge_by_id(wh: Warehouse, name: str, staged: DataFrame, fold: Callable) -> None:
+def merge_by_id(wh: Warehouse, name: str, staged: DataFrame, marks: Marks | None = None) -> None:
+    """Merge staged rows of the table's latest day or later into its one row per
+    advert. Only ids and partition days of the whole table are read to find
+    the partitions that hold a staged advert; these are merged and written anew."""
+    mark = (marks if marks is not None else current_marks(wh))[name]
+    if mark is not None:
+        staged = staged.where(F.to_date("extraction_time_utc") >= F.lit(mark))
+    own_day = F.coalesce(F.to_date("extraction_time_utc"), F.lit(dt.date(1970, 1, 1)))
     existing = wh.read_or_none(name)
-    merged = fold(staged, existing)
-    wh.rewrite(merged, name)
+    if existing is None:
+        merged = layers.fold_latest(staged, MERGED[name]).withColumn(FIRST_DAY, own_day)
+    else:
+        touched = existing.select("id", FIRST_DAY).join(staged.select("id"), "id", "left_semi").select(FIRST_DAY).distinct()
+        held = existing.where(F.col(FIRST_DAY).isin([r[0] for r in touched.collect()]))
+        newest = layers.fold_latest(held.drop(FIRST_DAY).unionByName(staged), MERGED[name])
+        merged = newest.join(held.select("id", FIRST_DAY), "id", "left").withColumn(FIRST_DAY, F.coalesce(FIRST_DAY, own_day))
+    wh.replace_partitions(merged, name, [FIRST_DAY])
 
 
-def load_bronze_descriptions(wh: Warehouse, staged: DataFrame) -> None:
-    """Merge staged descriptions by id (batches of the latest day or later)."""
-    _merge_by_id(wh, BRZ_DESCRIPTION, staged.select(*DESCRIPTION.names), layers.bronze_descriptions)
+def load_bronze_descriptions(wh: Warehouse, staged: DataFrame, marks: Marks | None = None) -> None:
+    merge_by_id(wh, BRZ_DESCRIPTION, staged.select(*DESCRIPTION.names), marks)
 
 
-def load_bronze_skills(wh: Warehouse, staged: DataFrame) -> None:
-    """Merge staged skill replies by id."""
-    _merge_by_id(wh, BRZ_SKILLS, staged.select(*SKILL_REPLY.names), layers.bronze_skills)
+def load_bronze_skills(wh: Warehouse, staged: DataFrame, marks: Marks | None = None) -> None:
+    merge_by_id(wh, BRZ_SKILLS, staged.select(*SKILL_REPLY.names), marks)
 
 
 # ---------------------------------------------------------------------------
@@ -221,8 +237,8 @@ STEPS: list[tuple[str, Callable[[Warehouse, DailyInputs, Marks], object]]] = [
     ("stage_descriptions", _stage_descriptions),
     ("stage_skills", _stage_skills),
     ("bronze_listings", lambda wh, _, marks: load_bronze_listings(wh, wh.read(STG_LISTING), marks)),
-    ("bronze_descriptions", lambda wh, *_: load_bronze_descriptions(wh, wh.read(STG_DESCRIPTION))),
-    ("bronze_skills", lambda wh, *_: load_bronze_skills(wh, wh.read(STG_SKILLS))),
+    ("bronze_descriptions", lambda wh, _, marks: load_bronze_descriptions(wh, wh.read(STG_DESCRIPTION), marks)),
+    ("bronze_skills", lambda wh, _, marks: load_bronze_skills(wh, wh.read(STG_SKILLS), marks)),
     ("silver_listings", lambda wh, _, marks: load_silver_listings(wh, marks)),
     ("silver_descriptions", lambda wh, *_: load_silver_descriptions(wh)),
     ("silver_skills", lambda wh, *_: load_silver_skills(wh)),

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertlake.functions.keys import date_key, surrogate_key
-from advertlake.operators.incremental import after_watermark
 from advertlake.operators.relational import distinct_dimension, latest_per_key
 from advertlake.plans import calendar as cal
 from advertlake.schemas import FACT_COLUMNS

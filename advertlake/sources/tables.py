@@ -3,8 +3,8 @@
 ``read_table`` reads one named table of a folder of ``<name>.parquet`` tables.
 :class:`Warehouse` keeps each layer as a Parquet table under one root folder:
 full rebuilds overwrite, day-partitioned layers replace only the days they
-touch (dynamic partition overwrite) and merges are written to a staging folder
-first, because a Parquet table cannot be overwritten while it is being read.
+touch. Such a dynamic partition overwrite puts files in place after the job has
+read everything, so a merge may read the table that it writes.
 There is no transaction log: one writer at a time.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +42,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders whose write was completed."""
+    fs, p = _hadoop_fs(spark, path)
+    names = [e.getPath().getName() for e in fs.listStatus(p) if e.isDirectory()] if fs.exists(p) else []
+    return [n for n in names if path_exists(spark, os.path.join(path, n, "_SUCCESS"))]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging only)."""
     fs, p = _hadoop_fs(spark, path)
@@ -112,6 +118,11 @@ class Warehouse:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "static") \
             .parquet(os.path.join(self.path(name), f"{column}={day.isoformat()}"))
 
+    def read_days(self, name: str, column: str, days: Sequence[dt.date]) -> DataFrame:
+        """Rows of the given day partitions; no other folder is even listed."""
+        folders = [os.path.join(self.path(name), f"{column}={day.isoformat()}") for day in days]
+        return self.spark.read.option("basePath", self.path(name)).parquet(*folders)
+
     def latest_day(self, name: str, column: str) -> dt.date | None:
         """The latest day among a table's day partitions, read from their names:
         no row is scanned. None for an absent or empty table."""
@@ -121,12 +132,3 @@ class Warehouse:
         names = [e.getPath().getName() for e in fs.listStatus(p)]
         days = [n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")]
         return max((dt.date.fromisoformat(d) for d in days if not d.startswith("__")), default=None)
-
-    def rewrite(self, df: DataFrame, name: str) -> DataFrame:
-        """Materialise ``df`` (which may read ``name`` itself) in a staging
-        folder, then overwrite the table from there."""
-        staging = os.path.join(self.root, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
-        df.write.parquet(staging)
-        self.overwrite(self.spark.read.schema(df.schema).parquet(staging), name)
-        remove_own_folder(self.spark, staging)
-        return self.read(name)

@@ -60,6 +60,36 @@ def test_descriptions_merge_and_skills_append_once(spark, scratch_dir):
     assert rows == [("1", "python"), ("1", "spark"), ("1", "sql"), ("2", "")]
 
 
+def texts(spark, rows):
+    return spark.createDataFrame([(i, text, dt.datetime(2024, 1, day, 16)) for i, text, day in rows],
+                                 "id string, full_description string, extraction_time_utc timestamp")
+
+
+def test_a_merge_writes_only_partitions_of_its_adverts(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    files = lambda: {r[0].split("first_day=")[1].split("/")[0]: r[0] for r in
+                     wh.read(loads.BRZ_DESCRIPTION).select("_metadata.file_path").distinct().collect()}
+    loads.load_bronze_descriptions(wh, texts(spark, [("1", "a", 1), ("2", "b", 2), ("3", "c", 3)]))
+    before = files()
+    loads.load_bronze_descriptions(wh, texts(spark, [("2", "new b", 4), ("4", "d", 4), ("1", "too late", 2)]))
+    after = files()
+    assert {day for day in after if after[day] != before.get(day)} == {"2024-01-02", "2024-01-04"}
+    rows = sorted((r["id"], r["full_description"]) for r in wh.read(loads.BRZ_DESCRIPTION).collect())
+    assert rows == [("1", "a"), ("2", "new b"), ("3", "c"), ("4", "d")]
+
+
+def test_an_interrupted_merge_is_finished_by_its_restart(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    loads.load_bronze_descriptions(wh, texts(spark, [("1", "a", 1), ("2", "b", 2)]))
+    marks, staged = loads.run_marks(wh, "run"), [("1", "new a", 3), ("3", "c", 3), ("4", "d", 4)]
+    # The run stopped when only the partition of the last day was in place.
+    loads.load_bronze_descriptions(wh, texts(spark, staged[2:]))
+    loads.load_bronze_descriptions(wh, texts(spark, staged), loads.run_marks(wh, "run"))
+    assert marks[loads.BRZ_DESCRIPTION] == dt.date(2024, 1, 2)
+    rows = sorted((r["id"], r["full_description"]) for r in wh.read(loads.BRZ_DESCRIPTION).collect())
+    assert rows == [("1", "new a"), ("2", "b"), ("3", "c"), ("4", "d")]
+
+
 def test_fact_and_backfill(spark, scratch_dir):
     rows = [listing(1, 1), listing(1, 2), listing(2, 2), listing(1, 3)]
     wh = loads.build_listing_layers(spark, scratch_dir, frame(spark, rows))
@@ -104,7 +134,7 @@ def test_restart_after_an_interrupted_write_loses_no_day(spark, scratch_dir):
     wh.replace_partitions(loads.star.fact_rows(wh.read(loads.SLVR_LISTING).where("extraction_day = '2024-01-03'").drop(loads.DAY)),
                           loads.FACT, [loads.FACT_DAY])
     again = loads.run_marks(wh, "run")
-    assert again == marks and set(marks.values()) == {dt.date(2024, 1, 1)}
+    assert again == marks and {marks[name] for name in loads.MARKED} == {dt.date(2024, 1, 1)}
     loads.load_bronze_listings(wh, staged_days(spark, [2, 3]), again)
     loads.load_silver_listings(wh, again)
     new = loads._after(wh.read(loads.SLVR_LISTING), again, loads.FACT)
