@@ -115,7 +115,12 @@ def stage_listings(pages: DataFrame, store: Callable[[DataFrame], DataFrame] = l
     its page's UTC day (the per-day table has one row per day, so it is
     broadcast). ``store`` may write the parsed pages and return them read
     back, so that no body is parsed twice."""
-    counted = before_end(store(parse_pages(first_copies(pages))))
+    return stage_parsed(store(parse_pages(first_copies(pages))))
+
+
+def stage_parsed(parsed: DataFrame) -> StagedPages:
+    """As :func:`stage_listings`, from parsed pages without second copies."""
+    counted = before_end(parsed)
     day = F.to_date("requested_at")
     stamps = counted.groupBy(day.alias("__day")).agg(F.max("requested_at").alias("extraction_time_utc"))
     adverts = counted.select(day.alias("__day"), F.explode("results").alias("a"))

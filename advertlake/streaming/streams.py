@@ -2,11 +2,10 @@
 
 Raw batches land as Parquet files in a folder; each stream reads that folder
 (``maxFilesPerTrigger`` files per micro-batch), keeps its progress in a
-checkpoint folder and writes every micro-batch's output into its own
-``batch_id=N`` partition of a sink table. A micro-batch retried after a
-failure or a restart overwrites exactly its own partition, so the sink never
-holds a batch twice; the readers below take, per key, the rows of the latest
-batch that touched it.
+checkpoint folder and writes every micro-batch's output into a
+:class:`BatchSink`, whose readers get the newest row per key. A micro-batch
+retried after a failure or a restart overwrites exactly its own folder, so the
+sink never holds a batch twice.
 
 The streams do not rely on files arriving in time order: per-advert state
 is the set of sighting days, the skill stream keeps
@@ -16,15 +15,19 @@ day a micro-batch touches from all pages landed for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from advertlake.functions.parsing import parse_created
 from advertlake.functions.skills import skill_items
 from advertlake.operators.relational import consecutive_runs
 from advertlake.schemas import LISTING, SKILL_REPLY
 from advertlake.sources import pages as page_staging
+from advertlake.sources.tables import Warehouse, finished_folders, remove_own_folder
 
 BATCH = "batch_id"
 
@@ -37,24 +40,65 @@ def file_stream(spark: SparkSession, source_dir: str, schema, max_files: int = 1
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
 
 
-def _batch_writer(sink_dir: str):
-    """foreachBatch function: the batch's rows replace partition batch_id=N."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite").parquet(f"{sink_dir}/{BATCH}={batch_id}"))
-    return write
-
-
-def _run(stream: DataFrame, sink_dir: str, checkpoint_dir: str, mode: str = "update") -> None:
-    query = (stream.writeStream.outputMode(mode).foreachBatch(_batch_writer(sink_dir))
+def live_batches(last: int) -> list[int]:
+    """Batches whose folders together hold all batches up to ``last``, newest first."""
+    found, count = [], last + 1
+    while count:
+        found.append(count - 1)
+        count &= count - 1
+    return found
+
+
+class BatchSink:
+    """The newest row per key of everything a stream has put out.
+
+    Folders merge like the digits of a binary counter: every second batch takes
+    in the folder before it, every fourth the two before it, and so on. After n
+    batches a reader opens at most log2(n) + 1 folders, and each row has been
+    written as often at most. Merged folders are removed once the batch that
+    took them in is complete, if this run made them."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
+        self._spark, self._folder, self._keys = spark, folder, list(keys)
+        self._schema = StructType([*schema.fields, StructField(BATCH, LongType())])
+        self._made: set[int] = set()
+
+    def _path(self, batch_id: int) -> str:
+        return os.path.join(self._folder, f"upto-{batch_id}")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*self._schema.names), BATCH).alias("row")
+        return rows.groupBy(*self._keys).agg(row).select("row.*")
+
+    def _read(self, batches: list[int]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._path, batches))
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch with at most one row per key (a function for ``foreachBatch``)."""
+        before = live_batches(batch_id - 1)
+        for merged in self._made.difference(before):
+            remove_own_folder(self._spark, self._path(merged))
+        self._made.intersection_update(before)
+        rows = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        taken = [b for b in before if b >= batch_id & (batch_id + 1)]
+        if taken:
+            rows = self._newest(self._read(taken).unionByName(rows))
+        rows.write.mode("overwrite").parquet(self._path(batch_id))
+        self._made.add(batch_id)
+
+    def read(self) -> DataFrame:
+        done = [int(name.removeprefix("upto-")) for name in finished_folders(self._spark, self._folder) if name.startswith("upto-")]
+        rows = self._read(live_batches(max(done))) if done else self._spark.createDataFrame([], self._schema)
+        return self._newest(rows).drop(BATCH)
+
+
+def _run(stream: DataFrame, sink_dir: str, checkpoint_dir: str, keys: Sequence[str]) -> DataFrame:
+    """Take in what has landed; returns the newest row per key."""
+    sink = BatchSink(stream.sparkSession, sink_dir, stream.schema, keys)
+    query = (stream.writeStream.outputMode("update").foreachBatch(sink.write)
                    .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
-
-
-def latest_batch_rows(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFrame:
-    """Per key, the sink rows written by the latest batch that touched it."""
-    rows = spark.read.parquet(sink_dir)
-    last = F.max(BATCH).over(Window.partitionBy(*keys))
-    return rows.withColumn("__last", last).where(F.col(BATCH) == F.col("__last")).drop("__last", BATCH)
+    return sink.read()
 
 
 # ---------------------------------------------------------------------------
@@ -73,8 +117,7 @@ def run_new_ads_per_day(spark: SparkSession, source_dir: str, sink_dir: str, che
                         max_files: int = 1) -> DataFrame:
     """Running per-day counts; no row is ever dropped as late (no watermark:
     the state is one row per calendar day). Returns the current counts."""
-    _run(new_ads_per_day_stream(file_stream(spark, source_dir, LISTING, max_files)), sink_dir, checkpoint_dir)
-    return latest_batch_rows(spark, sink_dir, ["day"]).select("day", "snapshot_rows", "new_job_ads")
+    return _run(new_ads_per_day_stream(file_stream(spark, source_dir, LISTING, max_files)), sink_dir, checkpoint_dir, ["day"])
 
 
 # ---------------------------------------------------------------------------
@@ -92,8 +135,8 @@ def run_advert_sessions(spark: SparkSession, source_dir: str, sink_dir: str, che
     """Per-advert runs of consecutive sighting days. Each micro-batch emits
     all days of every advert it touched, and reading joins them into runs;
     ``open`` marks runs ending on the latest day seen by the stream."""
-    _run(advert_sessions_stream(file_stream(spark, source_dir, LISTING, max_files)), sink_dir, checkpoint_dir)
-    seen = latest_batch_rows(spark, sink_dir, ["id"]).select("id", F.explode("days").alias("day"))
+    days = _run(advert_sessions_stream(file_stream(spark, source_dir, LISTING, max_files)), sink_dir, checkpoint_dir, ["id"])
+    seen = days.select("id", F.explode("days").alias("day"))
     runs = consecutive_runs(seen, "id", "day")
     latest = runs.agg(F.max("end_day")).scalar()
     return runs.select("id", "start_day", "end_day",
@@ -116,8 +159,7 @@ def run_skill_counts(spark: SparkSession, source_dir: str, sink_dir: str, checkp
                      max_files: int = 1) -> DataFrame:
     """Adverts per skill, each advert counted from its earliest reply
     (exploded by the cleaned layer's rules); later replies are ignored."""
-    _run(earliest_reply_stream(file_stream(spark, source_dir, SKILL_REPLY, max_files)), sink_dir, checkpoint_dir)
-    chosen = latest_batch_rows(spark, sink_dir, ["id"])
+    chosen = _run(earliest_reply_stream(file_stream(spark, source_dir, SKILL_REPLY, max_files)), sink_dir, checkpoint_dir, ["id"])
     exploded = chosen.select("id", F.explode(skill_items("skill")).alias("skill"))
     return exploded.groupBy("skill").agg(F.countDistinct("id").alias("adverts"))
 
@@ -126,53 +168,40 @@ def run_skill_counts(spark: SparkSession, source_dir: str, sink_dir: str, checkp
 # Listing ingestion from landing search pages
 
 
-def _stage_touched_days(spark: SparkSession, pages_dir: str, staged_dir: str, touched_dir: str,
-                        rejected_dir: str):
+PAGES, STAGED = "landed_pages", "staged_listings"
+REQUEST_DAY, DAY = "request_day", "extraction_day"
+
+
+def _days(rows: DataFrame, column: str) -> list:
+    """The distinct days of a column, one value per calendar day at most."""
+    return [r[0] for r in rows.select(column).where(F.col(column).isNotNull()).distinct().collect()]
+
+
+def _restage_touched_days(wh: Warehouse, index: BatchSink):
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        # Pages land parsed, so no body is read again when their day is staged anew.
+        # A retried batch replaces only its own partitions.
+        arrived = batch.withColumn(REQUEST_DAY, F.to_date("requested_at"))
+        parsed = page_staging.parse_pages(batch).withColumn(REQUEST_DAY, F.to_date("requested_at"))
+        wh.replace_partitions(parsed.withColumn(BATCH, F.lit(batch_id)), PAGES, [REQUEST_DAY, BATCH])
+        index.write(arrived.select("search_id", REQUEST_DAY).distinct(), batch_id)
+        # Touched are all days with a page of a search in this batch. Staging them takes
+        # every search with a page on those days, and these searches' pages of other days.
+        known = index.read()
+        days = _days(known.join(batch.select("search_id"), "search_id", "left_semi"), REQUEST_DAY)
+        if not days:
             return
-        # Land the batch's pages under (request_day, batch_id): a retried
-        # batch replaces only its own partitions.
-        landed_now = batch.withColumn("request_day", F.to_date("requested_at")).withColumn(BATCH, F.lit(batch_id))
-        (landed_now.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy("request_day", BATCH).parquet(pages_dir))
-        landed = spark.read.parquet(pages_dir)
-        # Days touched: every day holding a page of a search in this batch,
-        # then every search with a page on those days (their stamps share
-        # the day). Only the narrow (search_id, request_day) columns are
-        # scanned to find them; page bodies are read for those days only.
-        index = landed.select("search_id", "request_day")
-        searches = batch.select("search_id").distinct()
-        days = index.join(searches, "search_id", "left_semi").select("request_day").distinct()
-        involved = index.join(days, "request_day", "left_semi").select("search_id").distinct()
-        span = index.join(involved, "search_id", "left_semi").select("request_day").distinct()
-        relevant = (landed.join(span, "request_day", "left_semi").join(involved, "search_id", "left_semi")
-                          .drop("request_day", BATCH).dropDuplicates(["page_id"]))
-        staged = page_staging.stage_listings(relevant)
-        touched = days.select(F.col("request_day").alias("extraction_day"))
-        rows = staged.listings.withColumn("extraction_day", F.to_date("extraction_time_utc")) \
-                              .join(touched, "extraction_day", "left_semi")
-        # The batch's re-staged days (even those now without rows) and their
-        # rows, both under batch_id=N: readers take each day from the latest
-        # batch that touched it.
-        touched.write.mode("overwrite").parquet(f"{touched_dir}/{BATCH}={batch_id}")
-        rows.write.mode("overwrite").parquet(f"{staged_dir}/{BATCH}={batch_id}")
-        staged.rejected.write.mode("overwrite").parquet(f"{rejected_dir}/{BATCH}={batch_id}")
+        involved = known.where(F.col(REQUEST_DAY).isin(days)).select("search_id").distinct()
+        span = _days(known.join(involved, "search_id", "left_semi"), REQUEST_DAY)
+        pages = wh.read_days(PAGES, REQUEST_DAY, span).join(involved, "search_id", "left_semi").dropDuplicates(["page_id"])
+        listings = page_staging.stage_parsed(page_staging.first_copies(pages)).listings
+        rows = listings.withColumn(DAY, F.to_date("extraction_time_utc")).where(F.col(DAY).isin(days))
+        wh.replace_partitions(rows, STAGED, [DAY])
+        for emptied in set(days).difference(_days(rows, DAY)):
+            wh.replace_day(rows, STAGED, DAY, emptied)
     return write
 
 
-def staged_listings(spark: SparkSession, staged_dir: str, touched_dir: str) -> DataFrame:
-    """The current staged listing rows: each day's rows from the latest batch
-    that re-staged it."""
-    staged_schema = StructType(LISTING.fields + [StructField("extraction_day", DateType()),
-                                                 StructField(BATCH, LongType())])
-    touched_schema = StructType([StructField("extraction_day", DateType()), StructField(BATCH, LongType())])
-    latest = (spark.read.schema(touched_schema).parquet(touched_dir)
-                   .groupBy("extraction_day").agg(F.max(BATCH).alias(BATCH)))
-    rows = spark.read.schema(staged_schema).parquet(staged_dir)
-    return rows.join(latest, ["extraction_day", BATCH], "left_semi").drop("extraction_day", BATCH)
-
-
 def run_listing_ingest(spark: SparkSession, source_dir: str, work_dir: str, checkpoint_dir: str,
                        max_files: int = 1) -> DataFrame:
     """Stage landing search pages continuously.
@@ -181,14 +210,14 @@ def run_listing_ingest(spark: SparkSession, source_dir: str, work_dir: str, chec
     re-stages each UTC day its searches touch from all pages landed for
     those searches, replacing those days of the staged table. The staged
     table therefore always equals the batch staging of the pages landed so
-    far; unreadable pages are set aside with their page_id."""
-    pages_dir, staged_dir, touched_dir, rejected_dir = (f"{work_dir}/landed_pages", f"{work_dir}/staged_listings",
-                                                        f"{work_dir}/touched_days", f"{work_dir}/rejected_pages")
-    stream = file_stream(spark, source_dir, SEARCH_PAGE, max_files)
-    query = (stream.writeStream.foreachBatch(_stage_touched_days(spark, pages_dir, staged_dir, touched_dir,
-                                                                 rejected_dir))
+    far. Unreadable pages stay among the landed ones, with the reason. A small
+    index of searches and their days tells which pages to read."""
+    wh, stream = Warehouse(spark, work_dir), file_stream(spark, source_dir, SEARCH_PAGE, max_files)
+    index = BatchSink(spark, wh.path("search_days"), stream.select("search_id", F.to_date("requested_at").alias(REQUEST_DAY)).schema,
+                      ["search_id", REQUEST_DAY])
+    query = (stream.writeStream.foreachBatch(_restage_touched_days(wh, index))
                    .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
-    for folder in (staged_dir, touched_dir):
-        spark.createDataFrame([], "x int").write.mode("append").parquet(f"{folder}/{BATCH}=-1")
-    return staged_listings(spark, staged_dir, touched_dir)
+    if not wh.exists(STAGED):
+        return spark.createDataFrame([], LISTING)
+    return spark.read.schema(LISTING).parquet(wh.path(STAGED)).select(*LISTING.names)

@@ -90,3 +90,20 @@ def test_listing_ingest_drops_rows_after_a_late_end_page(spark, scratch_dir):
         spark.createDataFrame(wave, schema).write.mode("append").parquet(landing)
         results.append(streams.run_listing_ingest(spark, landing, work, ck).count())
     assert results == [1, 0]
+
+
+def test_sink_keeps_few_folders_and_the_newest_rows(spark, scratch_dir):
+    schema = spark.createDataFrame([], "id int, value int").schema
+    for run in (range(0, 6), range(5, 11)):  # the second run repeats batch 5, as after a failure
+        sink = streams.BatchSink(spark, scratch_dir, schema, ["id"])
+        for n in run:
+            sink.write(spark.createDataFrame([(0, n), (n + 1, n)], schema), n)
+            assert len(streams.live_batches(n)) <= 1 + n.bit_length()
+    got = sorted(tuple(r) for r in sink.read().collect())
+    assert got == [(0, 10)] + [(n + 1, n) for n in range(11)]
+    assert len(os.listdir(scratch_dir)) <= 7
+
+
+def test_sink_without_batches_is_empty(spark, scratch_dir):
+    schema = spark.createDataFrame([], "id int, value int").schema
+    assert streams.BatchSink(spark, scratch_dir, schema, ["id"]).read().count() == 0
