@@ -45,15 +45,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def quality_scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    model = quality_model.fit_on_labels(docs, labels.where(~held_out(F.col("doc_id"))))
-    return quality_model.score_documents(docs, model)
+def learned_model(docs: DataFrame, labels: DataFrame) -> quality_model.QualityModel:
+    return quality_model.fit_on_labels(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document from a classifier learned from the labels."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return quality_scored(docs, read_table(spark, folder, "labels")).select(
+    return quality_model.score_documents(docs, learned_model(docs, read_table(spark, folder, "labels"))).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
 

@@ -24,9 +24,9 @@ def line_key(line: Column) -> Column:
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``text`` freed of shared lines, plus n_lines (before) and
-    n_dropped. Lines whose key (trimmed, A-Z lower-cased) has at least
+                      id_col: str = "doc_id", text_col: str = "text", counts: bool = True) -> DataFrame:
+    """``docs`` with ``text`` freed of shared lines, plus, with ``counts``, n_lines
+    (before) and n_dropped, which take the place of columns of that name. Lines whose key (trimmed, A-Z lower-cased) has at least
     ``min_chars`` characters and occurs in at least ``min_docs`` documents stay
     only in the largest doc_id that holds them.
 
@@ -52,6 +52,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     text = F.when(F.col("gone").isNull(), F.array_join("lines", "\n")) \
             .otherwise(F.array_join(F.transform(left, lambda i: F.col("lines")[i]), "\n"))
-    kept = [text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    kept = [text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if not (counts and c in ("n_lines", "n_dropped"))]
+    if not counts:
+        return joined.select(*kept)
     dropped = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))
     return joined.select(*kept, F.size("lines").cast("long").alias("n_lines"), dropped.cast("long").alias("n_dropped"))

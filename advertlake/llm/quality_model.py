@@ -141,3 +141,16 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     names = [docs.columns[i] for i in kept] + ["score"]
     schema = docs.select(*(f"`{docs.columns[i]}`" for i in kept)).withColumn("score", F.lit(0.0)).schema
     return docs.mapInArrow(run, schema)
+
+
+def accepted_documents(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, with all their columns
+    as they are, one named score included."""
+    weights, bias = model.weights, model.bias
+    at = docs.columns.index("text")
+
+    def run(batches):
+        judge = QualityModel(weights, bias)
+        for part in slices(batches):
+            yield part.filter(pa.array([judge.score(t) >= threshold for t in utf8(part.column(at))], pa.bool_()))
+    return docs.mapInArrow(run, docs.schema)

@@ -11,20 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertlake.llm import benchmarks, jobs, lines, simhash
+from advertlake.llm import benchmarks, jobs, lines, quality_model, simhash
 from advertlake.llm.words import stored
 from advertlake.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = jobs.quality_scored(docs, read_table(spark, folder, "labels"))
-    return scored.where(F.col("score") >= jobs.QUALITY_THRESHOLD).select(*docs.columns)
+    model = jobs.learned_model(docs, read_table(spark, folder, "labels"))
+    return quality_model.accepted_documents(docs, model, jobs.QUALITY_THRESHOLD)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that many of them share."""
-    return lines.drop_shared_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return lines.drop_shared_lines(docs, counts=False).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
