@@ -6,14 +6,19 @@ character, fall back to bytes, or use few different tokens. Three measures per
 document say so: characters per token, the share of byte tokens and the entropy of
 its tokens. What is ordinary differs between languages and scripts, so each
 language's band comes from its own documents: so many spreads around the median.
-Measures of short texts scatter more, with the root of their length, and get a wider
-band. A document outside of its band in any measure is rejected.
+Documents without a language are grouped by script. Few documents tell little about
+the spread, so the band widens as they get fewer. Measures of short texts scatter more,
+with the root of their length, and get a wider band too. A document outside of its band
+in any measure is rejected.
 
 Basic counts of words, symbols and repetitions come along, with two fixed rules.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from collections import Counter
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,8 +36,9 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 BAND_WIDTH = 3.0
 #: Least width, so that very uniform languages reject nothing ordinary.
 LEAST_WIDTH = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.1}
-#: A language with fewer documents that pass the fixed rules is judged by the band of all languages.
-MIN_DOCS = 50
+#: A band from n documents is wider by this / n. Of normally distributed measures, at most 0.6 % then lie outside, however
+#: few the documents; without it, 4 % of those in groups of five would.
+FEW_DOCS = 10
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
@@ -72,21 +78,38 @@ def token_measures(ids: np.ndarray, chars: int, is_byte: np.ndarray) -> tuple[fl
     return chars / len(ids), float(is_byte[ids].mean()), float(-(share * np.log2(share)).sum() / most) if most else 1.0
 
 
+@lru_cache(maxsize=65536)
+def letter_script(char: str) -> str:
+    """Script of a letter, as its Unicode name begins; empty for other characters."""
+    return unicodedata.name(char, "").split(" ")[0] if char.isalpha() else ""
+
+
+def main_script(text: str) -> str:
+    """Script of most letters, empty for a text without letters."""
+    scripts: Counter[str] = Counter()
+    for char, n in Counter(text).items():
+        scripts[letter_script(char)] += n
+    del scripts[""]
+    return max(scripts, key=lambda s: (scripts[s], s), default="")
+
+
 def measure(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """(doc_id, lang, counts, measures) for every row of ``docs`` (doc_id, text, lang)."""
+    """(doc_id, lang, script, counts, measures) for every row of ``docs`` (doc_id, text,
+    lang); the script is only given where the language is null."""
     def run(batches):
         model = piece_bpe(vocabulary)
         for part in slices(batches):
-            rows = []
-            for text in utf8(part.column(2)):
+            rows, texts = [], utf8(part.column(2))
+            scripts = [None if known else main_script(text.decode()) for known, text in zip(part.column(1).is_valid().to_pylist(), texts)]
+            for text in texts:
                 words = split_words(text)
                 counts = base_counts(text, words)
                 rows.append((*counts, *token_measures(model.encode(words), counts[1], model.is_byte)))
             columns = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *(pa.array(c, pa.int64()) for c in columns[:5]),
-                                              *(pa.array(c, pa.float64()) for c in columns[5:])], ["doc_id", "lang", *COUNTS, *MEASURES])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(scripts, pa.string()), *(pa.array(c, pa.int64()) for c in columns[:5]),
+                                              *(pa.array(c, pa.float64()) for c in columns[5:])], ["doc_id", "lang", "script", *COUNTS, *MEASURES])
     source = docs.select("doc_id", "lang", "text")
-    kinds = [f"doc_id {source.schema[0].dataType.simpleString()}", "lang string", *(f"{c} long" for c in COUNTS), *(f"{m} double" for m in MEASURES)]
+    kinds = [f"doc_id {source.schema[0].dataType.simpleString()}", "lang string", "script string", *(f"{c} long" for c in COUNTS), *(f"{m} double" for m in MEASURES)]
     return source.mapInArrow(run, ", ".join(kinds))
 
 
@@ -99,16 +122,16 @@ def tokens() -> Column:
 
 
 def language_bands(measured: DataFrame) -> DataFrame:
-    """(lang, typical_tokens, middle_*, width_*): each language's band from all of its
-    documents that pass the fixed rules; the row with a null language holds for all others."""
+    """(band_lang, band_script, typical_tokens, middle_*, width_*): the band of each
+    language, or script where the language is null, from all of its documents that
+    pass the fixed rules."""
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES]
     quartiles.append(F.percentile_approx(tokens(), 0.5, 1000).alias("typical_tokens"))
-    usable = measured.where(~base_failed())
-    own = usable.where(F.col("lang").isNotNull()).groupBy("lang").agg(F.count(F.lit(1)).alias("n"), *quartiles).where(F.col("n") >= MIN_DOCS)
-    every = usable.agg(F.count(F.lit(1)).alias("n"), *quartiles).select(F.lit(None).cast("string").alias("lang"), "n", *MEASURES, "typical_tokens")
+    own = measured.where(~base_failed()).groupBy("lang", "script").agg(F.count(F.lit(1)).alias("n"), *quartiles)
     limits = [F.col(m)[1].alias(f"middle_{m}") for m in MEASURES]
-    limits += [F.greatest(BAND_WIDTH * (F.col(m)[2] - F.col(m)[0]), F.lit(LEAST_WIDTH[m])).alias(f"width_{m}") for m in MEASURES]
-    return own.unionByName(every).select("lang", "typical_tokens", *limits)
+    limits += [((1 + FEW_DOCS / F.col("n")) * F.greatest(BAND_WIDTH * (F.col(m)[2] - F.col(m)[0]), F.lit(LEAST_WIDTH[m]))).alias(f"width_{m}")
+               for m in MEASURES]
+    return own.select(F.col("lang").alias("band_lang"), F.col("script").alias("band_script"), "typical_tokens", *limits)
 
 
 def apply_quality_rules(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -116,18 +139,17 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str) -> DataFrame:
     ``kept`` is false if the fixed rules fail or a measure lies outside of its
     language's band.
 
-    Null and empty texts have no words and fail. A null or rare language is judged by
-    the band of all documents; without any usable document there is no band and the
-    fixed rules alone decide. Repeated rows are judged alike, extra columns ignored."""
+    Null and empty texts have no words and fail. A document without a language is
+    judged by those of its script that have none either. The only document of a
+    language is the middle of its band, so the fixed rules alone decide. Repeated rows
+    are judged alike, extra columns ignored."""
     measured = stored(measure(docs, vocabulary), "text-measures")
     bands = stored(language_bands(measured), "language-bands")
-    general = bands.where(F.col("lang").isNull()).select(*(F.col(c).alias(f"any_{c}") for c in bands.columns[1:]))
-    # One row per language code, and one row for all.
-    judged = measured.join(bands.where(F.col("lang").isNotNull()), "lang", "left").join(F.broadcast(general))
-    scatter = F.greatest(F.lit(1.0), F.sqrt(F.coalesce("typical_tokens", "any_typical_tokens") / tokens()))
+    judged = measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")) & F.col("script").eqNullSafe(F.col("band_script")), "left")
+    scatter = F.greatest(F.lit(1.0), F.sqrt(F.col("typical_tokens") / tokens()))
     within = F.lit(True)
     for m in MEASURES:
-        middle, width = (F.coalesce(f"{part}_{m}", f"any_{part}_{m}") for part in ("middle", "width"))
-        within = within & F.coalesce(F.abs(F.col(m) - middle) <= width * scatter, F.lit(True))
+        # Without a band no document of the language passes the fixed rules.
+        within = within & F.coalesce(F.abs(F.col(m) - F.col(f"middle_{m}")) <= F.col(f"width_{m}") * scatter, F.lit(True))
     return judged.withColumn("base_failed", base_failed()).select(
         *chain(("doc_id", "lang"), COUNTS, MEASURES), "base_failed", (~F.col("base_failed") & within).alias("kept"))

@@ -54,3 +54,17 @@ def test_rejects_junk_and_keeps_prose(spark):
     assert {r["doc_id"] for r in got if r["base_failed"]} == {302, 303, 304, 305}
     assert apply_quality_rules(df.limit(0), path).count() == 0
     assert not apply_quality_rules(df.where("doc_id = 302"), path).first()["kept"]
+
+
+def test_rare_languages_have_their_own_band(spark):
+    rng = np.random.default_rng(3)
+    english = "the a of river mountain people walked slowly towards their old house because winter was near and nobody had any bread left today".split()
+    greek = "το ένα ποτάμι βουνό άνθρωποι περπατούσαν αργά προς παλιό σπίτι γιατί χειμώνας ήταν κοντά και κανείς δεν είχε ψωμί σήμερα".split()
+
+    def text(words):
+        return " ".join(rng.choice(words, 120))
+    junk = " ".join("".join(chr(int(c)) for c in rng.integers(0x2800, 0x28FF, 8)) for _ in range(120))
+    rows = [(i, text(english), "en") for i in range(200)] + [(i, text(greek), "el") for i in range(200, 220)]
+    rows += [(i, text(greek), None) for i in range(220, 230)] + [(i, text(english), None) for i in range(230, 300)] + [(300, junk, "el")]
+    got = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary("piece_bpe_32k.model"))
+    assert {r["doc_id"] for r in got.where("not kept and doc_id >= 200").collect()} == {300}
