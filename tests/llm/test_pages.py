@@ -17,6 +17,30 @@ def test_marked_article():
     assert extract_main_text(html) == f"Heading & more\nBold start.\n{BODY[0]}\na b"
 
 
+def test_wrappers_named_like_surroundings():
+    text = "".join(f"<p>{p}</p>" for p in BODY[1:])
+    want = "\n".join(BODY[1:])
+    aside = "<div class='sidebar'><p>Other news</p></div>"
+    for name in ("content has-sidebar", "no-sidebar", "container sticky-header", "elementor-widget-container"):
+        assert extract_main_text(f"<body><div class='{name}'><article>{text}</article>{aside}</div></body>") == want
+        assert extract_main_text(f"<article><div class='{name}'>{text}</div>{aside}</article>") == want
+        assert extract_main_text(f"<body><div class='{name}'>{text}{aside}</div></body>") == want
+    assert extract_main_text(f"<form action='/'><input><article>{text}</article></form>") == want
+    widgets = "".join(f"<div class='elementor-widget text-{i}'><p>{p}</p></div>" for i, p in enumerate(BODY[1:]))
+    assert extract_main_text(f"<article>{widgets}</article>") == want
+
+
+def test_surroundings_longer_than_the_article():
+    text, long = f"<p>{BODY[1]}</p>", "<p>Somebody else wrote this.</p>" * 40
+    assert extract_main_text(f"<article>{text}<section id='comments'>{long}</section></article>") == BODY[1]
+    assert extract_main_text(f"<div>{text * 9}</div><div class='sidebar'><article>Teaser</article></div>") == "\n".join([BODY[1]] * 9)
+
+
+def test_end_tags_left_out():
+    assert extract_main_text("<article><p class=byline>By A<p>Text one<ul><li class=share>Share<li>Text two</ul>Text three</article>") == "Text one\nText two\nText three"
+    assert extract_main_text("<article><table><tr><td class=ad>Buy<td>Cell<tr><td>Next</table></article>") == "Cell\nNext"
+
+
 def test_unmarked_page_by_ratio():
     menu = "".join(f"<li><a href='/{i}'><span>Link {i}</span></a></li>" for i in range(12))
     html = f"<body><ul>{menu}</ul><h1>A title of usual length here</h1>" + "".join(f"<p>{p}</p>" for p in BODY) + f"<ul>{menu}</ul></body>"
