@@ -23,3 +23,17 @@ def test_markers_inside_texts_and_empty_table(spark):
     text = format_conversations(df).first()["text"]
     assert text.count("<|im_end|>") == 1 and text.count("<|im_start|>") == 1 and len(text) > 200_000
     assert format_conversations(df.limit(0)).count() == 0
+
+
+def test_turns_without_conversation_stand_alone(spark):
+    rows = [(None, i, "user", f"question {i % 50}") for i in range(200)] + [(1, 0, "user", "question 7"), (1, 1, "assistant", "answer"), (2, 0, "user", "question 8")]
+    got = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(r["n_turns"] for r in got if r["conv_id"] is None) == [1] * 48
+    assert {(r["conv_id"], r["n_turns"]) for r in got} == {(None, 1), (1, 2), (2, 1)}
+    assert len({r["text"] for r in got}) == len(got) == 50
+
+
+def test_long_conversation_and_its_snapshot(spark):
+    turns = "select {} conv_id, id turn, 'user' role, concat('turn ', id % 7) text from range({})"
+    df = spark.sql(turns.format(1, 30_000) + " union all " + turns.format(2, 29_999) + " union all " + turns.format(3, 30_000))
+    assert [(r["conv_id"], r["n_turns"]) for r in format_conversations(df).collect()] == [(1, 30_000)]
