@@ -6,12 +6,15 @@ items in one pass over a text, point to every copy. Around each hit, Myers'
 bit-parallel algorithm computes the edit distance of the whole item.
 
 Texts and items are compared in lower case, with everything between words as one
-space. Items are matched in blocks of bounded size: each block is small enough to
+space. Short items, and formulas or code of which that leaves little, are looked for
+without edits, as whole words in texts that keep their signs. The few that ordinary
+text holds by chance are logged and listed by ``unspecific_items``. Items are matched in blocks of bounded size: each block is small enough to
 send to every task, and any number of items needs only more blocks.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 
 import ahocorasick
@@ -23,18 +26,49 @@ from advertlake.llm.words import slices, utf8
 
 #: Edits allowed per normalised character of an item.
 ERROR_RATE = 0.05
-#: Shorter items occur by chance in ordinary text and are not looked for.
+#: Items with fewer normalised characters are looked for as they are written, without edits.
 MIN_CHARS = 40
+#: What a character adds to how specific a short item is: a letter, a letter of a script without spaces, a digit or sign.
+LETTER, UNSPACED_LETTER, SIGN = 2, 5, 4
+#: Less specific items occur by chance in ordinary text: below 14 letters, 6 Chinese characters or 7 digits and signs.
+MIN_SPECIFIC = 28
 #: Characters of items that are matched in one pass.
 BLOCK_CHARS = 4_000_000
 
+_log = logging.getLogger(__name__)
 _between_words = re.compile(r"[\W_]+")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+_unspaced = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normalise(text: str) -> str:
     return _between_words.sub(" ", text.lower()).strip()
 
 
+def as_written(text: str) -> str:
+    """Lower case with single spaces; signs stay."""
+    return " ".join(text.lower().split())
+
+
+def short_form(text: str) -> str:
+    """A short item as it is looked for: copies often lack the mark that ends its sentence."""
+    return re.sub(r"\s*[.?。？]$", "", as_written(text))
+
+
+def specific(text: str) -> bool:
+    """Whether a short item is unlikely to occur in text that wasn't copied from it."""
+    if not normalise(text):
+        return False
+    total, last = 0, ""
+    for c in text.replace(" ", ""):
+        if c.isalpha():
+            total += UNSPACED_LETTER if _unspaced.match(c) else LETTER
+        elif c != last:  # a ruled line is no formula
+            total += SIGN
+        last = c
+    return total >= MIN_SPECIFIC
+
+
 def letter_places(pattern: str) -> dict[str, int]:
     places: dict[str, int] = {}
     for i, c in enumerate(pattern):
@@ -107,19 +141,64 @@ class ItemMatcher:
         return found
 
 
+def _in_word(left: str, right: str) -> bool:
+    """Whether two neighbouring characters belong to one word."""
+    return left.isalnum() and right.isalnum() and not _unspaced.match(left) and not _unspaced.match(right)
+
+
+class ShortItemMatcher:
+    """Looks for items as whole words, without edits. ``items``: (item_id, short form)."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        owners: dict[str, list[int]] = {}
+        for key, text in items:
+            owners.setdefault(text, []).append(key)
+        self._items = ahocorasick.Automaton()
+        for text, keys in owners.items():
+            self._items.add_word(text, (text, keys))
+        self._items.make_automaton()
+
+    def find(self, text: str) -> list[tuple[int, int]]:
+        """(item_id, 0) of every item that the text, as written, holds."""
+        held = {}
+        for last, (item, keys) in self._items.iter(text):
+            start, end = last + 1 - len(item), last + 1
+            if not (start and _in_word(text[start - 1], item[0]) or end < len(text) and _in_word(item[-1], text[end])):
+                held[item] = keys
+        return [(key, 0) for keys in held.values() for key in keys]
+
+
 def _blocks(benchmark: DataFrame, min_chars: int):
-    """Items as lists of bounded size, in order of item_id; the driver holds one at a time."""
-    block, size = [], 0
+    """Items as pairs of lists of bounded size, normalised ones and short forms, in
+    order of item_id; the driver holds one pair at a time."""
+    long, short, size = [], [], 0
     for row in benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct().orderBy("item_id", "text").toLocalIterator():
         text = normalise(row["text"])
         if len(text) >= min_chars:
-            block.append((row["item_id"], text))
-            size += len(text)
-            if size >= BLOCK_CHARS:
-                yield block
-                block, size = [], 0
-    if block:
-        yield block
+            long.append((row["item_id"], text))
+        elif specific(text := short_form(row["text"])):
+            short.append((row["item_id"], text))
+        else:
+            _log.warning("Benchmark item %s is too unspecific to look for: %r", row["item_id"], row["text"])
+            continue
+        size += len(text)
+        if size >= BLOCK_CHARS:
+            yield long, short
+            long, short, size = [], [], 0
+    if size:
+        yield long, short
+
+
+def unspecific_items(benchmark: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(item_id, text) of the benchmark items that are not looked for, as ordinary
+    text holds them by chance. Null texts are no items."""
+    source = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([len(normalise(text)) < min_chars and not specific(short_form(text))
+                                         for text in batch.column(1).to_pylist()], pa.bool_()))
+    return source.mapInArrow(run, source.schema)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE,
@@ -127,8 +206,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     """(doc_id, item_id, distance) for every benchmark item that a document holds
     with at most ``error_rate`` edits per character.
 
-    Null and empty texts hold nothing, null items and items below ``min_chars``
-    normalised characters are not looked for. Repeated rows are reported once per
+    Items below ``min_chars`` normalised characters are looked for without edits.
+    Null and empty texts hold nothing, null items and ``unspecific_items`` are not
+    looked for. Repeated rows are reported once per
     row, and documents without an id with a null one. No items or no documents
     give an empty table."""
     source = docs.select("doc_id", "text")
@@ -136,15 +216,19 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     item_type = benchmark.select("item_id").limit(0).toArrow().schema[0].type
     found = docs.sparkSession.createDataFrame([], kinds)
     for block in _blocks(benchmark, min_chars):
-        def run(batches, items=block):
-            matcher = ItemMatcher(items, error_rate)
+        def run(batches, block=block):
+            long, short = block
+            matchers = [(normalise, ItemMatcher(long, error_rate))] if long else []
+            matchers += [(as_written, ShortItemMatcher(short))] if short else []
             for part in slices(batches):
                 rows, keys, distances = [], [], []
                 for row, text in enumerate(utf8(part.column(1))):
-                    for key, distance in matcher.find(normalise(text.decode())):
-                        rows.append(row)
-                        keys.append(key)
-                        distances.append(distance)
+                    text = text.decode()
+                    for form, matcher in matchers:
+                        for key, distance in matcher.find(form(text)):
+                            rows.append(row)
+                            keys.append(key)
+                            distances.append(distance)
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows, pa.int64())), pa.array(keys, item_type),
                                                   pa.array(distances, pa.int32())], ["doc_id", "item_id", "distance"])
         found = found.unionByName(source.mapInArrow(run, kinds))

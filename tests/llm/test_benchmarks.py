@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from advertlake.llm.benchmarks import best_distance, drop_contaminated, find_benchmark_items, letter_places, normalise
+from advertlake.llm.benchmarks import best_distance, drop_contaminated, find_benchmark_items, letter_places, normalise, unspecific_items
 
 
 def table_distance(pattern, text):
@@ -53,6 +53,16 @@ def test_finds_every_item_within_its_budget(spark):
     assert {r["doc_id"] or -1 for r in kept.collect()} == {d or -1 for d, _ in docs} - {w[0] for w in want}
 
 
+def test_short_items_are_found_as_written(spark):
+    items = [(1, "What is the capital of Peru?"), (2, "水的化学式是什么？"), (3, "x^2 + 3x - 4 = 0"), (4, "of the"), (5, "-" * 30), (6, "print(a[::-1])"), (7, None)]
+    docs = [(1, "Quiz: what is the\ncapital of Peru"), (2, "请问水的化学式是什么呢"), (3, "Solve x^2 + 3x - 4 = 0."), (4, "Solve x^2 - 3x + 4 = 0 of the " + "-" * 40),
+            (5, "What is the capital of Peruvia?"), (6, "Solve 2x^2 + 3x - 4 = 0"), (7, "use print(a[::-1]) here"), (8, None)]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert sorted(map(tuple, find_benchmark_items(docs, items).collect())) == [(1, 1, 0), (2, 2, 0), (3, 3, 0), (7, 6, 0)]
+    assert sorted(r["doc_id"] for r in drop_contaminated(docs, items).collect()) == [4, 5, 6, 8]
+    assert sorted(r["item_id"] for r in unspecific_items(items).collect()) == [4, 5]
+
+
 def test_no_items_or_documents(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
