@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertlake.llm import archive, benchmarks, chats, lines, main_text, packing, passages, quality_model, quality_rules, simhash
+from advertlake.llm import archive, benchmarks, chats, lines, main_text, packing, passages, quality_model, quality_rules, simhash, vector_codes
 from advertlake.llm.tokens import vocabulary
 from advertlake.llm.words import stored
 from advertlake.sources.tables import read_table
@@ -87,3 +87,12 @@ def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
 def text_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts, vocabulary measures and verdict of the quality rules for every document."""
     return quality_rules.apply_quality_rules(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of 8 entry numbers, with its error and that of all rows of its label."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    code = F.array_join(F.transform("codes", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
