@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertlake.llm import archive, benchmarks, chats, lines, main_text, packing, passages, quality_model, quality_rules, simhash, vector_codes
+from advertlake.llm import archive, benchmarks, chats, lines, main_text, packing, passages, quality_model, quality_rules, repeated_bytes, simhash, vector_codes
 from advertlake.llm.tokens import vocabulary
 from advertlake.llm.words import stored
 from advertlake.sources.tables import read_table
@@ -96,3 +96,9 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     code = F.array_join(F.transform("codes", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", code.alias("code"), "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, bytes before and bytes dropped because an earlier document holds them."""
+    cleaned = repeated_bytes.remove_repeated_bytes(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
