@@ -25,6 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -228,7 +229,7 @@ def sorted_suffixes(data: np.ndarray, at: np.ndarray, bucket: np.ndarray, base:
 def _windows_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(bytes, window, row of the window, place in its piece) of rows with ``bytes``."""
     column = rows["bytes"].combine_chunks()
-    sizes = pa.compute.binary_length(column).to_numpy().astype(np.int64)
+    sizes = pc.binary_length(column).to_numpy().astype(np.int64)
     data = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
     windows = sizes - WINDOW + 1
     row = np.repeat(np.arange(len(sizes)), windows)
