@@ -58,11 +58,6 @@ def parse_created(col) -> Column:
     return F.when(c.rlike(_CREATED_PATTERN), F.try_to_timestamp(normalised))
 
 
-def utc_day(col) -> Column:
-    """The calendar day of a timestamp (the session time zone is pinned to UTC)."""
-    return F.to_date(_col(col))
-
-
 def fill_defaults(col, value: str = NOT_AVAILABLE) -> Column:
     """NULL becomes ``value``; ``''`` stays."""
     return F.coalesce(_col(col), F.lit(value))

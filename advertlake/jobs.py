@@ -262,6 +262,14 @@ def report_filter_choices(spark: SparkSession, folder: str) -> DataFrame:
     return seekers.report_filter_choices(star_from_folder(spark, folder), {"category": ["Technology "]}, ["python"])
 
 
+def report_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The report in the third quarter of 2024, for adverts created in July that ask for Python."""
+    star = star_from_folder(spark, folder)
+    filters = {"extraction_year_number": [2024], "extraction_quarter_of_year": [3],
+               "ad_creation_year_number": [2024], "ad_creation_month_of_year": [7]}
+    return measures.report_measures(star, analyses.job_skill_titles(star), analyses.salary_percent_rank(star), filters, ["python"])
+
+
 def new_ads_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return measures.new_ads_moving_average(star_from_folder(spark, folder))
 

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from advertlake.session import shared_dir
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -156,14 +158,34 @@ def rows_below(counts: DataFrame, value_col: str, count_col: str = "count") -> D
     return out
 
 
+def rows_below_in_ranges(counts: DataFrame, value_col: str, count_col: str = "count") -> DataFrame:
+    """:func:`rows_below` for values of any type that has an order.
+
+    The distinct values are dealt into ranges of about equal size; running counts are
+    taken within each range, and a range starts from the sum of all lower ones. Windows
+    thus hold one range, or one row per range. Which range a value fell into must not
+    change afterwards, so the ranges are written to the checkpoint folder."""
+    shared_dir(counts.sparkSession)
+    ranges = counts.select(value_col, count_col).repartitionByRange(value_col).withColumn("__range", F.spark_partition_id()).checkpoint()
+    earlier = Window.unboundedPreceding, -1
+    sums = ranges.groupBy("__range").agg(F.sum(count_col).alias("__n"))
+    lower = F.coalesce(F.sum("__n").over(Window.orderBy("__range").rowsBetween(*earlier)), F.lit(0))
+    offsets = sums.select("__range", lower.alias("__lower"), F.sum("__n").over(Window.partitionBy(F.lit(1))).alias("total"))
+    within = F.coalesce(F.sum(count_col).over(Window.partitionBy("__range").orderBy(value_col).rowsBetween(*earlier)), F.lit(0))
+    placed = ranges.withColumn("__within", within).join(F.broadcast(offsets), "__range")
+    return placed.select(value_col, count_col, (F.col("__lower") + F.col("__within")).alias("below"), "total")
+
+
 def global_percent_rank(df: DataFrame, value_col: str, out_col: str = "pct_rank") -> DataFrame:
     """Attach ``(rows with a smaller value) / (rows - 1)`` over the whole input,
     ascending; ties share the lowest rank; a single row gets 0. NULL values get
     NULL. Same answer as ``percent_rank()`` over an unpartitioned window, but
-    computed on distinct values in bounded partitions (see :func:`rows_below`).
-    Integral value columns only."""
+    computed on distinct values in bounded partitions: in fixed buckets for whole
+    numbers of up to 32 bits (see :func:`rows_below`), else in ranges of the values
+    found (see :func:`rows_below_in_ranges`, which writes them when called)."""
     counts = df.where(F.col(value_col).isNotNull()).groupBy(value_col).count()
-    ranks = rows_below(counts, value_col).select(
+    small = isinstance(df.schema[value_col].dataType, (T.ByteType, T.ShortType, T.IntegerType))
+    ranks = (rows_below if small else rows_below_in_ranges)(counts, value_col).select(
         value_col,
         F.when(F.col("total") > 1, F.col("below") / (F.col("total") - 1)).otherwise(F.lit(0.0)).alias(out_col),
     )
@@ -174,32 +196,17 @@ def global_percent_rank(df: DataFrame, value_col: str, out_col: str = "pct_rank"
 # Runs of consecutive days (gaps and islands)
 
 
-def flag_run_start(df: DataFrame, key: str, day_col: str, order_cols: Sequence[str] = ()) -> DataFrame:
-    """``run_start`` = 0 when the key's previous row is exactly one day earlier,
-    else 1 (first row, a gap, or another row on the same day)."""
-    w = Window.partitionBy(key).orderBy(day_col, *order_cols)
-    gap = F.datediff(F.col(day_col), F.lag(day_col).over(w))
-    return df.withColumn("run_start", F.when(gap == 1, F.lit(0)).otherwise(F.lit(1)))
-
-
-def number_runs(df: DataFrame, key: str, day_col: str, order_cols: Sequence[str] = ()) -> DataFrame:
-    """Adds ``run_no``: 1 for the key's first run, counting up (running sum of starts)."""
-    flagged = flag_run_start(df, key, day_col, order_cols)
-    w = (Window.partitionBy(key).orderBy(day_col, *order_cols)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return flagged.withColumn("run_no", F.sum("run_start").over(w).cast("int"))
-
-
-def consecutive_runs(df: DataFrame, key: str, day_col: str, distinct_days: bool = True) -> DataFrame:
-    """One row per run of consecutive days per key: key, run_no, start_day,
-    end_day, days. With ``distinct_days`` repeated rows of a day count once;
-    without it every row takes part, so a second row on a day opens a new run."""
-    base = df.select(key, day_col)
-    if distinct_days:
-        base = base.distinct()
-        numbered = number_runs(base, key, day_col)
-    else:
-        numbered = number_runs(base.withColumn("__seq", F.monotonically_increasing_id()), key, day_col)
+def consecutive_runs(df: DataFrame, key: str, day_col: str, repeats_start_runs: bool = False) -> DataFrame:
+    """One row per run of consecutive days per key: key, run_no (from 1), start_day,
+    end_day, days. A day lies in one run only, however many rows it has. A day
+    without the day before starts a run; with ``repeats_start_runs``, so does a
+    day with several rows."""
+    days = df.groupBy(key, day_col).agg(F.count(F.lit(1)).alias("rows"))
+    in_order = Window.partitionBy(key).orderBy(day_col)
+    follows = F.coalesce(F.datediff(F.col(day_col), F.lag(day_col).over(in_order)) == 1, F.lit(False))
+    if repeats_start_runs:
+        follows = follows & (F.col("rows") == 1)
+    numbered = days.withColumn("start", F.when(follows, 0).otherwise(1)).withColumn("run_no", F.sum("start").over(in_order).cast("int"))
     runs = numbered.groupBy(key, "run_no").agg(F.min(day_col).alias("start_day"), F.max(day_col).alias("end_day"))
     return runs.withColumn("days", (F.datediff("end_day", "start_day") + 1).cast("int"))
 
@@ -213,16 +220,6 @@ def distinct_dimension(df: DataFrame, cols: Sequence[str], key_name: str, key: C
     return df.select(*cols).distinct().select(key.alias(key_name), *cols)
 
 
-def rank_by_count(df: DataFrame, by: Sequence[str], count_name: str = "count") -> DataFrame:
-    """Rows per group, most frequent first (ties by group value)."""
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias(count_name)).orderBy(F.desc(count_name), *by)
-
-
-def except_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """``EXCEPT`` with set semantics; NULLs compare equal."""
-    return a.subtract(b)
-
-
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Concatenate by column name, keeping duplicates."""
     out = dfs[0]
@@ -231,15 +228,6 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def ordered_concat(df: DataFrame, by: Sequence[str], value: Column, order: Sequence[Column],
-                   sep: str, name: str) -> DataFrame:
-    """Per group, ``value`` of every row joined by ``sep`` in ``order``
-    (each order column ascending; negate or wrap for descending)."""
-    packed = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)], value.alias("__v"))
-    agg = df.groupBy(*by).agg(F.sort_array(F.collect_list(packed)).alias("__l"))
-    return agg.select(*by, F.array_join(F.transform("__l", lambda x: x["__v"]), sep).alias(name))
-
-
 def exact_median(col) -> Column:
     """Exact median (mean of the two middle values when their number is even).
 

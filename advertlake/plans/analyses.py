@@ -60,15 +60,15 @@ def readvertised_jobs(star: Star, title_pattern: str = DATA_ENGINEER) -> DataFra
     """Matching jobs with more than one run of consecutive days whose latest run
     ends on the latest day of the whole fact; runs listed newest first.
 
-    Every fact row takes part in the run logic, so a second row on the same
-    day starts a new run, and a missed load day splits every run.
+    A day with several rows starts a new run, and a missed load day splits
+    every run.
     """
     latest = star.fact.agg(F.max("extraction_date_day").alias("last_end"))
     rows = (star.fact.select("job_key", "extraction_date_day")
                 .join(_titles(star), "job_key")
                 .where(title_matches("title", title_pattern)))
     runs = consecutive_runs(rows.select("job_key", "extraction_date_day"), "job_key",
-                            "extraction_date_day", distinct_days=False)
+                            "extraction_date_day", repeats_start_runs=True)
     label = period_label("start_day", "end_day")
     order = F.struct(-F.unix_date("end_day"), -F.unix_date("start_day"))
     per_job = runs.groupBy("job_key").agg(
@@ -138,7 +138,7 @@ def salary_by_skill(star: Star) -> DataFrame:
 def openings_by_state_and_skill(star: Star) -> DataFrame:
     """Distinct jobs per (state, skill) on the latest day of the whole fact."""
     today = latest_rows(star.fact.select("job_key", "location_key", "extraction_date_day"), "extraction_date_day")
-    states = today.join(star.dim_location.select("location_key", "state"), "location_key") \
+    states = today.join(one_per_key(star.dim_location, "location_key").select("location_key", "state"), "location_key") \
                   .select("job_key", "state").distinct()
     return _skills_of(states, star).groupBy("state", "skill").agg(F.countDistinct("job_key").alias("openings"))
 

@@ -3,7 +3,8 @@
 "Senior Data Engineer", "DATA ENGINEER (Contract)" and "Data Engineer II" are one
 family, "data engineer". No list of ranks or contract words is kept: a family
 is named by a phrase that is itself the whole title of many adverts, and a title
-belongs to the most common such phrase that it contains.
+belongs to the shortest such phrase that it contains, so that a rank in front of a name
+never makes a family, however common it is.
 """
 
 from __future__ import annotations
@@ -33,13 +34,13 @@ def _phrases(words: Column) -> Column:
 def title_families(titles: DataFrame, min_adverts: int = MIN_ADVERTS) -> DataFrame:
     """(wording, family) for every distinct wording in ``titles`` (one row per
     advert, column ``wording``). A wording that contains no family's name is a
-    family of its own. Of equally common names the longer one counts, then the
-    first in the alphabet."""
+    family of its own. Of names with equally many words the most common one counts,
+    then the first in the alphabet."""
     counts = titles.groupBy("wording").agg(F.count(F.lit(1)).alias("adverts"))
     names = counts.where(F.col("adverts") >= min_adverts).select(F.col("wording").alias("phrase"), "adverts")
     parts = counts.select("wording", F.split("wording", " ").alias("words")) \
                   .select("wording", F.explode(_phrases(F.col("words"))).alias("phrase"))
-    order = F.struct((-F.col("adverts")).alias("rarity"), (-F.length("phrase")).alias("shortness"), "phrase")
+    order = F.struct(F.size(F.split("phrase", " ")).alias("words"), (-F.col("adverts")).alias("rarity"), "phrase")
     chosen = parts.join(names, "phrase").groupBy("wording").agg(F.min(order)["phrase"].alias("family"))
     return counts.select("wording").join(chosen, "wording", "left") \
                  .select("wording", F.coalesce("family", "wording").alias("family"))

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertlake.functions import parsing, skills
-from advertlake.operators.incremental import after_watermark, from_watermark, merge_upsert, unseen_rows
+from advertlake.operators.incremental import from_watermark, unseen_rows
 from advertlake.operators.relational import latest_per_key
-from advertlake.schemas import LISTING_COLUMNS, SILVER_LISTING_COLUMNS
+from advertlake.schemas import SILVER_LISTING_COLUMNS
 
 
 def extraction_day(df: DataFrame, col: str = "extraction_time_utc", name: str = "extraction_day") -> DataFrame:
@@ -30,26 +30,6 @@ def extraction_day(df: DataFrame, col: str = "extraction_time_utc", name: str =
 # Bronze
 
 
-def bronze_listings(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Whole listing history after loading one staged batch.
-
-    Only staged rows of days strictly after the history's latest day are
-    merged, on (id, extraction_time_utc); repeats inside the batch are all
-    inserted; a same-day rerun or a late earlier day adds nothing.
-    """
-    staged = staged.select(*LISTING_COLUMNS)
-    new_rows = after_watermark(staged, existing, "extraction_time_utc")
-    if existing is None:
-        return new_rows
-    return merge_upsert(existing.select(*LISTING_COLUMNS), new_rows, ["id", "extraction_time_utc"])
-
-
-def bronze_listings_new_days(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Only the rows a load adds to listing history (its days are all new, so
-    writing them replaces no existing partition)."""
-    return after_watermark(staged.select(*LISTING_COLUMNS), existing, "extraction_time_utc")
-
-
 def fold_latest(rows: DataFrame, value_col: str) -> DataFrame:
     """One row per advert: the latest extraction time wins; exact repeats collapse; a
     tie between different values keeps the longest (then smallest) value."""

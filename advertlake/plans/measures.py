@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advertlake.operators.relational import exact_median, latest_day_per_group, latest_rows
+from advertlake.plans import calendar as cal
 from advertlake.plans.star import Star, one_per_key
 
 DAY = "extraction_date_day"
@@ -36,10 +37,6 @@ def named(grouped: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return grouped.join(one_per_key(dim, key), key, "left")
 
 
-def with_location(star: Star) -> DataFrame:
-    return star.fact.join(star.dim_location, "location_key", "left")
-
-
 def report_fact(star: Star, cutoff=None) -> DataFrame:
     """Fact rows handed to reports, from ``cutoff`` (inclusive) on, with
     ``is_new_job`` = 1 when the advert was created on the snapshot day."""
@@ -75,16 +72,17 @@ def average_salary_by_category(star: Star) -> DataFrame:
     return named(by_key, star.dim_category, "category_key").select("category_description", "average_min_salary", "average_max_salary")
 
 
-def median_salary(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact medians of salary_min and salary_max on each group's latest day."""
-    today = latest_rows(rows.select(*by, DAY, "salary_min", "salary_max"), DAY, by)
-    return today.groupBy(*by).agg(F.max(DAY).alias("updated_date"),
-                                  exact_median("salary_min").alias("median_min_salary"),
-                                  exact_median("salary_max").alias("median_max_salary"))
-
-
 def median_salary_by_state(star: Star) -> DataFrame:
-    return median_salary(with_location(star), ["state"])
+    """Exact medians of salary_min and salary_max on each state's latest day. That day
+    follows from the latest day per place, so only its rows are joined."""
+    places = one_per_key(star.dim_location, "location_key").select("location_key", "state")
+    seen = star.fact.groupBy("location_key").agg(F.max(DAY).alias("seen")).join(places, "location_key")
+    latest = seen.groupBy("state").agg(F.max("seen").alias(DAY)).withColumnRenamed("state", "of_state")
+    today = star.fact.select("location_key", DAY, "salary_min", "salary_max").join(
+        seen.join(latest, F.col("state").eqNullSafe(F.col("of_state"))).select("location_key", "state", DAY), ["location_key", DAY])
+    return today.groupBy("state").agg(F.max(DAY).alias("updated_date"),
+                                      exact_median("salary_min").alias("median_min_salary"),
+                                      exact_median("salary_max").alias("median_max_salary"))
 
 
 def salary_shown_share(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -223,17 +221,36 @@ FILTERS = {
     "title": ("job_titles", "job_description_key", "title"),
 }
 
+# The two dates of a fact row. Any calendar attribute filters either of them,
+# such as ``extraction_quarter_of_year`` or ``ad_creation_month_name``.
+DATE_ROLES = {"extraction": DAY, "ad_creation": "ad_creation_date"}
+
 
-def cross_filter(star: Star, filters: dict[str, Sequence[str]] | None = None,
+def _passing_days(spark: SparkSession, name: str, values: Sequence) -> tuple[str, DataFrame]:
+    """The fact's date column that a filter means, and the calendar days that pass."""
+    calendar = cal.dim_date(spark)
+    for role, day in DATE_ROLES.items():
+        attribute = name.removeprefix(f"{role}_")
+        if attribute != name and attribute in calendar.columns:
+            return day, calendar.where(F.col(attribute).isin(list(values))).select(F.col("date_day").alias(day))
+    raise ValueError(f"no filter named {name}; there are {sorted(FILTERS)} and, after {' or '.join(DATE_ROLES)}_, {calendar.columns}")
+
+
+def cross_filter(star: Star, filters: dict[str, Sequence] | None = None,
                  skills: Sequence[str] | None = None) -> DataFrame:
     """Fact rows passing every filter, each row kept at most once.
 
-    ``filters`` maps an attribute (see ``FILTERS``) to its allowed values;
-    ``skills`` keeps jobs with a bridge pair to any of the given skills. Every
-    filter is a semi join of the fact with the matching keys, so the
-    many-to-many bridge never repeats a fact row."""
+    ``filters`` maps an attribute (see ``FILTERS`` and ``DATE_ROLES``) to its
+    allowed values; ``skills`` keeps jobs with a bridge pair to any of the given
+    skills. Every filter is a semi join of the fact with the matching keys, so the
+    many-to-many bridge never repeats a fact row. Filters on the extraction date
+    become a set of days, and a fact stored by day is read for these days only."""
     fact = star.fact
     for name, values in (filters or {}).items():
+        if name not in FILTERS:
+            day, days = _passing_days(fact.sparkSession, name, values)
+            fact = fact.join(F.broadcast(days), day, "left_semi")  # at most the calendar's 5,479 days
+            continue
         member, key, attribute = FILTERS[name]
         keys = getattr(star, member).where(F.col(attribute).isin(list(values))).select(key)
         fact = fact.join(keys, key, "left_semi")
@@ -256,3 +273,33 @@ def skill_filtered_openings(star: Star, skill: str = "python") -> DataFrame:
         F.count(F.lit(1)).alias("job_openings"),
         F.count("salary_max").alias("jobs_with_salary"),
         exact_median("salary_max").alias("median_max_salary"))
+
+
+def report_measures(star: Star, job_skills: DataFrame, ranks: DataFrame, filters: dict[str, Sequence] | None = None,
+                    skills: Sequence[str] | None = None) -> DataFrame:
+    """The report's measures per category under its filters (see :func:`cross_filter`).
+
+    Openings, salaried openings, median and range of salaries come from each category's
+    latest remaining day; average salary and new adverts from all remaining rows; skill
+    mentions (``job_skills``) and the highest salary rank (``ranks``, over all adverts)
+    from the remaining jobs. The fact is reduced to one row per category and day in one pass."""
+    kept = cross_filter(star, filters, skills)
+    daily = kept.groupBy("category_key", DAY).agg(
+        F.count(F.lit(1)).alias("job_openings"), F.count("salary_max").alias("jobs_with_salary"),
+        exact_median("salary_max").alias("median_max_salary"), F.min("salary_min").alias("updated_min_salary"),
+        F.max("salary_max").alias("updated_max_salary"), F.sum("salary_max").alias("paid"),
+        F.count_if(F.col("ad_creation_date") == F.col(DAY)).alias("new"))
+    latest = ["job_openings", "jobs_with_salary", "median_max_salary", "updated_min_salary", "updated_max_salary"]
+    by_key = daily.groupBy("category_key").agg(
+        F.max(F.struct(DAY, *latest)).alias("last"), F.sum("new").alias("new_job_ads"),
+        F.try_divide(F.sum("paid").cast("double"), F.sum("jobs_with_salary")).alias("average_max_salary"))
+
+    jobs = kept.select("job_key", F.coalesce("category_key", F.lit("")).alias("category")).distinct()
+    mentions = job_skills.where(F.col("skill").isin(list(skills))) if skills else job_skills
+    mentioned = mentions.join(jobs, "job_key").groupBy("category").agg(F.count(F.lit(1)).alias("jobs_mentioned"))
+    best = ranks.groupBy("job_key").agg(F.max("pct_rank").alias("rank"))
+    ranked = best.join(jobs, "job_key").groupBy("category").agg(F.max("rank").alias("max_salary_rank"))
+    out = by_key.withColumn("category", F.coalesce("category_key", F.lit(""))).join(mentioned, "category", "left").join(ranked, "category", "left")
+    return named(out, star.dim_category, "category_key").select(
+        "category_description", F.col(f"last.{DAY}").alias("updated_date"), *(f"last.{c}" for c in latest), "average_max_salary", "new_job_ads",
+        F.coalesce("jobs_mentioned", F.lit(0)).alias("jobs_mentioned"), "max_salary_rank")

@@ -1,4 +1,4 @@
--- Each advert's family: the most common whole title of two to four words, borne by
+-- Each advert's family: the shortest whole title of two to four words, borne by
 -- at least five adverts, that its newest title contains; else its own wording.
 WITH {star},
 worded AS (
@@ -12,7 +12,7 @@ names AS (
     WHERE adverts >= 5 AND len(string_split(wording, ' ')) BETWEEN 2 AND 4
 ),
 families AS (
-    SELECT w.wording, coalesce(arg_min(n.phrase, (-n.adverts, -length(n.phrase), n.phrase)), w.wording) AS family
+    SELECT w.wording, coalesce(arg_min(n.phrase, (len(string_split(n.phrase, ' ')), -n.adverts, n.phrase)), w.wording) AS family
     FROM wordings w LEFT JOIN names n ON contains(' ' || w.wording || ' ', ' ' || n.phrase || ' ')
     GROUP BY w.wording
 )

@@ -2,18 +2,18 @@
 -- run ends on the latest day of the whole fact; runs newest first.
 WITH {star},
 rows_ AS (
-    SELECT f.job_key, f.extraction_date_day AS d
+    SELECT f.job_key, f.extraction_date_day AS d, count(*) AS n
     FROM fact f JOIN dim_job_description j ON j.job_description_key = f.job_key
     WHERE lower(j.title) LIKE '%data%engineer'
+    GROUP BY ALL
 ),
 flagged AS (
     SELECT job_key, d,
-           CASE WHEN date_diff('day', lag(d) OVER (PARTITION BY job_key ORDER BY d), d) = 1 THEN 0 ELSE 1 END AS s
+           CASE WHEN n = 1 AND date_diff('day', lag(d) OVER (PARTITION BY job_key ORDER BY d), d) = 1 THEN 0 ELSE 1 END AS s
     FROM rows_
 ),
 numbered AS (
-    SELECT job_key, d, sum(s) OVER (PARTITION BY job_key ORDER BY d, s
-                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no
+    SELECT job_key, d, sum(s) OVER (PARTITION BY job_key ORDER BY d) AS run_no
     FROM flagged
 ),
 runs AS (

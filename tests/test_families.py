@@ -12,5 +12,11 @@ def test_titles_join_the_most_common_title_they_contain(spark):
     assert got == dict(enumerate(want))
 
 
+def test_a_common_rank_names_no_family(spark):
+    titles = ["Data Engineer"] * 5 + ["Senior Data Engineer"] * 9 + ["Lead Data Engineer"] * 6 + ["Senior Data Engineer (Remote)"]
+    adverts = spark.createDataFrame(list(enumerate(titles)), "id int, title string")
+    assert {tuple(r) for r in job_families(adverts).select("job_family", "family_adverts").collect()} == {("data engineer", 21)}
+
+
 def test_no_adverts_no_families(spark):
     assert job_families(spark.createDataFrame([], "id int, title string")).count() == 0
