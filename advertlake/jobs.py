@@ -11,10 +11,13 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertlake.plans import analyses, layers, market, measures, quality, seekers
+from advertlake.operators.relational import latest_rows
+from advertlake.plans import analyses, history, layers, market, measures, quality, seekers, vocabulary
 from advertlake.plans import calendar as cal
 from advertlake.plans.build import Raw, Silver, star_from_folder
 from advertlake.plans.star import newest_titles
@@ -164,6 +167,28 @@ def search_open_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return seekers.search_open_jobs(star_from_folder(spark, folder), ["python", "sql"], ["cloud"])
 
 
+def ranked_advert_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 current openings that fit Kafka pipelines on AWS best."""
+    from advertlake.plans import search
+    index = _warehouse(spark, "text-index")
+    search.index_texts(index, silver_descriptions(spark, folder).select("id", F.col("job_description").alias("text")))
+    openings = read_table(spark, folder, "listing_snapshots").select("id", F.to_date("extraction_time_utc").alias("day"))
+    return search.ranked_search(index, ["kafka", "aws", "pipelines"], latest_rows(openings, "day"))
+
+
+def listing_view_as_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    return history.listing_view_as_of_day(star_from_folder(spark, folder).fact, silver_listings(spark, folder),
+                                          read_table(spark, folder, "description_scrapes"))
+
+
+def pay_against_peers(spark: SparkSession, folder: str) -> DataFrame:
+    return market.pay_against_peers(silver_listings(spark, folder))
+
+
+def advert_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return market.advert_survival(silver_listings(spark, folder))
+
+
 def latest_listing_per_job(spark: SparkSession, folder: str) -> DataFrame:
     return market.latest_listing_per_job(read_table(spark, folder, "listing_snapshots"))
 
@@ -270,6 +295,14 @@ def report_measures(spark: SparkSession, folder: str) -> DataFrame:
     return measures.report_measures(star, analyses.job_skill_titles(star), analyses.salary_percent_rank(star), filters, ["python"])
 
 
+def market_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """The second quarter, the turn to summer and August, from stored day summaries."""
+    from advertlake.plans import periods
+    star = star_from_folder(spark, folder)
+    stretches = [(dt.date(2024, 4, 1), dt.date(2024, 6, 30)), (dt.date(2024, 6, 15), dt.date(2024, 7, 14)), (dt.date(2024, 8, 1), dt.date(2024, 8, 29))]
+    return periods.market_by_period(periods.add_new_days(_warehouse(spark, "market-days"), star.fact), star.dim_category, stretches)
+
+
 def new_ads_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return measures.new_ads_moving_average(star_from_folder(spark, folder))
 
@@ -377,6 +410,16 @@ def stage_listings_from_pages(spark: SparkSession, folder: str) -> DataFrame:
     return stage_listings(read_table(spark, folder, "search_pages")).listings
 
 
+def clean_listings_from_objects(spark: SparkSession, folder: str) -> DataFrame:
+    from advertlake.sources.pages import clean_listings
+    return clean_listings(read_table(spark, folder, "search_pages"))
+
+
+def search_reply_fields(spark: SparkSession, folder: str) -> DataFrame:
+    from advertlake.sources.pages import reply_fields
+    return reply_fields(read_table(spark, folder, "search_pages"))
+
+
 def extract_description_text(spark: SparkSession, folder: str) -> DataFrame:
     from advertlake.sources import html
     return html.extract_description_text(read_table(spark, folder, "advert_html"))
@@ -398,6 +441,21 @@ def extract_skills_by_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.vocabulary_replies(texts, read_table(spark, folder, "skill_terms"))
 
 
+def standard_skill_names(spark: SparkSession, folder: str) -> DataFrame:
+    return vocabulary.standard_skill_names(silver_skills(spark, folder), read_table(spark, folder, "skill_terms"))
+
+
+def skill_reply_audit(spark: SparkSession, folder: str) -> DataFrame:
+    texts = _current_descriptions(spark, folder).select("id", F.col("full_description").alias("text"))
+    return vocabulary.skill_reply_audit(texts, silver_skills(spark, folder), read_table(spark, folder, "skill_terms"))
+
+
+def fill_missing_skills(spark: SparkSession, folder: str) -> DataFrame:
+    texts = _current_descriptions(spark, folder).select("id", F.col("full_description").alias("text"))
+    return vocabulary.missing_skills(read_table(spark, folder, "listing_snapshots"), silver_skills(spark, folder), texts,
+                                     read_table(spark, folder, "skill_terms"))
+
+
 def stage_skill_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Skill replies of the current descriptions, from the vocabulary extractor
     standing in for a language model."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertlake.functions import parsing, skills
-from advertlake.operators.incremental import from_watermark, unseen_rows
+from advertlake.operators.incremental import after_watermark, from_watermark, unseen_rows
 from advertlake.operators.relational import latest_per_key
 from advertlake.schemas import SILVER_LISTING_COLUMNS
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advertlake.functions.parsing import normalise_title, parse_category, parse_company
-from advertlake.operators.relational import exact_median, first_per_key
+from advertlake.operators.relational import exact_median, first_per_key, global_percent_rank, latest_rows
 
 DAY = "day"
 
@@ -222,3 +222,32 @@ def salary_disclosure_by_company(listings: DataFrame) -> DataFrame:
     return agg.select("company", "adverts", "with_salary", "predicted_salary",
                       (F.col("with_salary") / F.col("adverts")).alias("salary_shown_share"),
                       F.try_divide(F.col("predicted_salary").cast("double"), F.col("with_salary")).alias("predicted_share"))
+
+
+def advert_survival(silver: DataFrame) -> DataFrame:
+    """How long adverts stay up, per category: the Kaplan-Meier estimate of the share
+    still live after so many days. Adverts seen on the latest day are still open; they count as
+    at risk up to their present age instead of being left out. Windows run over one row
+    per category and lifetime."""
+    latest = silver.agg(F.max(F.to_date("extraction_time_utc")).alias("latest"))
+    life = advert_spans(silver).join(F.broadcast(latest)).select(
+        "category", (F.datediff("last_day", "first_day") + 1).cast("int").alias("lifetime_days"), (F.col("last_day") < F.col("latest")).alias("closed"))
+    counts = life.groupBy("category", "lifetime_days").agg(F.count(F.lit(1)).alias("n"), F.count_if("closed").alias("closed"))
+    by_age = Window.partitionBy("category").orderBy(F.desc("lifetime_days"))
+    at_risk = counts.withColumn("at_risk", F.sum("n").over(by_age)).where("closed > 0")
+    so_far = Window.partitionBy("category").orderBy("lifetime_days")
+    return at_risk.select("category", "lifetime_days", "at_risk", "closed",
+                          F.product(1 - F.col("closed") / F.col("at_risk")).over(so_far).alias("share_live"))
+
+
+def pay_against_peers(silver: DataFrame) -> DataFrame:
+    """Each salaried current opening against the exact median of its category and state,
+    and its percent rank by that ratio over all openings."""
+    rows = silver.select("id", "category", "state", "salary_max", F.to_date("extraction_time_utc").alias("day"))
+    paid = latest_rows(rows, "day").where("salary_max > 0").drop("day")
+    openings = first_per_key(paid, ["id"], [("salary_max", True, True), ("category", False, True), ("state", False, True)])
+    peers = openings.groupBy(F.col("category").alias("c"), F.col("state").alias("s")).agg(
+        F.count(F.lit(1)).alias("peers"), exact_median("salary_max").alias("peer_median"))
+    compared = openings.join(peers, F.col("category").eqNullSafe(F.col("c")) & F.col("state").eqNullSafe(F.col("s"))).select(
+        "id", "category", "state", "salary_max", "peers", "peer_median", (F.col("salary_max") / F.col("peer_median")).alias("relative_pay"))
+    return global_percent_rank(compared, "relative_pay")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertlake.functions.keys import day_label
+from advertlake.operators.checksums import differing_days, on_days
 from advertlake.operators.relational import union_all
 from advertlake.plans import calendar as cal
 from advertlake.plans.star import Star
@@ -68,9 +69,11 @@ FOREIGN_KEYS = [
 
 
 def check_foreign_key(fact: DataFrame, dim: DataFrame, key: str, check: str) -> DataFrame:
-    """Fact rows whose key is NULL or has no (non-NULL) dimension row."""
+    """Fact rows whose key is NULL or has no (non-NULL) dimension row. The fact's
+    distinct keys are compared first; its rows only meet the few keys that are missing."""
     keys = dim.select(key).where(F.col(key).isNotNull())
-    missing = fact.select("id", "extraction_date_day", key).join(keys, key, "left_anti")
+    lacking = fact.select(F.col(key).alias("lacking")).distinct().join(keys, F.col("lacking") == F.col(key), "left_anti")
+    missing = fact.select("id", "extraction_date_day", key).join(lacking, F.col(key).eqNullSafe(F.col("lacking")), "left_semi")
     return missing.select(F.lit(check).alias("check"), "id", "extraction_date_day")
 
 
@@ -102,9 +105,12 @@ def check_bridge(star: Star) -> DataFrame:
     return union_all(count(no_bridge, "fact_without_skill"), count(no_skill, "bridge_without_skill"))
 
 
-def reconcile_counts(a: DataFrame, b: DataFrame, keys: list[str], a_name: str, b_name: str) -> DataFrame:
+def reconcile_counts(a: DataFrame, b: DataFrame, keys: list[str], day: str, a_name: str, b_name: str) -> DataFrame:
     """Per-key row counts present on one side only (set difference both ways,
-    NULLs equal)."""
+    NULLs equal). Keys include the time that ``day`` comes from, so days with equal
+    checksums hold no difference, and keys are only counted on the others."""
+    changed = differing_days(a, b, day, keys)
+    a, b = on_days(a, changed, day), on_days(b, changed, day)
     ca = a.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
     cb = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
     return union_all(ca.subtract(cb).select(F.lit(a_name).alias("only_in"), *keys, "row_count"),
@@ -112,8 +118,8 @@ def reconcile_counts(a: DataFrame, b: DataFrame, keys: list[str], a_name: str, b
 
 
 def reconcile_bronze_silver(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    return reconcile_counts(bronze.select("id", "extraction_time_utc"), silver.select("id", "extraction_time_utc"),
-                            ["id", "extraction_time_utc"], "bronze", "silver")
+    a, b = (t.select("id", "extraction_time_utc", F.to_date("extraction_time_utc").alias("day")) for t in (bronze, silver))
+    return reconcile_counts(a, b, ["id", "extraction_time_utc"], "day", "bronze", "silver")
 
 
 def reconcile_silver_fact(silver: DataFrame, fact: DataFrame) -> DataFrame:
@@ -121,7 +127,7 @@ def reconcile_silver_fact(silver: DataFrame, fact: DataFrame) -> DataFrame:
     s = (silver.select("id", day.alias("day"))
                .where(F.col("day").between(F.lit(cal.CALENDAR_START), F.lit(cal.CALENDAR_END))))
     f = fact.select("id", F.col("extraction_date_day").alias("day"))
-    return reconcile_counts(s, f, ["id", "day"], "silver", "fact")
+    return reconcile_counts(s, f, ["id", "day"], "day", "silver", "fact")
 
 
 def run_checks(star: Star, bronze_listings: DataFrame, bronze_descriptions: DataFrame,

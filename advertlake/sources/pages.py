@@ -15,12 +15,16 @@ bodies; a caller that writes several of them can have the parsed pages stored fi
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from advertlake.functions.parsing import fill_defaults, parse_created
 from advertlake.schemas import LISTING_COLUMNS, SEARCH_PAGE_BODY
 
 
@@ -118,13 +122,76 @@ def stage_listings(pages: DataFrame, store: Callable[[DataFrame], DataFrame] = l
     return stage_parsed(store(parse_pages(first_copies(pages))))
 
 
-def stage_parsed(parsed: DataFrame) -> StagedPages:
-    """As :func:`stage_listings`, from parsed pages without second copies."""
-    counted = before_end(parsed)
+def _stamped_adverts(counted: DataFrame) -> DataFrame:
+    """(a, extraction_time_utc): every advert object of the counted pages."""
     day = F.to_date("requested_at")
     stamps = counted.groupBy(day.alias("__day")).agg(F.max("requested_at").alias("extraction_time_utc"))
     adverts = counted.select(day.alias("__day"), F.explode("results").alias("a"))
-    rows = adverts.join(F.broadcast(stamps), "__day").select(*conform_advert(F.col("a")), "extraction_time_utc")
+    return adverts.join(F.broadcast(stamps), "__day").select("a", "extraction_time_utc")
+
+
+def clean_listings(pages: DataFrame) -> DataFrame:
+    """Cleaned listings straight from the service's nested objects. The text form in which
+    listings are staged cuts category labels at signs such as ``&`` and puts a space before all
+    but the first part of a place; here names stay exactly as they are."""
+    a = F.col("a")
+    places = [F.coalesce(F.try_element_at(a["location"]["area"], F.lit(i + 1)), F.lit("N/A")).alias(name)
+              for i, name in enumerate(("country", "state", "region", "city"))]
+    return _stamped_adverts(before_end(parse_pages(first_copies(pages)))).select(
+        a["id"].alias("id"), a["title"].alias("title"), a["category"]["label"].alias("category"), a["company"]["display_name"].alias("company"), *places,
+        parse_created(a["created"]).alias("ad_creation_time_utc"), fill_defaults(a["contract_type"]).alias("contract_type"),
+        fill_defaults(a["contract_time"]).alias("contract_time"), a["salary_min"].try_cast("int").alias("salary_min"),
+        a["salary_max"].try_cast("int").alias("salary_max"), "extraction_time_utc")
+
+
+def _count_fields(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (day, body) to (day, field, type, adverts); field '' counts the adverts themselves."""
+    kinds = {bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+
+    def fields(members: dict, prefix: str = "") -> Iterator[tuple[str, str | None]]:
+        for name, value in members.items():
+            yield prefix + name, kinds.get(type(value))
+            if isinstance(value, dict):
+                yield from fields(value, f"{prefix}{name}.")
+
+    for batch in batches:
+        counts: Counter = Counter()
+        for day, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            try:
+                page = json.loads(body or "")
+            except (ValueError, RecursionError):
+                continue
+            results = page.get("results") if isinstance(page, dict) else None
+            for advert in results if isinstance(results, list) else ():
+                if isinstance(advert, dict):
+                    counts[day, "", None] += 1
+                    counts.update({(day, *field) for field in fields(advert)})
+        rows = [(*key, n) for key, n in counts.items()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.date32(), pa.string(), pa.string(), pa.int64()))],
+                                         ["day", "field", "type", "adverts"])
+
+
+def reply_fields(pages: DataFrame) -> DataFrame:
+    """Per day and advert field of the service's replies: adverts that have it, the types of
+    its values, and whether it is new, vanished, retyped or the same as on the previous day
+    with adverts. Members of nested objects are named with dots; the schema that listings are
+    staged by plays no part, so fields it doesn't know show up here first."""
+    found = pages.select(F.to_date("requested_at").alias("day"), "body").mapInArrow(_count_fields, "day date, field string, type string, adverts long")
+    per_day = found.groupBy("day", "field").agg(F.sum("adverts").alias("adverts"), F.array_join(F.array_sort(F.collect_set("type")), "|").alias("types"))
+    # One row per day, and per day and field: small whatever the pages' number.
+    days = per_day.where("field = ''").select("day", F.lead("day").over(Window.orderBy("day")).alias("next_day"))
+    fields = per_day.where("field != ''")
+    before = fields.join(days, "day").where("next_day is not null").select(F.col("next_day").alias("day"), "field", F.col("types").alias("types_before"))
+    both = fields.join(before, ["day", "field"], "full")
+    change = F.when(F.col("types_before").isNull(), "new").when(F.col("adverts").isNull(), "vanished") \
+              .when(F.col("types") != F.col("types_before"), "retyped").otherwise("same")
+    return both.select("day", "field", F.coalesce("adverts", F.lit(0)).alias("adverts"), "types", change.alias("change"))
+
+
+def stage_parsed(parsed: DataFrame) -> StagedPages:
+    """As :func:`stage_listings`, from parsed pages without second copies."""
+    counted = before_end(parsed)
+    rows = _stamped_adverts(counted).select(*conform_advert(F.col("a")), "extraction_time_utc")
     rejected = counted.where(F.col("unreadable").isNotNull()).select(
         "page_id", "search_id", "page_no", "requested_at", F.col("unreadable").alias("reason"))
     return StagedPages(rows.select(*LISTING_COLUMNS), rejected)
