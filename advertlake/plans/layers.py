@@ -98,8 +98,9 @@ def explode_replies(replies: DataFrame, min_items: int = 3) -> DataFrame:
 
 def silver_skills(bronze: DataFrame, existing: DataFrame | None = None, min_items: int = 3) -> DataFrame:
     """Skill rows to append: each raw reply of an id not yet exploded. A revised
-    reply of an id already exploded never changes its rows."""
-    replies = fold_latest(bronze.select("id", "skill", "extraction_time_utc"), "skill")
+    reply of an id already exploded never changes its rows. Exploded ids are left
+    out first, so a daily load only groups the replies of new adverts."""
+    replies = bronze.select("id", "skill", "extraction_time_utc")
     if existing is not None:
         replies = unseen_rows(replies, existing, "id")
-    return explode_replies(replies, min_items)
+    return explode_replies(fold_latest(replies, "skill"), min_items)

@@ -15,7 +15,7 @@ and a stored result is never fetched twice.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,17 +26,17 @@ from advertlake.functions.parsing import strip_url_query
 FETCH_SCHEMA = "id string, url string, fetched_at timestamp, http_status int, html string, error string"
 
 
-Client = Callable[[str], tuple[int, str]]
+Client = Callable[..., tuple[int, str]]
 
 
-def _fetch(client: Client, url: str, attempts: int, pause: float) -> tuple[int | None, str | None, str | None]:
+def _fetch(client: Client, request: tuple, attempts: int, pause: float) -> tuple[int | None, str | None, str | None]:
     """(status, body, error) of the first attempt that the server answers
     without an error of its own, else of the last."""
     for attempt in range(attempts):
         if attempt:
             time.sleep(pause * 2 ** (attempt - 1))
         try:
-            status, body = client(url)
+            status, body = client(*request)
         except Exception as exc:
             answer = None, None, f"{type(exc).__name__}: {exc}"
         else:
@@ -51,8 +51,8 @@ def _fetcher(make_client: Callable[[], Client], attempts: int, pause: float):
         client = make_client()
         for pdf in batches:
             rows = []
-            for advert, url in zip(pdf["id"], pdf["url"]):
-                answer = _fetch(client, url, attempts, pause)
+            for advert, url, *more in pdf.itertuples(index=False):
+                answer = _fetch(client, (url, *more), attempts, pause)
                 rows.append((advert, url, pd.Timestamp.now(tz="UTC").tz_localize(None), *answer))
             out = pd.DataFrame(rows, columns=["id", "url", "fetched_at", "http_status", "html", "error"])
             yield out.astype({"http_status": "Int32", "html": "string", "error": "string"})
@@ -60,13 +60,14 @@ def _fetcher(make_client: Callable[[], Client], attempts: int, pause: float):
 
 
 def fetch_pages(urls: DataFrame, make_client: Callable[[], Client], concurrency: int = 8, attempts: int = 3,
-                pause: float = 1.0) -> DataFrame:
+                pause: float = 1.0, details: Sequence[str] = ()) -> DataFrame:
     """(id, url, fetched_at, http_status, html, error) for every (id, url) row.
 
     ``make_client()`` returns a function ``url -> (status, body)``; it runs
     once per task. ``concurrency`` is the number of partitions fetching at
-    once, ``pause`` the seconds before the second attempt."""
-    return urls.select("id", "url").repartition(concurrency).mapInPandas(_fetcher(make_client, attempts, pause), FETCH_SCHEMA)
+    once, ``pause`` the seconds before the second attempt. ``details`` names further
+    columns of ``urls`` that the client gets after the URL."""
+    return urls.select("id", "url", *details).repartition(concurrency).mapInPandas(_fetcher(make_client, attempts, pause), FETCH_SCHEMA)
 
 
 def unseen_advert_urls(listings: DataFrame, described: DataFrame) -> DataFrame:

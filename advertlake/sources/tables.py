@@ -42,13 +42,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders whose write was completed."""
-    fs, p = _hadoop_fs(spark, path)
-    names = [e.getPath().getName() for e in fs.listStatus(p) if e.isDirectory()] if fs.exists(p) else []
-    return [n for n in names if path_exists(spark, os.path.join(path, n, "_SUCCESS"))]
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging only)."""
     fs, p = _hadoop_fs(spark, path)

@@ -2,10 +2,10 @@
 
 Raw batches land as Parquet files in a folder; each stream reads that folder
 (``maxFilesPerTrigger`` files per micro-batch), keeps its progress in a
-checkpoint folder and writes every micro-batch's output into a
-:class:`BatchSink`, whose readers get the newest row per key. A micro-batch
-retried after a failure or a restart overwrites exactly its own folder, so the
-sink never holds a batch twice.
+checkpoint folder and lets Spark hold the state. Small results, such as counts per
+day, are put out whole after every micro-batch; rows per advert go to a table that
+keeps the newest row per key (:func:`keep_newest`). A micro-batch retried after a failure or
+a restart replaces its own rows, so nothing is held twice.
 
 The streams do not rely on files arriving in time order: per-advert state
 is the set of sighting days, the skill stream keeps
@@ -15,21 +15,21 @@ day a micro-batch touches from all pages landed for it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from advertlake.functions.parsing import parse_created
 from advertlake.functions.skills import skill_items
 from advertlake.operators.relational import consecutive_runs
-from advertlake.schemas import LISTING, SKILL_REPLY
+from advertlake.schemas import DESCRIPTION, LISTING, SKILL_REPLY
 from advertlake.sources import pages as page_staging
-from advertlake.sources.tables import Warehouse, finished_folders, remove_own_folder
+from advertlake.sources.tables import Warehouse
 
 BATCH = "batch_id"
+BUCKET, BUCKETS, NEWEST = "key_bucket", 16, "newest_rows"
 
 SEARCH_PAGE = "page_id bigint, search_id bigint, search_phrase string, search_where string, page_no int, " \
               "requested_at timestamp, body string"
@@ -40,70 +40,45 @@ def file_stream(spark: SparkSession, source_dir: str, schema, max_files: int = 1
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
 
 
-def live_batches(last: int) -> list[int]:
-    """Batches whose folders together hold all batches up to ``last``, newest first."""
-    found, count = [], last + 1
-    while count:
-        found.append(count - 1)
-        count &= count - 1
-    return found
-
-
-class BatchSink:
-    """The newest row per key of everything a stream has put out.
-
-    Folders merge like the digits of a binary counter: every second batch takes
-    in the folder before it, every fourth the two before it, and so on. After n
-    batches a reader opens at most log2(n) + 1 folders, and each row has been
-    written as often at most. Merged folders are removed once the batch that
-    took them in is complete, if this run made them."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
-        self._spark, self._folder, self._keys = spark, folder, list(keys)
-        self._schema = StructType([*schema.fields, StructField(BATCH, LongType())])
-        self._made: set[int] = set()
-
-    def _path(self, batch_id: int) -> str:
-        return os.path.join(self._folder, f"upto-{batch_id}")
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        row = F.max_by(F.struct(*self._schema.names), BATCH).alias("row")
-        return rows.groupBy(*self._keys).agg(row).select("row.*")
-
-    def _read(self, batches: list[int]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(self._path, batches))
+def keep_newest(wh: Warehouse, name: str, keys: Sequence[str], buckets: int = BUCKETS):
+    """A function for ``foreachBatch`` that keeps one row per key in a table: the one of the
+    latest batch. The table is partitioned by a hash of the first key, and a batch reads and
+    replaces only the partitions its keys fall into. A batch that is repeated after a failure
+    replaces its own rows, so nothing is held twice."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64(keys[0]), F.lit(buckets)).cast("int")).persist()
+        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        if touched:
+            merged = rows
+            if wh.exists(name):
+                held = wh.spark.read.schema(rows.schema).parquet(wh.path(name)).where(F.col(BUCKET).isin(touched))
+                merged = rows.unionByName(held.join(rows.select(*keys), list(keys), "left_anti").select(*rows.columns))
+            wh.replace_partitions(merged, name, [BUCKET])
+        rows.unpersist()
+    return write
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch with at most one row per key (a function for ``foreachBatch``)."""
-        before = live_batches(batch_id - 1)
-        for merged in self._made.difference(before):
-            remove_own_folder(self._spark, self._path(merged))
-        self._made.intersection_update(before)
-        rows = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        taken = [b for b in before if b >= batch_id & (batch_id + 1)]
-        if taken:
-            rows = self._newest(self._read(taken).unionByName(rows))
-        rows.write.mode("overwrite").parquet(self._path(batch_id))
-        self._made.add(batch_id)
 
-    def read(self) -> DataFrame:
-        done = [int(name.removeprefix("upto-")) for name in finished_folders(self._spark, self._folder) if name.startswith("upto-")]
-        rows = self._read(live_batches(max(done))) if done else self._spark.createDataFrame([], self._schema)
-        return self._newest(rows).drop(BATCH)
+def newest_rows(wh: Warehouse, name: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`keep_newest` keeps; none before the first batch."""
+    if not wh.exists(name):
+        return wh.spark.createDataFrame([], schema)
+    return wh.spark.read.schema(schema).parquet(wh.path(name)).select(*schema.names)
 
 
 def _run(stream: DataFrame, sink_dir: str, checkpoint_dir: str, keys: Sequence[str]) -> DataFrame:
     """Take in what has landed; returns the newest row per key."""
-    sink = BatchSink(stream.sparkSession, sink_dir, stream.schema, keys)
-    query = (stream.writeStream.outputMode("update").foreachBatch(sink.write)
+    wh = Warehouse(stream.sparkSession, sink_dir)
+    query = (stream.writeStream.outputMode("update").foreachBatch(keep_newest(wh, NEWEST, keys))
                    .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
-    return sink.read()
+    return newest_rows(wh, NEWEST, stream.schema)
 
 
 # ---------------------------------------------------------------------------
 # New adverts per day: a streaming aggregation (state: one row per day)
 
+PER_DAY = "ads_per_day"
+
 
 def new_ads_per_day_stream(listings: DataFrame) -> DataFrame:
     day = F.to_date("extraction_time_utc")
@@ -117,7 +92,11 @@ def run_new_ads_per_day(spark: SparkSession, source_dir: str, sink_dir: str, che
                         max_files: int = 1) -> DataFrame:
     """Running per-day counts; no row is ever dropped as late (no watermark:
     the state is one row per calendar day). Returns the current counts."""
-    return _run(new_ads_per_day_stream(file_stream(spark, source_dir, LISTING, max_files)), sink_dir, checkpoint_dir, ["day"])
+    wh, counts = Warehouse(spark, sink_dir), new_ads_per_day_stream(file_stream(spark, source_dir, LISTING, max_files))
+    query = (counts.writeStream.outputMode("complete").foreachBatch(lambda batch, _: wh.overwrite(batch.coalesce(1), PER_DAY) and None)
+                   .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return newest_rows(wh, PER_DAY, counts.schema)
 
 
 # ---------------------------------------------------------------------------
@@ -168,7 +147,7 @@ def run_skill_counts(spark: SparkSession, source_dir: str, sink_dir: str, checkp
 # Listing ingestion from landing search pages
 
 
-PAGES, STAGED = "landed_pages", "staged_listings"
+PAGES, STAGED, SEARCH_DAYS = "landed_pages", "staged_listings", "search_days"
 REQUEST_DAY, DAY = "request_day", "extraction_day"
 
 
@@ -177,17 +156,20 @@ def _days(rows: DataFrame, column: str) -> list:
     return [r[0] for r in rows.select(column).where(F.col(column).isNotNull()).distinct().collect()]
 
 
-def _restage_touched_days(wh: Warehouse, index: BatchSink):
+def _restage_touched_days(wh: Warehouse):
+    index = keep_newest(wh, SEARCH_DAYS, ["search_id", REQUEST_DAY])
+
     def write(batch: DataFrame, batch_id: int) -> None:
         # Pages land parsed, so no body is read again when their day is staged anew.
         # A retried batch replaces only its own partitions.
         arrived = batch.withColumn(REQUEST_DAY, F.to_date("requested_at"))
         parsed = page_staging.parse_pages(batch).withColumn(REQUEST_DAY, F.to_date("requested_at"))
         wh.replace_partitions(parsed.withColumn(BATCH, F.lit(batch_id)), PAGES, [REQUEST_DAY, BATCH])
-        index.write(arrived.select("search_id", REQUEST_DAY).distinct(), batch_id)
+        searches = arrived.select("search_id", REQUEST_DAY).distinct()
+        index(searches, batch_id)
         # Touched are all days with a page of a search in this batch. Staging them takes
         # every search with a page on those days, and these searches' pages of other days.
-        known = index.read()
+        known = newest_rows(wh, SEARCH_DAYS, searches.schema)
         days = _days(known.join(batch.select("search_id"), "search_id", "left_semi"), REQUEST_DAY)
         if not days:
             return
@@ -213,11 +195,35 @@ def run_listing_ingest(spark: SparkSession, source_dir: str, work_dir: str, chec
     far. Unreadable pages stay among the landed ones, with the reason. A small
     index of searches and their days tells which pages to read."""
     wh, stream = Warehouse(spark, work_dir), file_stream(spark, source_dir, SEARCH_PAGE, max_files)
-    index = BatchSink(spark, wh.path("search_days"), stream.select("search_id", F.to_date("requested_at").alias(REQUEST_DAY)).schema,
-                      ["search_id", REQUEST_DAY])
-    query = (stream.writeStream.foreachBatch(_restage_touched_days(wh, index))
+    query = (stream.writeStream.foreachBatch(_restage_touched_days(wh))
                    .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     if not wh.exists(STAGED):
         return spark.createDataFrame([], LISTING)
     return spark.read.schema(LISTING).parquet(wh.path(STAGED)).select(*LISTING.names)
+
+
+# ---------------------------------------------------------------------------
+# Adverts and their texts, as both arrive
+
+def run_missing_texts(spark: SparkSession, listings_dir: str, texts_dir: str, work_dir: str, checkpoint_dir: str,
+                      wait: str = "2 days", max_files: int = 1) -> DataFrame:
+    """(id, first_seen, described_at) for every advert listed so far: its first sighting and the
+    first text scraped within the waiting time after it, NULL if there is none.
+
+    Both folders are read by one stream, so a checkpoint covers them together. Its state holds the
+    earliest sighting of each advert and the times of its texts; what arrives late, in whatever
+    order, still finds its place. :func:`overdue` tells which adverts have waited too long."""
+    seen = file_stream(spark, listings_dir, LISTING, max_files).select("id", "extraction_time_utc", F.lit(None).cast("timestamp").alias("text_time"))
+    texts = file_stream(spark, texts_dir, DESCRIPTION, max_files).select(
+        "id", F.lit(None).cast("timestamp").alias("extraction_time_utc"), F.col("extraction_time_utc").alias("text_time"))
+    known = seen.unionByName(texts).where("id is not null").groupBy("id").agg(
+        F.min("extraction_time_utc").alias("first_seen"), F.collect_set("text_time").alias("text_times"))
+    rows = _run(known, work_dir, checkpoint_dir, ["id"])
+    in_time = F.filter("text_times", lambda t: (t >= F.col("first_seen")) & (t <= F.col("first_seen") + F.expr(f"interval {wait}")))
+    return rows.where("first_seen is not null").select("id", "first_seen", F.array_min(in_time).alias("described_at"))
+
+
+def overdue(adverts: DataFrame, now: Column, wait: str = "2 days") -> DataFrame:
+    """Adverts of :func:`run_missing_texts` without a text whose waiting time is over at ``now``."""
+    return adverts.where(F.col("described_at").isNull() & (F.col("first_seen") + F.expr(f"interval {wait}") < now))

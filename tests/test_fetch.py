@@ -51,6 +51,6 @@ def recovering_client():
 
 
 def test_failed_requests_are_tried_again():
-    assert _fetch(recovering_client(), "u", attempts=3, pause=0.0) == (200, "page", None)
-    assert _fetch(recovering_client(), "u", attempts=1, pause=0.0) == (503, None, None)
-    assert _fetch(recovering_client(), "u", attempts=2, pause=0.0) == (None, None, "ConnectionError: unreachable")
+    assert _fetch(recovering_client(), ("u",), attempts=3, pause=0.0) == (200, "page", None)
+    assert _fetch(recovering_client(), ("u",), attempts=1, pause=0.0) == (503, None, None)
+    assert _fetch(recovering_client(), ("u",), attempts=2, pause=0.0) == (None, None, "ConnectionError: unreachable")

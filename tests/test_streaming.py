@@ -3,6 +3,7 @@
 The raw tables are landed in the test's own scratch folder in two waves; the
 second run restarts from the first run's checkpoint."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from advertlake.operators.relational import consecutive_runs
 from advertlake.plans import layers
 from advertlake.sources.pages import stage_listings
+from advertlake.sources.tables import Warehouse
 from advertlake.streaming import streams
 
 
@@ -77,7 +79,6 @@ def test_listing_ingest(spark, small_dir, scratch_dir):
 def test_listing_ingest_drops_rows_after_a_late_end_page(spark, scratch_dir):
     # Made-up pages: a stray page 2 lands before the empty page 1 that ends
     # its search, so the day first stages a row and then none.
-    import datetime as dt
     import json
     schema = ("page_id bigint, search_id bigint, search_phrase string, search_where string, page_no int, "
               "requested_at timestamp, body string")
@@ -92,18 +93,24 @@ def test_listing_ingest_drops_rows_after_a_late_end_page(spark, scratch_dir):
     assert results == [1, 0]
 
 
-def test_sink_keeps_few_folders_and_the_newest_rows(spark, scratch_dir):
-    schema = spark.createDataFrame([], "id int, value int").schema
-    for run in (range(0, 6), range(5, 11)):  # the second run repeats batch 5, as after a failure
-        sink = streams.BatchSink(spark, scratch_dir, schema, ["id"])
-        for n in run:
-            sink.write(spark.createDataFrame([(0, n), (n + 1, n)], schema), n)
-            assert len(streams.live_batches(n)) <= 1 + n.bit_length()
-    got = sorted(tuple(r) for r in sink.read().collect())
-    assert got == [(0, 10)] + [(n + 1, n) for n in range(11)]
-    assert len(os.listdir(scratch_dir)) <= 7
-
-
-def test_sink_without_batches_is_empty(spark, scratch_dir):
-    schema = spark.createDataFrame([], "id int, value int").schema
-    assert streams.BatchSink(spark, scratch_dir, schema, ["id"]).read().count() == 0
+def test_keyed_table_keeps_the_newest_rows(spark, scratch_dir):
+    wh, schema = Warehouse(spark, scratch_dir), spark.createDataFrame([], "id int, value int").schema
+    assert streams.newest_rows(wh, "t", schema).count() == 0
+    for n in (0, 1, 2, 2, 3, 4):  # a batch is repeated, as after a failure
+        streams.keep_newest(wh, "t", ["id"], buckets=4)(spark.createDataFrame([(0, n), (n + 1, n)] if n != 3 else [], schema), n)
+    assert sorted(tuple(r) for r in streams.newest_rows(wh, "t", schema).collect()) == [(0, 4), (1, 0), (2, 1), (3, 2), (5, 4)]
+
+
+def test_missing_texts_in_any_order(spark, scratch_dir):
+    t = dt.datetime(2024, 5, 1, 12)
+    seen = [("a", t), ("b", t), ("c", t), ("a", t - dt.timedelta(days=1)), ("d", t), (None, t), ("e", t + dt.timedelta(days=9))]
+    texts = [("a", t), ("b", t + dt.timedelta(hours=48)), ("b", t + dt.timedelta(hours=49)), ("c", t - dt.timedelta(seconds=1)), ("d", t + dt.timedelta(hours=49)), ("x", t)]
+    want = {"a": t, "b": t + dt.timedelta(hours=48), "c": None, "d": None, "e": None}
+    for order in (1, -1):
+        base = os.path.join(scratch_dir, str(order))
+        for wave in (slice(0, 3), slice(3, None)):
+            spark.createDataFrame(seen[::order][wave], "id string, extraction_time_utc timestamp").write.mode("append").parquet(f"{base}/seen")
+            spark.createDataFrame(texts[::order][wave], "id string, extraction_time_utc timestamp").write.mode("append").parquet(f"{base}/texts")
+            got = streams.run_missing_texts(spark, f"{base}/seen", f"{base}/texts", f"{base}/work", f"{base}/checkpoint")
+        assert {r["id"]: r["described_at"] for r in got.collect()} == want
+        assert {r["id"] for r in streams.overdue(got, F.lit(t + dt.timedelta(days=3))).collect()} == {"c", "d"}
