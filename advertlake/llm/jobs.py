@@ -62,6 +62,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return benchmarks.find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def unspecific_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that are not looked for, as ordinary text holds them by chance."""
+    return benchmarks.unspecific_items(read_table(spark, folder, "benchmark"))
+
+
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, words before and words dropped because the corpus holds their passage earlier."""
     cleaned = passages.remove_repeated_passages(read_table(spark, folder, "documents"))

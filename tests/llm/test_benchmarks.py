@@ -63,6 +63,15 @@ def test_short_items_are_found_as_written(spark):
     assert sorted(r["item_id"] for r in unspecific_items(items).collect()) == [4, 5]
 
 
+def test_one_share_of_edits_for_every_length(spark):
+    words = "alpha bravo delta gamma omega sigma kappa theta"
+    items = [(n, words[:n].strip()) for n in (19, 29, 36, 40, 46)]
+    edited = [(n, f"before {t[:8]}x{t[9:]} after") for n, t in items]
+    docs, items = spark.createDataFrame(edited, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    own = {(r["doc_id"], r["distance"]) for r in find_benchmark_items(docs, items).where("doc_id = item_id").collect()}
+    assert own == {(29, 1), (36, 1), (40, 1), (46, 1)}  # 5 % of 19 characters are less than one
+
+
 def test_no_items_or_documents(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
