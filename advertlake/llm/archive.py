@@ -15,11 +15,12 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from advertlake.llm.main_text import extract_main_text
 from advertlake.llm.words import slices, utf8
@@ -58,10 +59,21 @@ def payload(record: Record) -> tuple[list[str], bytes]:
     return head.decode("latin-1").split("\r\n"), body
 
 
+def _page(headers: list[str], body: bytes) -> str:
+    """The body as text, by the character set its headers name, UTF-8 if none or an unknown one."""
+    named = re.search(r"(?im)^content-type:[^\n]*charset=[\"']?([\w.:-]+)", "\n".join(headers))
+    try:
+        return body.decode(named[1] if named else "utf-8", "replace")
+    except LookupError:
+        return body.decode("utf-8", "replace")
+
+
 def derived_records(response: Record) -> tuple[Record, Record]:
-    """The metadata and the conversion record of a response."""
-    source, (headers, body) = response[0], payload(response)
-    text = extract_main_text(body.decode("utf-8", "replace")).encode()
+    """The metadata and the conversion record of a response. Digests that the response
+    lacks are taken from its block."""
+    headers, body = payload(response)
+    source = {"WARC-Date": "", "WARC-Target-URI": "", "WARC-Record-ID": "", "WARC-Payload-Digest": digest(body), "WARC-Block-Digest": digest(response[1])} | response[0]
+    text = extract_main_text(_page(headers, body)).encode()
     linked = {"WARC-Date": source["WARC-Date"], "WARC-Target-URI": source["WARC-Target-URI"],
               "WARC-Refers-To": source["WARC-Record-ID"], "WARC-Refers-To-Target-URI": source["WARC-Target-URI"],
               "WARC-Refers-To-Date": source["WARC-Date"]}
@@ -97,32 +109,64 @@ def read_records(data: bytes) -> Iterator[Record]:
         yield headers, block
 
 
+DERIVED = "url string, record_type string, record_id string, refers_to string, payload_digest string, content string, warc binary"
+
+
+def _derived_rows(responses: list[Record]) -> list[pa.Array]:
+    """Columns record_type to warc of DERIVED, two rows per response."""
+    rows = []
+    for response in responses:
+        for record in derived_records(response):
+            headers, block = record
+            source = response[0].get("WARC-Payload-Digest") or digest(payload(response)[1])
+            rows.append((headers["WARC-Type"], headers["WARC-Record-ID"], headers["WARC-Refers-To"], source, block.decode(), write_record(record)))
+    return [pa.array([row[i] for row in rows], kind) for i, kind in enumerate([pa.string()] * 5 + [pa.binary()])]
+
+
+def _twice(column: pa.Array) -> pa.Array:
+    return column.take(pa.array([i for i in range(len(column)) for _ in range(2)], pa.int64()))
+
+
+def archive_records(spark: SparkSession, path: str) -> DataFrame:
+    """(file, record_type, headers, block) of every record in the gzipped archive files of a
+    folder. A file is read by one task; Spark holds files of up to 2 GB."""
+    def run(batches):
+        for batch in batches:
+            for file, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                for headers, block in read_records(data.as_py()):
+                    yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([headers.get("WARC-Type")], pa.string()),
+                                                      pa.array([list(headers.items())], pa.map_(pa.string(), pa.string())), pa.array([block], pa.binary())],
+                                                     ["file", "record_type", "headers", "block"])
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    return files.mapInArrow(run, "file string, record_type string, headers map<string,string>, block binary")
+
+
+def derive_from_responses(records: DataFrame) -> DataFrame:
+    """The metadata and conversion records of the responses among ``records`` (record_type,
+    headers, block), as in :func:`derive_archive`. They keep the responses' own headers, dates,
+    ids and digests."""
+    def run(batches):
+        for part in slices(batches, 64):
+            responses = [(dict(headers), block or b"") for headers, block in zip(part.column(0).to_pylist(), part.column(1).to_pylist())]
+            urls = pa.array([headers.get("WARC-Target-URI") for headers, _ in responses], pa.string())
+            yield pa.RecordBatch.from_arrays([_twice(urls), *_derived_rows(responses)], [c.split()[0] for c in DERIVED.split(", ")])
+    return records.where("record_type = 'response'").select("headers", "block").mapInArrow(run, DERIVED)
+
+
 def derive_archive(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
-    """Two rows per row of ``pages`` (page_id, url, html): its metadata and its
-    conversion record, as (page_id, url, record_type, record_id, refers_to,
-    payload_digest, content, warc). ``content`` is the record's block as text and
-    ``warc`` the whole record as a gzip member; ``date`` is the time of the crawl.
+    """Two rows per row of ``pages`` (page_id, url, html), for pages that were stored without
+    their archive: the metadata and the conversion record, as (page_id, url, record_type,
+    record_id, refers_to, payload_digest, content, warc). ``content`` is the record's block as
+    text and ``warc`` the whole record as a gzip member. They refer to the response that
+    :func:`response_record` makes of the page, with ``date`` as the time of the crawl.
 
     A null html is an empty page and gives an empty text, a null url an empty
     address. Repeated rows give the same records again. Other columns are ignored."""
-    names = ["page_id", "url", "record_type", "record_id", "refers_to", "payload_digest", "content", "warc"]
-
     def run(batches):
         for part in slices(batches, 64):
-            rows = {name: [] for name in names[2:]}
-            for page, url, html in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), utf8(part.column(2))):
-                response = response_record(str(page), url or "", date, html)
-                for record in derived_records(response):
-                    headers, block = record
-                    values = (headers["WARC-Type"], headers["WARC-Record-ID"], headers["WARC-Refers-To"],
-                              response[0]["WARC-Payload-Digest"], block.decode(), write_record(record))
-                    for name, value in zip(names[2:], values):
-                        rows[name].append(value)
-            twice = pa.array([i for i in range(part.num_rows) for _ in range(2)], pa.int64())
-            kinds = [pa.string()] * 5 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays([part.column(0).take(twice), part.column(1).take(twice),
-                                              *(pa.array(v, kind) for v, kind in zip(rows.values(), kinds))], names)
+            responses = [response_record(str(page), url or "", date, html)
+                         for page, url, html in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), utf8(part.column(2)))]
+            yield pa.RecordBatch.from_arrays([_twice(part.column(0)), _twice(part.column(1)), *_derived_rows(responses)],
+                                             ["page_id", *(c.split()[0] for c in DERIVED.split(", "))])
     source = pages.select("page_id", "url", "html")
-    kind = source.schema[0].dataType.simpleString()
-    return source.mapInArrow(run, f"page_id {kind}, url string, record_type string, record_id string, refers_to string, "
-                                  "payload_digest string, content string, warc binary")
+    return source.mapInArrow(run, f"page_id {source.schema[0].dataType.simpleString()}, {DERIVED}")

@@ -145,6 +145,6 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
         return pa.concat_tables(out)
 
     schema = f"anchor_id {id_type}, positive_id {id_type}, positive_score long, negative_id {id_type}, negative_score long"
-    found = _in_tiles(opened, usable, F.lit(0), other_labels, schema)
+    found = _in_tiles(opened, usable, F.col("vec_id").isNotNull(), other_labels, schema)  # one group of all
     return _best(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

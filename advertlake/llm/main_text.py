@@ -30,7 +30,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 BLOCK = frozenset("address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure footer form "
                   "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements that never hold article text.
-SURROUNDING = frozenset("aside audio button canvas datalist dialog embed footer head iframe input label math menu nav noscript object "
+SURROUNDING = frozenset("aside audio button canvas datalist dialog embed footer head iframe input label menu nav noscript object "
                         "option script select style svg template textarea title video".split())
 #: Elements that end by themselves when a block begins or their parent ends.
 LOOSE = frozenset("b big em font i li p small span strong td th tr u dd dt option".split())
@@ -44,20 +44,31 @@ ENDS = ({tag: (frozenset(["p"]), frozenset("button caption object table td templ
         | {tag: (frozenset("tbody td tfoot th thead tr".split()), frozenset(["table"])) for tag in ("tbody", "tfoot", "thead")})
 NO_WORDS, FORM = frozenset(), frozenset(["form"])
 #: Words in a class, id or role that mark a surrounding.
-WORDS = (r"(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|"
+WORDS = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|"
          r"notice|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)")
 SURROUNDING_WORD = re.compile(rf"(?<![^\s_-]){WORDS}(?![^\s_-])", re.I)
 #: Names that say nothing but that.
 SURROUNDING_NAME = re.compile(rf"(?:(?:article|entry|page|post|site)[_-])?{WORDS}(?:[_-](?:area|bar|box|buttons?|links?|list|posts|section|thread))?", re.I)
+#: Sections of reader comments go whatever their length, but an element may also say whether there are any.
+COMMENTS = frozenset("comment comments disqus replies".split())
+COMMENT_STATE = re.compile(r"\S*(?:has|no|with|without)[_-](?:comments?|replies)\S*|\S*(?:comments?|replies)[_-](?:open|closed|enabled|disabled|off|on)(?!\S)", re.I)
+#: Elements of running text. Their names tell what a paragraph is about as often as what it is ("share price"),
+#: so only adverts, notices and single comments count; within a line, not even comments.
+PARAGRAPH = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 p pre td th".split())
+INLINE = frozenset("b code em i span strong".split())
+INLINE_WORDS = frozenset("ad ads advert advertisement advertising banner consent cookie cookies notice promo promotion sponsor sponsored".split())
 #: Standard deviation of the smoothing, in blocks.
 SMOOTHING = 1.0
 
 
 @lru_cache(4096)
-def surrounding_words(names: str) -> tuple[frozenset[str], bool]:
+def surrounding_words(names: str, tag: str = "div") -> tuple[frozenset[str], bool]:
     """Words of a class, id or role that mark a surrounding, and whether one of its names says nothing else."""
+    names = COMMENT_STATE.sub(" ", names)
     words = frozenset(word.lower() for word in SURROUNDING_WORD.findall(names))
-    return words, bool(words) and any(map(SURROUNDING_NAME.fullmatch, names.split()))
+    if tag in PARAGRAPH or tag in INLINE:
+        words &= INLINE_WORDS | (COMMENTS if tag in PARAGRAPH else NO_WORDS)
+    return words, bool(words) and (bool(words & COMMENTS) or any(map(SURROUNDING_NAME.fullmatch, names.split())))
 
 
 class _Span:
@@ -103,7 +114,7 @@ class _Blocks(HTMLParser):
         words, sure = FORM if tag == "form" else NO_WORDS, False
         for name, value in attrs:
             if name in ("class", "id", "role") and value and not marked and tag not in ("html", "body"):
-                more, whole = surrounding_words(value)
+                more, whole = surrounding_words(value, tag if tag in PARAGRAPH or tag in INLINE else "div")
                 if more:
                     words, sure = words | more, sure or whole
             elif name == "hidden" or name == "aria-hidden" and value == "true":

@@ -3,7 +3,7 @@
 import gzip
 import re
 
-from advertlake.llm.archive import derive_archive, derived_records, read_records, response_record, write_record
+from advertlake.llm.archive import archive_records, derive_archive, derive_from_responses, derived_records, read_records, response_record, write_record
 from advertlake.llm.main_text import extract_main_text, page_texts
 
 BODY = [f"Paragraph {i} tells the reader at some length what happened & why it did." for i in range(6)]
@@ -36,8 +36,24 @@ def test_surroundings_longer_than_the_article():
     assert extract_main_text(f"<div>{text * 9}</div><div class='sidebar'><article>Teaser</article></div>") == "\n".join([BODY[1]] * 9)
 
 
+def test_comments_go_whatever_their_length():
+    text, comment = f"<p>{BODY[1]}</p>", "<div><p>Somebody else wrote this.</p></div>"
+    for name in ("js-comments-42", "comments", "post-comment-list", "disqus_thread replies"):
+        for count in (1, 200):
+            assert extract_main_text(f"<article>{text}<div class='{name}'>{comment * count}</div></article>") == BODY[1]
+    for name in ("single comments-open", "has-comments", "no-comments"):
+        assert extract_main_text(f"<body class='{name}'><div class='{name}'><article>{text}</article></div></body>") == BODY[1]
+        assert extract_main_text(f"<article><div class='{name}'>{text}</div><p>End</p></article>") == f"{BODY[1]}\nEnd"
+
+
+def test_the_article_keeps_what_belongs_to_it():
+    html = ("<article><p class='byline'>By A</p><p>Let <math><mi>x</mi></math> be.</p><p class='share price'>It rose.</p><p class='related'>So did B.</p>"
+            "<pre>a = 1 <span class='hljs-comment'># one</span></pre><p class='ad'>Buy</p><p class='cookie-notice'>We use</p></article>")
+    assert extract_main_text(html) == "By A\nLet x be.\nIt rose.\nSo did B.\na = 1 # one"
+
+
 def test_end_tags_left_out():
-    assert extract_main_text("<article><p class=byline>By A<p>Text one<ul><li class=share>Share<li>Text two</ul>Text three</article>") == "Text one\nText two\nText three"
+    assert extract_main_text("<article><p class=ad>Buy<p>Text one<ul><li class=share>Share<li>Text two</ul>Text three</article>") == "Text one\nText two\nText three"
     assert extract_main_text("<article><table><tr><td class=ad>Buy<td>Cell<tr><td>Next</table></article>") == "Cell\nNext"
 
 
@@ -73,3 +89,19 @@ def test_archive_round_trip(spark):
     assert back[2][1].decode() == "Grüße aus dem Text" == rows["conversion"]["content"]
     assert f"source-payload-digest: {response[0]['WARC-Payload-Digest']}\r\n" in back[1][1].decode()
     assert re.search(rb"Content-Length: \d+\r\n\r\n", gzip.decompress(file))
+
+
+def test_archive_files_keep_their_headers(spark, tmp_path):
+    # Made-up crawl: one response in another character set and without digests, and a record that is no response.
+    block = "HTTP/1.1 203 OK\r\nServer: x\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<article><p>Größe</p></article>".encode("latin-1")
+    own = {"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:1>", "WARC-Date": "2024-05-01T00:00:00Z", "WARC-Target-URI": "https://example.org/"}
+    other = response_record("2", "https://example.org/2", "2024-05-02T00:00:00Z", b"<article>Two</article>")
+    (tmp_path / "a.warc.gz").write_bytes(write_record(({"WARC-Type": "warcinfo"}, b"software: x")) + write_record((own, block)))
+    (tmp_path / "b.warc.gz").write_bytes(write_record(other))
+    records = archive_records(spark, str(tmp_path))
+    assert records.count() == 3
+    rows = {(r["refers_to"], r["record_type"]): r for r in derive_from_responses(records).collect()}
+    assert len(rows) == 4 and rows["<urn:uuid:1>", "conversion"]["content"] == "Größe"
+    notes = rows["<urn:uuid:1>", "metadata"]["content"]
+    assert "http-status: HTTP/1.1 203 OK\r\n" in notes and "http-header: Server: x\r\n" in notes
+    assert rows[other[0]["WARC-Record-ID"], "conversion"]["payload_digest"] == other[0]["WARC-Payload-Digest"]
