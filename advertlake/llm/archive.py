@@ -72,7 +72,10 @@ def derived_records(response: Record) -> tuple[Record, Record]:
     """The metadata and the conversion record of a response. Digests that the response
     lacks are taken from its block."""
     headers, body = payload(response)
-    source = {"WARC-Date": "", "WARC-Target-URI": "", "WARC-Record-ID": "", "WARC-Payload-Digest": digest(body), "WARC-Block-Digest": digest(response[1])} | response[0]
+    source = {"WARC-Date": "", "WARC-Target-URI": "", "WARC-Record-ID": ""} | response[0]
+    for name, content in (("WARC-Payload-Digest", body), ("WARC-Block-Digest", response[1])):
+        if name not in source:
+            source[name] = digest(content)
     text = extract_main_text(_page(headers, body)).encode()
     linked = {"WARC-Date": source["WARC-Date"], "WARC-Target-URI": source["WARC-Target-URI"],
               "WARC-Refers-To": source["WARC-Record-ID"], "WARC-Refers-To-Target-URI": source["WARC-Target-URI"],
