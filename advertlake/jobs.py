@@ -482,10 +482,27 @@ def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return loads.rebuild_warehouse(_warehouse(spark, "rebuild"), raw.listings, raw.descriptions, raw.replies)
 
 
+def refresh_report_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's tables with snapshots from 26 April 2024 on."""
+    from advertlake.plans import report
+    return report.refresh_report_tables(_warehouse(spark, "report"), star_from_folder(spark, folder), dt.date(2024, 4, 26))
+
+
 # ---------------------------------------------------------------------------
 # Maintenance
 
 
+def cluster_listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing history stored along a curve over company, place and day: of its files, how many a
+    lookup of the largest recruiter, of one place or of one week reads."""
+    from advertlake.plans import clustering
+    rows = silver_listings(spark, folder).withColumn("day", F.to_date("extraction_time_utc"))
+    stored = _warehouse(spark, "clustered").overwrite(clustering.clustered(rows, ["company", "state", "day"], files=64), "listings")
+    largest = {name: rows.where(F.col(name).isNotNull()).groupBy(name).count().orderBy(F.desc("count"), name).first() for name in ("company", "state")}
+    lookups = {name: (row[0], row[0]) for name, row in largest.items() if row}
+    return clustering.files_to_read(stored, lookups | {"day": (dt.date(2024, 6, 3), dt.date(2024, 6, 9))})
+
+
 def quarantine_bad_listings(spark: SparkSession, folder: str) -> DataFrame:
     from advertlake.plans import maintenance
     wh = _warehouse(spark, "quarantine")

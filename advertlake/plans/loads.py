@@ -48,7 +48,7 @@ DIMENSIONS = ("dim_category", "dim_company", "dim_contract_type", "dim_location"
               "dim_job_description")
 CHECKS = "check_report"
 FIRST_DAY = "first_day"
-RUN_LOG, RUN_MARKS = "run_log", "run_marks"
+RUN_LOG, RUN_MARKS, MERGED_DAYS = "run_log", "run_marks", "merged_days"
 #: Tables that take only new days, with their day partition.
 MARKED = {BRZ_LISTING: DAY, SLVR_LISTING: DAY, FACT: FACT_DAY}
 #: Tables of one current row per advert, with the column that newer rows bring.
@@ -76,7 +76,15 @@ Marks = dict[str, dt.date | None]
 def current_marks(wh: Warehouse) -> Marks:
     """Latest loaded day of each table that takes only new days, or merges them."""
     return {name: wh.latest_day(name, column) for name, column in MARKED.items()} | \
-           {name: day_mark(wh.read_or_none(name), "extraction_time_utc") for name in MERGED}
+           {name: merged_mark(wh, name) for name in MERGED}
+
+
+def merged_mark(wh: Warehouse, name: str) -> dt.date | None:
+    """The latest day merged into a table. Merges log it, so the table, which is not stored
+    by that day, is only scanned if it was filled in another way."""
+    log = wh.read_or_none(MERGED_DAYS)
+    logged = log.where(F.col("table_name") == name).agg(F.max("latest_day")).first()[0] if log is not None else None
+    return logged or day_mark(wh.read_or_none(name), "extraction_time_utc")
 
 
 def run_marks(wh: Warehouse, run_id: str) -> Marks:
@@ -125,6 +133,10 @@ def merge_by_id(wh: Warehouse, name: str, staged: DataFrame, marks: Marks | None
         newest = layers.fold_latest(held.drop(FIRST_DAY).unionByName(staged), MERGED[name])
         merged = newest.join(held.select("id", FIRST_DAY), "id", "left").withColumn(FIRST_DAY, F.coalesce(FIRST_DAY, own_day))
     wh.replace_partitions(merged, name, [FIRST_DAY])
+    # A merge that stops before this line is done again from the older mark, with the same result.
+    latest = day_mark(staged, "extraction_time_utc")
+    if latest is not None:
+        wh.append(wh.spark.createDataFrame([(name, latest)], "table_name string, latest_day date").coalesce(1), MERGED_DAYS)
 
 
 def load_bronze_descriptions(wh: Warehouse, staged: DataFrame, marks: Marks | None = None) -> None:

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,15 @@ class Warehouse:
         writer.parquet(self.path(name))
         return self.read(name)
 
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table by what ``change`` makes of it. The new rows are complete in a
+        folder of their own before the old ones go."""
+        staging = self.path(f"{name}-{uuid.uuid4().hex[:12]}")
+        rows = change(self.read(name))
+        rows.write.parquet(staging)
+        self.overwrite(self.spark.read.schema(rows.schema).parquet(staging), name)
+        remove_own_folder(self.spark, staging)
+
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         writer = laid_out(df, partition_by).write.mode("append")
         if partition_by:
