@@ -204,10 +204,11 @@ def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with sequence_id and offset: where each piece lies. Pieces need
     doc_id, piece and length (from 1 to ``room``); a sequence's pieces follow each
     other without a gap from offset 0. The table is read several times, so pass
-    a stored one. Repeated rows are packed as often as they occur."""
+    a stored one. Repeated rows are packed as often as they occur. Other columns stay
+    as they are, but for earlier ones named sequence_id or offset."""
     spark = pieces.sparkSession
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)).cast("int")
-    placed = pieces.withColumn("part", part)
+    placed = pieces.select("doc_id", "piece", F.col("length").cast("long").alias("length"), F.struct("*").alias("row"), part.alias("part"))
     sizes = stored(placed.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")), "piece-lengths")
     # At most one row per possible length reaches the driver.
     histogram = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -231,7 +232,8 @@ def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS) -> DataFrame:
                    .withColumn("step", F.floor(F.col("rank") / F.col("width")))
     found = ranked.join(F.broadcast(places), ["length", "step"]) \
                   .where((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
-    return found.select(*pieces.columns, (F.col("rank") + F.col("shift")).alias("sequence_id"), "offset")
+    given = [F.col("row")[c].alias(c) for c in pieces.columns if c not in ("sequence_id", "offset")]
+    return found.select(*given, (F.col("rank") + F.col("shift")).alias("sequence_id"), "offset")
 
 
 def sequence_ids(pieces: DataFrame, packed: DataFrame) -> DataFrame:

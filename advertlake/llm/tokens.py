@@ -8,6 +8,7 @@ it has met, up to a bound, and only encodes new ones.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -44,7 +45,8 @@ def _byte_letters() -> str:
 
 class WordBpe:
     """Encodes with word_bpe_49k.json exactly as the tokenizers library does with
-    add_special_tokens=False; strings of special tokens are ordinary text."""
+    add_special_tokens=False: none are added, but a text that spells one, such as
+    ``<|endoftext|>``, gets its id."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -57,6 +59,8 @@ class WordBpe:
         self._simple = regex.compile("[\x21-\x7e¡-¬®-įı-ɏ]+").fullmatch
         self._letters = _byte_letters()
         self._ids = [i.to_bytes(4, "little") for i in range(self._whole.get_vocab_size())]
+        special = {token.content.encode(): self._ids[i] for i, token in self._whole.get_added_tokens_decoder().items()}
+        self._special, self._at_special = special, re.compile(b"(" + b"|".join(map(re.escape, special)) + b")").split if special else None
         self._parts = WordMemory(self._part)
         self._words = WordMemory(self._word)
 
@@ -74,6 +78,8 @@ class WordBpe:
     def encode(self, text: bytes) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
         words = self._words
+        if any(token in text for token in self._special):
+            return b"".join([self._special.get(part) or b"".join([words[w] for w in part.split()]) for part in self._at_special(text)])
         return b"".join([words[w] for w in text.split()])
 
 

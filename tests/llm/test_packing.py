@@ -44,8 +44,7 @@ def test_sequences_hold_all_documents(spark):
     from tokenizers import Tokenizer
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    texts = [None, "", "a", "Some Text, with 123 marks!!", "ÀÉ straße ΟΔΟΣ ﬁ é <|endoftext|>", "\x85 x y", "don't we'LL",
+    texts = [None, "", "a", "Some Text, with 123 marks!!", "ÀÉ straße ΟΔΟΣ ﬁ é <|endoftext|>", "\x85 x y", "don't we'LL", "a<|startoftext|><|endoftext|> B<|ENDOFTEXT|>x <|endoftext",
              "lorem ipsum dolor " * 9000] + [f"short text {i} " * (i % 40) for i in range(300)]
     texts += texts[:4]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, length string")
@@ -62,6 +61,15 @@ def test_sequences_hold_all_documents(spark):
     assert len(tokens) <= -(-sum(map(len, want)) // 512) + 1
 
 
+def test_columns_of_any_name_stay(spark):
+    names = ["low", "part", "step", "rank", "width", "n", "before", "row", "offset"]
+    pieces = spark.createDataFrame([(i, 0, 5 + i % 7, *[f"{name}{i}" for name in names]) for i in range(40)],
+                                   f"doc_id long, piece int, length long, {', '.join(f'{name} string' for name in names)}")
+    packed = pack(pieces, room=16)
+    assert packed.columns == ["doc_id", "piece", "length", *names[:-1], "sequence_id", "offset"]
+    assert all(r[name] == f"{name}{r['doc_id']}" for r in packed.collect() for name in names[:-1])
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "same words"), (1, "same words"), (1, "same words")], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
