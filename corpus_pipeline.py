@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept and th
 folder of tables, and returns documents with the same columns; the last returns
 where each document's tokens lie in the training sequences. Between stages the
 documents are written to Parquet, so a lost executor repeats one stage at most.
+
+All stages take null and empty texts, rows without a doc_id, repeated rows, an empty
+table and further columns of any name. A null text is treated as an empty one.
 """
 
 from __future__ import annotations
@@ -17,28 +20,28 @@ from advertlake.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts. Empty texts are scored like others."""
     model = jobs.learned_model(docs, read_table(spark, folder, "labels"))
     return quality_model.accepted_documents(docs, model, jobs.QUALITY_THRESHOLD)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that many of them share."""
+    """Documents without the lines that many of them share; no document is dropped."""
     return lines.drop_shared_lines(docs, counts=False).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates. Empty texts are a group."""
     return simhash.keep_one_per_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; empty texts hold none."""
     return benchmarks.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's token pieces and their places in training sequences."""
+    """Each document's token pieces and their places in training sequences. An empty text is its end mark alone."""
     return jobs.pack_table(docs)
 
 
