@@ -10,7 +10,8 @@ Parquet tables). Every step is safe to run again:
   stays in the day partition it first came to, so a merge only writes the
   partitions that hold one of its adverts;
 * exploded skills are appended only for ids not yet exploded;
-* dimensions, bridge and check report are rebuilt in full.
+* dimensions and bridge are rebuilt in full;
+* checks read the sightings of new days only and keep their results by day.
 
 A run log records the steps each load has finished, so a load stopped midway
 resumes at its first unfinished step (:func:`run_daily_load` with the same
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from advertlake.operators.incremental import day_mark
 from advertlake.operators.relational import union_all
 from advertlake.plans import calendar as cal
-from advertlake.plans import layers, quality, star
+from advertlake.plans import day_checks, layers, quality, star
 from advertlake.plans.star import Star
 from advertlake.schemas import DESCRIPTION, LISTING_COLUMNS, SKILL_REPLY
 from advertlake.sources.tables import Warehouse
@@ -204,11 +205,24 @@ def stored_star(wh: Warehouse) -> Star:
                 dim_job_description=wh.read("dim_job_description"), bridge_job_skill=wh.read(BRIDGE))
 
 
-def run_all_checks(wh: Warehouse) -> DataFrame:
-    """All 25 checks over the stored tables; the report is written and returned."""
-    report = quality.run_checks(stored_star(wh), wh.read(BRZ_LISTING).drop(DAY), wh.read(BRZ_DESCRIPTION),
-                                wh.read(BRZ_SKILLS), silver_listings_table(wh))
-    return wh.overwrite(report, CHECKS)
+def run_all_checks(wh: Warehouse, marks: Marks | None = None) -> DataFrame:
+    """All 25 checks over the stored tables; the report is written and returned. Given the
+    marks of a load, sightings are only read of days after them and of days not yet
+    checked; earlier results stand for the others. Without marks all days are checked."""
+    stored = set().union(*[wh.days(name, column) for name, column in MARKED.items()])
+    if marks is not None and all(marks[name] for name in MARKED):
+        first_mark = min(marks[name] for name in MARKED)
+        stored -= {day for day in day_checks.checked_days(wh) if day is not None and day <= first_mark}
+    else:
+        day_checks.forget(wh)
+    days = sorted(stored)
+
+    def of_days(name: str) -> DataFrame:
+        column = F.col(MARKED[name])
+        return wh.read(name).where(column.isin(days) | column.isNull())
+    whole, descriptions, replies = stored_star(wh), wh.read(BRZ_DESCRIPTION), wh.read(BRZ_SKILLS)
+    day_checks.check_days(wh, days, whole.with_fact(of_days(FACT)), of_days(BRZ_LISTING), descriptions, replies, of_days(SLVR_LISTING))
+    return wh.overwrite(day_checks.report(wh, whole, descriptions, replies), CHECKS)
 
 
 # ---------------------------------------------------------------------------
@@ -255,7 +269,7 @@ STEPS: list[tuple[str, Callable[[Warehouse, DailyInputs, Marks], object]]] = [
     ("silver_descriptions", lambda wh, *_: load_silver_descriptions(wh)),
     ("silver_skills", lambda wh, *_: load_silver_skills(wh)),
     ("star", lambda wh, _, marks: load_star(wh, marks)),
-    ("checks", lambda wh, *_: run_all_checks(wh)),
+    ("checks", lambda wh, _, marks: run_all_checks(wh, marks)),
 ]
 STEP_NAMES = [name for name, _ in STEPS]
 
@@ -317,6 +331,7 @@ def backfill_day(wh: Warehouse, staged: DataFrame, day: dt.date) -> DataFrame:
     history; the cleaned layer and the fact then rebuild that partition from
     it. A layer left without rows for the day keeps none of its old ones; other
     days are never rewritten. Returns the fact rows of ``day``."""
+    day_checks.forget(wh, day)
     source = staged.select(*LISTING_COLUMNS).where(F.to_date("extraction_time_utc") == F.lit(day))
     wh.replace_day(with_day(source), BRZ_LISTING, DAY, day)
     history = wh.read(BRZ_LISTING).where(F.col(DAY) == F.lit(day)).drop(DAY)
@@ -364,6 +379,7 @@ def rebuild_warehouse(wh: Warehouse, listings: DataFrame, descriptions: DataFram
     """Full refresh after a change of rules: write every cleaned and star table
     anew from raw history, nothing of the old contents left, then run all checks.
     Returns (table_name, row_count, distinct_keys) of what was written."""
+    day_checks.forget(wh)
     wh.overwrite(with_day(layers.silver_listings(listings)), SLVR_LISTING, [DAY])
     wh.overwrite(layers.silver_descriptions(layers.bronze_descriptions(descriptions)), SLVR_DESCRIPTION)
     wh.overwrite(layers.silver_skills(layers.bronze_skills(replies)), SLVR_SKILLS)

@@ -92,17 +92,22 @@ def check_coverage(listings: DataFrame, descriptions: DataFrame, replies: DataFr
     return union_all(missing(descriptions, "description"), missing(replies, "skill"))
 
 
+def _total(df: DataFrame, check: str) -> DataFrame:
+    return (df.agg(F.count(F.lit(1)).alias("violations")).where(F.col("violations") > 0)
+              .select(F.lit(check).alias("check"), "violations"))
+
+
+def bridge_without_skill(star: Star) -> DataFrame:
+    """Bridge rows whose skill has no dimension row."""
+    return star.bridge_job_skill.select("skill_key").join(
+        star.dim_skill.select("skill_key").where(F.col("skill_key").isNotNull()), "skill_key", "left_anti")
+
+
 def check_bridge(star: Star) -> DataFrame:
     """Fact rows whose job has no bridge row; bridge rows whose skill has no
     dimension row."""
     no_bridge = star.fact.select("job_key").join(star.bridge_job_skill.select("job_key"), "job_key", "left_anti")
-    no_skill = star.bridge_job_skill.select("skill_key").join(
-        star.dim_skill.select("skill_key").where(F.col("skill_key").isNotNull()), "skill_key", "left_anti")
-
-    def count(df: DataFrame, check: str) -> DataFrame:
-        return (df.agg(F.count(F.lit(1)).alias("violations")).where(F.col("violations") > 0)
-                  .select(F.lit(check).alias("check"), "violations"))
-    return union_all(count(no_bridge, "fact_without_skill"), count(no_skill, "bridge_without_skill"))
+    return union_all(_total(no_bridge, "fact_without_skill"), _total(bridge_without_skill(star), "bridge_without_skill"))
 
 
 def reconcile_counts(a: DataFrame, b: DataFrame, keys: list[str], day: str, a_name: str, b_name: str) -> DataFrame:
@@ -130,29 +135,43 @@ def reconcile_silver_fact(silver: DataFrame, fact: DataFrame) -> DataFrame:
     return reconcile_counts(s, f, ["id", "day"], "day", "silver", "fact")
 
 
-def run_checks(star: Star, bronze_listings: DataFrame, bronze_descriptions: DataFrame,
-               bronze_replies: DataFrame, silver_listings: DataFrame) -> DataFrame:
-    """All 25 checks as (check, violations, passed), one row each.
-
-    Each check runs once and its rows are counted by name; the expected names are
-    a fixed list, so a passing check still has its row."""
-    def rows(df: DataFrame, name, violations=None) -> DataFrame:
-        count = F.lit(1) if violations is None else F.col(violations)
-        return df.select(name.alias("check"), count.cast("long").alias("violations"))
-
-    kind_of_key = F.concat_ws("_", "kind", F.expr("substring(dimension, 5)"))
-    found = union_all(
-        rows(check_dimension_keys(star), kind_of_key),
-        rows(check_grains(star, bronze_listings), F.concat(F.lit("grain_"), "check")),
-        rows(check_foreign_keys(star), F.concat(F.lit("fk_"), "check")),
-        rows(check_coverage(bronze_listings, bronze_descriptions, bronze_replies), F.concat(F.lit("coverage_"), "check"), "violations"),
-        rows(check_bridge(star), F.lit("bridge"), "violations"),
-        rows(reconcile_bronze_silver(bronze_listings, silver_listings), F.lit("reconcile_bronze_silver")),
-        rows(reconcile_silver_fact(silver_listings, star.fact), F.lit("reconcile_silver_fact")))
+def _rows(df: DataFrame, name, violations=None) -> DataFrame:
+    """Violations as (check, violations) to be summed by name."""
+    count = F.lit(1) if violations is None else F.col(violations)
+    return df.select(name.alias("check"), count.cast("long").alias("violations"))
+
+
+def _key_checks(star: Star) -> DataFrame:
+    return _rows(check_dimension_keys(star), F.concat_ws("_", "kind", F.expr("substring(dimension, 5)")))
+
+
+def check_members(star: Star) -> DataFrame:
+    """(check, violations) of the checks that read dimensions and bridge only."""
+    pairs = check_grain(star.bridge_job_skill, [F.col("job_key"), F.col("skill_key")], "bridge")
+    return union_all(_key_checks(star), _rows(pairs, F.lit("grain_bridge")), _rows(_total(bridge_without_skill(star), "bridge"), F.col("check"), "violations"))
+
+
+def report(found: DataFrame) -> DataFrame:
+    """(check, violations, passed), one row for each of the 25 checks, from (check,
+    violations) rows. The names are a fixed list, so a passing check still has its row."""
     names = [f"{kind}_{d}" for d in DIMENSIONS for kind in ("unique", "not_null")]
     names += [f"grain_{g}" for g in ("bridge", "bronze_listing", "fact")] + [f"fk_{check}" for check, _, _ in FOREIGN_KEYS]
     names += ["coverage_description", "coverage_skill", "bridge", "reconcile_bronze_silver", "reconcile_silver_fact"]
-    listed = star.fact.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("check"))
-    report = listed.join(found.groupBy("check").agg(F.sum("violations").alias("violations")), "check", "left")
-    report = report.select("check", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
-    return report.withColumn("passed", F.col("violations") == 0)
+    listed = found.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("check"))
+    counted = listed.join(found.groupBy("check").agg(F.sum("violations").alias("violations")), "check", "left")
+    counted = counted.select("check", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
+    return counted.withColumn("passed", F.col("violations") == 0)
+
+
+def run_checks(star: Star, bronze_listings: DataFrame, bronze_descriptions: DataFrame,
+               bronze_replies: DataFrame, silver_listings: DataFrame) -> DataFrame:
+    """All 25 checks as (check, violations, passed), one row each. Each check runs
+    once over all rows."""
+    return report(union_all(
+        _key_checks(star),
+        _rows(check_grains(star, bronze_listings), F.concat(F.lit("grain_"), "check")),
+        _rows(check_foreign_keys(star), F.concat(F.lit("fk_"), "check")),
+        _rows(check_coverage(bronze_listings, bronze_descriptions, bronze_replies), F.concat(F.lit("coverage_"), "check"), "violations"),
+        _rows(check_bridge(star), F.lit("bridge"), "violations"),
+        _rows(reconcile_bronze_silver(bronze_listings, silver_listings), F.lit("reconcile_bronze_silver")),
+        _rows(reconcile_silver_fact(silver_listings, star.fact), F.lit("reconcile_silver_fact"))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from advertlake.plans.day_checks import forget
 from advertlake.plans.loads import BRIDGE, DAY, DIMENSIONS, FACT, FACT_DAY, SLVR_DESCRIPTION, SLVR_LISTING, SLVR_SKILLS
 from advertlake.plans.star import Star
 from advertlake.plans.vocabulary import plain
@@ -51,6 +52,7 @@ def remove_company_adverts(wh: Warehouse, company: str, dry_run: bool = False) -
     if dry_run or ids.isEmpty():
         after = {name: rows.count() for name, rows in (kept | built).items()}
     else:
+        forget(wh)
         for name, rows in built.items():
             wh.overwrite(rows, name)
         for name in BY_ADVERT:

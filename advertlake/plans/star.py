@@ -140,6 +140,10 @@ class Star:
             members[name] = value
         return value
 
+    def with_fact(self, fact: DataFrame) -> Star:
+        """The same star with other fact rows, such as those of some days."""
+        return Star(**(self._members | {"fact": fact}))
+
     @classmethod
     def build(cls, silver_listings, silver_descriptions, silver_skills, description_ids=None) -> Star:
         """The star over the cleaned layer. Each argument is a DataFrame or a

@@ -126,12 +126,16 @@ class Warehouse:
         folders = [os.path.join(self.path(name), f"{column}={day.isoformat()}") for day in days]
         return self.spark.read.option("basePath", self.path(name)).parquet(*folders)
 
-    def latest_day(self, name: str, column: str) -> dt.date | None:
-        """The latest day among a table's day partitions, read from their names:
-        no row is scanned. None for an absent or empty table."""
+    def days(self, name: str, column: str) -> set[dt.date]:
+        """The days of a table's day partitions, read from their names: no row is
+        scanned. Empty for an absent table."""
         fs, p = _hadoop_fs(self.spark, self.path(name))
         if not fs.exists(p):
-            return None
+            return set()
         names = [e.getPath().getName() for e in fs.listStatus(p)]
         days = [n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")]
-        return max((dt.date.fromisoformat(d) for d in days if not d.startswith("__")), default=None)
+        return {dt.date.fromisoformat(d) for d in days if not d.startswith("__")}
+
+    def latest_day(self, name: str, column: str) -> dt.date | None:
+        """The latest day among a table's day partitions; None for an absent or empty table."""
+        return max(self.days(name, column), default=None)
