@@ -91,7 +91,8 @@ def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts, vocabulary measures and verdict of the quality rules for every document."""
-    return quality_rules.apply_quality_rules(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
+    vocabularies = [vocabulary(name) for name in ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")]
+    return quality_rules.apply_quality_rules(read_table(spark, folder, "documents"), vocabularies)
 
 
 def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Token ids of whole texts with public vocabularies, fast enough for a corpus.
 
-Both vocabularies used here treat the words of a text one by one, so the ids of
+The vocabularies used here treat the words of a text one by one, so the ids of
 a text are those of its words in a row. Each worker remembers the ids of words
 it has met, up to a bound, and only encodes new ones.
 """
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from functools import lru_cache
@@ -20,6 +21,9 @@ MEMORY_WORDS = 1_000_000
 #: The split pattern that word_bpe_49k.json declares.
 WORD_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+#: The split pattern that belongs to the byte-level vocabularies of ranks.
+RANKS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 class WordMemory(dict):
     """word -> result of ``encode``, filled on demand and emptied when full."""
@@ -99,6 +103,33 @@ class PieceBpe:
         return np.frombuffer(b"".join([known[w] for w in words]), "<u2")
 
 
+class ByteBpe:
+    """Ids of words with a byte-level vocabulary of ranks (``.tiktoken``). They are those of
+    the words separated by single spaces, with one before the first."""
+
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        model = Encoding(os.path.basename(path), pat_str=RANKS_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.is_byte = np.zeros(max(ranks.values()) + 1, bool)
+        self.is_byte[[rank for token, rank in ranks.items() if not _is_text(token)]] = True
+        self._words = WordMemory(lambda word: np.array(model.encode_ordinary(" " + word.decode()), "<u2").tobytes())
+
+    def encode(self, words: list[bytes]) -> np.ndarray:
+        known = self._words
+        return np.frombuffer(b"".join([known[w] for w in words]), "<u2")
+
+
+def _is_text(token: bytes) -> bool:
+    """Whether a token holds whole characters, not bytes of a character it lacks."""
+    try:
+        token.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
 @lru_cache(maxsize=2)
 def word_bpe(path: str) -> WordBpe:
     return WordBpe(path)
@@ -109,6 +140,16 @@ def piece_bpe(path: str) -> PieceBpe:
     return PieceBpe(path)
 
 
+@lru_cache(maxsize=2)
+def byte_bpe(path: str) -> ByteBpe:
+    return ByteBpe(path)
+
+
+def subwords(path: str) -> PieceBpe | ByteBpe:
+    """The vocabulary of a file, by its ending: ``.tiktoken`` ranks or a sentencepiece model."""
+    return byte_bpe(path) if path.endswith(".tiktoken") else piece_bpe(path)
+
+
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
