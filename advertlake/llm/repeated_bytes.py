@@ -9,7 +9,8 @@ sorted. Few suffixes need sorting, and never all in one place:
    piece; that hash names the piece's group. Equal windows always meet in one group.
 3. Groups found in one document only end here, which is most of the corpus. A piece whose
    whole content also stands in an earlier document is repeated as it is.
-4. What is left are pieces that differ but may share windows. Their groups are sorted by
+4. What is left are pieces that differ but may share windows. Suffixes whose window no other
+   document seems to hold, by its hash, are left out; the others are sorted group by group in
    :func:`sorted_suffixes`: a merge sort that finds how far two suffixes agree by binary
    search over prefix hashes, and whose order is then checked byte by byte.
 5. A group with too many different pieces for one task is settled by an aggregation over its
@@ -37,8 +38,8 @@ PREFIX = 16
 PIECE = 50
 #: Bytes of text hashed at a time.
 BLOCK = 1 << 18
-#: Most different pieces of one group that a task sorts.
-GROUP_ROWS = 5000
+#: Most different pieces of one group that a task sorts: about as much text as it gathers anyway.
+GROUP_ROWS = 40_000
 #: Text that a task gathers before it sorts the suffixes of complete groups.
 BATCH_BYTES = 4_000_000
 
@@ -61,6 +62,27 @@ def _runs(data: np.ndarray) -> np.ndarray:
     return runs
 
 
+def _window_hashes(runs: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hash of the window that starts at each place, from the hashes of the runs it is made of."""
+    return _joined(_joined(runs[at], runs[at + 16]), _joined(runs[at + 32], runs[at + 34]))
+
+
+def _found_in_several(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Places of the hashes that more than one document has. Hashes are compared without their
+    lowest bits, which hold the place while sorting, so a few places too many may be named."""
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    ordered = np.sort((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64))
+    place, hashes = (ordered & low).astype(np.int64), ordered & ~low
+    again = hashes[1:] == hashes[:-1]
+    repeated = np.append(again, False) | np.append(False, again)
+    place, hashes = place[repeated], hashes[repeated]
+    if not len(place):
+        return place
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    several = np.minimum.reduceat(doc[place], first) < np.maximum.reduceat(doc[place], first)
+    return place[np.repeat(several, np.diff(np.append(first, len(place))))]
+
+
 def pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, first window, windows, group, content) of each piece of the texts."""
     found, held, size = [], [], 0
@@ -103,10 +125,7 @@ def _pieces_of_blocks(blocks: list[tuple[int, int, bytes]]) -> tuple[np.ndarray,
     inside = starts < ends[block] - WINDOW + 1
     starts, sizes, block = starts[inside], sizes[inside], block[inside]
 
-    def window(at: np.ndarray) -> np.ndarray:
-        return _joined(_joined(runs[at], runs[at + 16]), _joined(runs[at + 32], runs[at + 34]))
-
-    content = _joined(_joined(window(starts), window(starts + sizes - 1)), sizes.astype(np.uint64))
+    content = _joined(_joined(_window_hashes(runs, starts), _window_hashes(runs, starts + sizes - 1)), sizes.astype(np.uint64))
     text, first = np.array([b[0] for b in blocks]), np.array([b[1] for b in blocks])
     return text[block], first[block] + starts - (ends - lengths)[block], sizes, least[starts].view(np.int64), content.view(np.int64)
 
@@ -250,13 +269,11 @@ def _sort_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (group, doc, content, bytes) sorted by group to the ranges of repeated windows."""
     def solve(rows: pa.Table) -> pa.RecordBatch:
         data, at, row, place = _windows_of(rows)
+        # Equal windows have equal hashes, so only suffixes whose window several documents seem to hold need sorting.
+        likely = _found_in_several(_window_hashes(_runs(data), at), rows["doc"].to_numpy()[row])
+        at, row, place = at[likely], row[likely], place[likely]
         group, doc = rows["group"].to_numpy()[row], rows["doc"].to_numpy()[row]
-        # Equal windows also have their group's run of bytes at the same place.
-        runs = _runs(data)
-        marks = np.flatnonzero(np.isin(runs, np.unique(rows["group"].to_numpy()).view(np.uint64)))
-        ahead = marks[np.minimum(np.searchsorted(marks, at), len(marks) - 1)] - at
-        bucket = _joined(group.view(np.uint64), ahead.astype(np.uint64))
-        order, same = sorted_suffixes(data, at, bucket)
+        order, same = sorted_suffixes(data, at, group.view(np.uint64))
         starts = np.flatnonzero(~same)
         earliest = np.minimum.reduceat(doc[order], starts)[np.cumsum(~same) - 1] if len(order) else doc
         found = order[doc[order] > earliest]

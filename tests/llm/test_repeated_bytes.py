@@ -1,6 +1,7 @@
 """Repeated bytes against a direct search over all windows; texts are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from advertlake.llm import repeated_bytes
@@ -65,6 +66,22 @@ def test_suffixes_are_sorted_even_if_hashes_collide():
         assert same.tolist() == [False] + [a == b for a, b in zip(text, text[1:])]
 
 
+def test_only_suffixes_that_may_repeat_are_sorted(monkeypatch):
+    """Of two pieces that share 60 bytes and 200 that share nothing, 11 suffixes each repeat."""
+    rng, sizes = np.random.default_rng(8), []
+
+    def counted(data, at, bucket):
+        sizes.append(len(at))
+        return sorted_suffixes(data, at, bucket)
+    monkeypatch.setattr(repeated_bytes, "sorted_suffixes", counted)
+    shared = rng.bytes(60)
+    held = [shared + rng.bytes(39), rng.bytes(39) + shared] + [rng.bytes(99) for _ in range(200)]
+    n = len(held)
+    rows = pa.RecordBatch.from_arrays([pa.array([5] * n), pa.array(range(n)), pa.array(range(n)), pa.array(held, pa.binary())], ["group", "doc", "content", "bytes"])
+    found = [r for part in repeated_bytes._sort_groups([rows]) for r in part.to_pylist()]
+    assert found == [{"doc": 1, "content": 1, "start": 39, "windows": 11}] and sizes == [22]
+
+
 def test_odd_rows(spark):
     text = "".join(f"word{i} " for i in range(30))
     rows = [(4, text), (4, text), (None, text), (None, text), (7, f"{text}more"), (9, "long " * 300_000), (4, text[:100])]
