@@ -173,7 +173,8 @@ def maintain_table(spark: SparkSession, table: str, rule: RetentionRule | None =
             staging = run_dir(spark, "maintenance")
             kept.select(*rows.columns).write.parquet(staging)
             with _overwrite_mode(spark, "static"):
-                spark.read.schema(rows.schema).parquet(staging).repartition(due[0]["__wanted"]) \
+                # Stored files are joined as they are: a shuffled row takes many times its space in a file.
+                spark.read.schema(rows.schema).parquet(staging).coalesce(due[0]["__wanted"]) \
                      .write.insertInto(table, overwrite=True)
             remove_own_folder(spark, staging)
     return sum(s["__rows"] for s in found), sum(s["__lost"] for s in found)

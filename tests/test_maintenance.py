@@ -65,3 +65,13 @@ def test_clone_copies_missing_tables_only(spark, database, scratch_dir):
     got = sorted(map(tuple, clone_database(spark, database, target).collect()))
     assert got == [("days", 7, True, 7), ("held", 7, False, 0)]
     assert contents(spark, f"{target}.days") == contents(spark, f"{database}.days")
+
+
+def test_merged_files_take_stored_files_as_they_are(spark, database):
+    table = f"{database}.numbers"
+    spark.range(0, 80_000, 1, 8).selectExpr("id", "id div 10000 as stored_file").write.saveAsTable(table)
+    size = sum(r[0] for r in spark.table(table).select("_metadata.file_path", "_metadata.file_size").distinct().select("file_size").collect())
+    assert maintain_table(spark, table, file_bytes=size // 2 + 1) == (80_000, 0)
+    spark.catalog.refreshTable(table)
+    places = spark.table(table).select("_metadata.file_path", "stored_file").distinct().collect()
+    assert len({r[0] for r in places}) == 2 and len(places) == 8
