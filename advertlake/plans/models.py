@@ -74,10 +74,10 @@ def salary_estimates(current: DataFrame, skills: DataFrame, reg: float = 0.1) ->
 
 def description_words(texts: DataFrame) -> DataFrame:
     """Distinct (id, word) of each text: runs of letters, digits, + # .
-    (lower-cased), the units skill names are written in."""
-    pieces = texts.select("id", text_pieces(F.lower("text")).alias("p"))
-    words = pieces.select("id", F.explode(F.array_distinct(F.filter("p", lambda w: w.rlike(TERM_START)))).alias("word"))
-    return words
+    (lower-cased), the units skill names are written in. Other columns stay."""
+    others = [c for c in texts.columns if c != "text"]
+    pieces = texts.select(*others, text_pieces(F.lower("text")).alias("p"))
+    return pieces.select(*others, F.explode(F.array_distinct(F.filter("p", lambda w: w.rlike(TERM_START)))).alias("word"))
 
 
 def train_skill_tagger(texts: DataFrame, skills: DataFrame, min_docs: int = 5,
@@ -86,9 +86,11 @@ def train_skill_tagger(texts: DataFrame, skills: DataFrame, min_docs: int = 5,
     holding ``word`` (at least ``min_docs``), the share whose reply lists
     ``skill`` is ``precision`` (at least ``min_precision``)."""
     words = description_words(texts)
-    labels = skills.where(F.col("skill") != "").select("id", "skill").distinct()
+    labels = skills.where(F.col("skill") != "").groupBy("id").agg(F.collect_set("skill").alias("skills"))
     doc_freq = words.groupBy("word").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= min_docs)
-    together = words.join(labels, "id").groupBy("word", "skill").agg(F.count(F.lit(1)).alias("both"))
+    # Texts meet their skills before they are cut into words, so no table of words is sorted by advert.
+    labelled = description_words(texts.join(labels, "id")).select("word", F.explode("skills").alias("skill"))
+    together = labelled.groupBy("word", "skill").agg(F.count(F.lit(1)).alias("both"))
     rules = together.join(doc_freq, "word").withColumn("precision", F.col("both") / F.col("docs"))
     return rules.where(F.col("precision") >= min_precision).select("word", "skill", "docs", "precision")
 
