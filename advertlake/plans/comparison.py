@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertlake.operators.checksums import differing_days, on_days
+from advertlake.operators.checksums import differing_days, on_days, row_hash
 from advertlake.operators.relational import union_all
 from advertlake.plans.maintenance import base_tables
 
@@ -22,8 +22,11 @@ def compare_tables(first: DataFrame, second: DataFrame, time_column: str) -> Dat
     for name in set(columns) - set(b.columns):
         b = b.withColumn(name, F.lit(None).cast(a.schema[name].dataType))
     changed = differing_days(a, b, "__day", columns)
-    signed = on_days(a, changed, "__day").withColumn("__sign", F.lit(1)).unionByName(on_days(b, changed, "__day").withColumn("__sign", F.lit(-1)))
-    surplus = signed.groupBy(*columns).agg(F.sum("__sign").alias("__n")).where("__n != 0")
+    # Two hashes stand for a row, 128 bits together: whole rows are read but not sent.
+    prints = ["__day", row_hash(columns, 1).alias("__first"), row_hash(columns, 2).alias("__second")]
+    signed = on_days(a, changed, "__day").select(*prints, F.lit(1).alias("__sign")).unionByName(
+        on_days(b, changed, "__day").select(*prints, F.lit(-1).alias("__sign")))
+    surplus = signed.groupBy("__day", "__first", "__second").agg(F.sum("__sign").alias("__n")).where("__n != 0")
     unmatched = surplus.groupBy(F.col("__day").alias("day")).agg(
         F.sum(F.greatest(F.col("__n"), F.lit(0))).alias("only_in_first"), F.sum(F.greatest(-F.col("__n"), F.lit(0))).alias("only_in_second"))
     return changed.join(unmatched, F.col("__day").eqNullSafe(F.col("day"))).select(

@@ -132,3 +132,11 @@ def test_texts_fill_and_audit_replies(spark):
     after = with_filled_skills(skills, filled)
     assert sorted(map(tuple, after.collect())) == [("1", " SPARK"), ("1", "python"), ("2", "spark"), ("3", "spark"), ("4", "python")]
     assert missing_skills(texts.select("id"), after, texts, terms).count() == 0
+
+
+def test_only_fingerprints_of_changed_rows_are_sent(spark):
+    schema = "id string, text string, at timestamp"
+    changed = compare_tables(*[spark.createDataFrame([("a", text, dt.datetime(2024, 1, 1))], schema) for text in ("long", "longer")], "at")
+    assert [tuple(r) for r in changed.collect()] == [(dt.date(2024, 1, 1), 1, 1, 1, 1)]
+    counts = [line for line in changed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "sum(__sign" in line]
+    assert counts and not any("text#" in line for line in counts)
