@@ -25,6 +25,17 @@ def words_of(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]+)"), F.lit(1)), F.lower)
 
 
+def word_counts(texts: DataFrame, words: str) -> DataFrame:
+    """(id, word, times) of each different word in an array of a text's words. A word's occurrences
+    lie side by side once the array is sorted, so a text is counted by itself, whatever else a task holds."""
+    in_order = texts.select("id", F.sort_array(words).alias("w"))
+    first = F.transform("w", lambda word, at: F.when(~word.eqNullSafe(F.get("w", at - 1)), at))
+    starts = in_order.select("id", "w", F.array_compact(first).alias("starts"))
+    counted = F.transform("starts", lambda start, n: F.struct(
+        F.get("w", start).alias("word"), (F.coalesce(F.get("starts", n + 1), F.size("w")) - start).alias("times")))
+    return starts.select("id", F.inline(counted))
+
+
 def _bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
@@ -45,8 +56,7 @@ def index_texts(wh: Warehouse, texts: DataFrame) -> None:
         batch = 0 if batch is None else batch + 1
         given = given.join(current_texts(wh).select("id", "version"), ["id", "version"], "left_anti")
     split = given.select("id", "version", words_of(F.col("text")).alias("w"), (F.col("text") != "").alias("filled"))
-    postings = split.select("id", F.explode("w").alias("word")).groupBy("word", "id").agg(F.count(F.lit(1)).cast("int").alias("times"))
-    wh.append(postings.select("word", "id", "times", F.lit(batch).alias("batch"), _bucket(F.col("word")).alias("bucket")), POSTINGS, ["bucket"])
+    wh.append(word_counts(split, "w").select("word", "id", "times", F.lit(batch).alias("batch"), _bucket(F.col("word")).alias("bucket")), POSTINGS, ["bucket"])
     # This table comes last: postings of a stopped run are in no text's newest batch until the run is repeated.
     wh.append(split.select("id", "version", F.when(F.col("filled"), F.size("w")).alias("words"), F.lit(batch).alias("batch")), INDEXED)
 

@@ -65,6 +65,13 @@ def test_search_takes_in_new_and_revised_texts(spark, scratch_dir):
         assert [(r["rank"], r["id"], r["score"]) for r in got] == [(k + 1, i, -s) for k, (s, i) in enumerate(w for w in want if w[0] < 0)][:2]
 
 
+def test_texts_are_counted_one_by_one(spark, scratch_dir):
+    texts = [("a", ["x", "y", "x", "x"]), ("b", []), ("c", ["z"]), ("d", ["y", "x", "y"])]
+    got = search.word_counts(spark.createDataFrame(texts, "id string, words array<string>"), "words")
+    assert Counter(map(tuple, got.collect())) == Counter((i, w, n) for i, words in texts for w, n in Counter(words).items())
+    assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tables_compare_like_multisets(spark):
     rng = random.Random(7)
     schema = "id string, v int, at timestamp"
