@@ -93,7 +93,7 @@ def run_new_ads_per_day(spark: SparkSession, source_dir: str, sink_dir: str, che
     """Running per-day counts; no row is ever dropped as late (no watermark:
     the state is one row per calendar day). Returns the current counts."""
     wh, counts = Warehouse(spark, sink_dir), new_ads_per_day_stream(file_stream(spark, source_dir, LISTING, max_files))
-    query = (counts.writeStream.outputMode("complete").foreachBatch(lambda batch, _: wh.overwrite(batch.coalesce(1), PER_DAY) and None)
+    query = (counts.writeStream.outputMode("complete").foreachBatch(lambda batch, _: wh.overwrite(batch.repartition(1), PER_DAY) and None)
                    .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     return newest_rows(wh, PER_DAY, counts.schema)
