@@ -46,6 +46,14 @@ def test_new_ads_per_day(spark, small_dir, scratch_dir):
     assert same(got, want)
 
 
+def test_a_stream_stores_few_files(spark, scratch_dir):
+    landing, sink, ck = folders(scratch_dir)
+    rows = spark.range(4000).selectExpr("cast(id as string) id", "'a | b | c' skill", "timestamp'2024-05-01' extraction_time_utc")
+    rows.coalesce(1).write.parquet(landing)
+    assert streams.run_skill_counts(spark, landing, sink, ck).where("adverts = 4000").count() == 3
+    assert len(Warehouse(spark, sink).read(streams.NEWEST).inputFiles()) == streams.BUCKETS
+
+
 def test_advert_sessions(spark, small_dir, scratch_dir):
     landing, sink, ck = folders(scratch_dir)
     listings = spark.read.parquet(os.path.join(small_dir, "listing_snapshots.parquet"))
