@@ -15,10 +15,13 @@ from advertlake.sources.tables import RAW_TABLES, Warehouse
 #: which tell whose adverts they are, come last: a stopped removal that is run again finds them still.
 BY_ADVERT = (*RAW_TABLES[:3], FACT, SLVR_SKILLS, SLVR_DESCRIPTION, SLVR_LISTING)
 DAYS = {FACT: FACT_DAY, SLVR_LISTING: DAY}
+#: So many adverts every task can hold; then no table is shuffled to find the rows of a company.
+HELD_IDS = 1_000_000
 
 
-def _drop_adverts(wh: Warehouse, name: str, ids: DataFrame) -> None:
-    """Write a table without the adverts; of one stored by day, only the days that hold any."""
+def _drop_adverts(wh: Warehouse, name: str, ids: DataFrame, held: bool) -> None:
+    """Write a table without the adverts; of one stored by day, only the days that hold any.
+    ``held`` tells that every task has the ids, so rows stay where they are read."""
     if name not in DAYS:
         wh.rewrite(name, lambda rows: rows.join(ids, "id", "left_anti"))
         return
@@ -30,7 +33,7 @@ def _drop_adverts(wh: Warehouse, name: str, ids: DataFrame) -> None:
     if touched:
         kept = wh.read(name).where(F.col(day).isin(list(touched))).join(ids, "id", "left_anti")
         emptied = touched - days(kept)
-        wh.replace_partitions(kept, name, [day])
+        wh.replace_partitions(kept, name, [day], in_place=held)
         for gone in emptied:
             wh.replace_day(kept.limit(0), name, day, gone)
 
@@ -43,20 +46,22 @@ def remove_company_adverts(wh: Warehouse, company: str, dry_run: bool = False) -
     adverts that stay, so a skill, place or category goes if nobody else has it. A dry run reports
     the same and changes nothing; a second run finds nothing more."""
     ids = wh.read(SLVR_LISTING).where(plain(F.col("company")) == plain(F.lit(company))).select("id").distinct()
-    ids = ids.persist()
+    found = ids.persist()
+    held = found.count() <= HELD_IDS
+    ids = F.broadcast(found) if held else found
     kept = {name: wh.read(name).join(ids, "id", "left_anti") for name in BY_ADVERT}
     star = Star.build(kept[SLVR_LISTING].drop(DAY), kept[SLVR_DESCRIPTION], kept[SLVR_SKILLS])
     built = {name: star.bridge_job_skill if name == BRIDGE else getattr(star, name) for name in (*DIMENSIONS, BRIDGE)}
     names = [*BY_ADVERT, *built]
     before = {name: wh.read(name).count() for name in names}
-    if dry_run or ids.isEmpty():
+    if dry_run or found.isEmpty():
         after = {name: rows.count() for name, rows in (kept | built).items()}
     else:
         forget(wh)
         for name, rows in built.items():
             wh.overwrite(rows, name)
         for name in BY_ADVERT:
-            _drop_adverts(wh, name, ids)
+            _drop_adverts(wh, name, ids, held)
         after = {name: wh.read(name).count() for name in names}
-    ids.unpersist()
+    found.unpersist()
     return wh.spark.createDataFrame([(name, before[name], after[name]) for name in names], "table_name string, rows_before long, rows_after long")

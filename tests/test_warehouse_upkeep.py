@@ -41,6 +41,23 @@ def test_removal_leaves_what_a_rebuild_gives_for_the_rest(spark, odd_dir, scratc
     assert len(planned) == len(BY_ADVERT) + 7
 
 
+def test_a_rewritten_table_is_written_once(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    wh.overwrite(spark.range(100).repartition(3), "t")
+    written = []
+    wh.overwrite = lambda rows, name: written.append(rows.count()) or Warehouse.overwrite(wh, rows, name)
+    wh.rewrite("t", lambda rows: rows.where("id < 40"))
+    assert same(wh.read("t"), spark.range(40)) and sum(written) == 0
+
+
+def test_rows_already_stored_by_day_stay_where_they_are_read(spark, scratch_dir):
+    rows = spark.range(300).selectExpr("id", "date'2024-05-01' day")
+    rows.repartition(3).write.partitionBy("day").parquet(f"{scratch_dir}/raw")
+    wh = Warehouse(spark, scratch_dir)
+    wh.replace_partitions(wh.read("raw"), "cleaned", ["day"], in_place=True)
+    assert same(wh.read("cleaned"), rows) and len(wh.read("cleaned").inputFiles()) == 3
+
+
 def test_report_tables_bear_their_readers_names(spark, small_dir, scratch_dir):
     star, wh, cutoff = star_from_folder(spark, small_dir), Warehouse(spark, scratch_dir), dt.date(2024, 4, 26)
     rows = {(r["table_name"], r["column_name"]): (r["row_count"], r["filled"]) for r in report.refresh_report_tables(wh, star, cutoff).collect()}
