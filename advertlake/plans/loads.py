@@ -155,7 +155,7 @@ def load_bronze_skills(wh: Warehouse, staged: DataFrame, marks: Marks | None = N
 def load_silver_listings(wh: Warehouse, marks: Marks | None = None) -> None:
     """Parse raw days after the cleaned table's latest day."""
     rows = _after(wh.read(BRZ_LISTING), marks if marks is not None else current_marks(wh), SLVR_LISTING)
-    wh.replace_partitions(with_day(layers.silver_listings(rows.drop(DAY))), SLVR_LISTING, [DAY])
+    wh.replace_partitions(with_day(layers.silver_listings(rows.drop(DAY))), SLVR_LISTING, [DAY], in_place=True)
 
 
 def load_silver_descriptions(wh: Warehouse) -> None:
@@ -194,7 +194,7 @@ def load_star(wh: Warehouse, marks: Marks | None = None) -> None:
     """Rebuild dimensions and bridge; add fact days after the fact's latest day."""
     rebuild_dimensions(wh)
     new = _after(wh.read(SLVR_LISTING), marks if marks is not None else current_marks(wh), FACT)
-    wh.replace_partitions(star.fact_rows(new.drop(DAY)), FACT, [FACT_DAY])
+    wh.replace_partitions(star.fact_rows(new.drop(DAY)), FACT, [FACT_DAY], in_place=True)
 
 
 def stored_star(wh: Warehouse) -> Star:
@@ -359,7 +359,7 @@ def build_listing_layers(spark: SparkSession, root: str, listings: DataFrame) ->
     wh.replace_partitions(with_day(listings.select(*LISTING_COLUMNS)), BRZ_LISTING, [DAY])
     load_silver_listings(wh)
     rows = star.fact_rows(silver_listings_table(wh))
-    wh.replace_partitions(rows, FACT, [FACT_DAY])
+    wh.replace_partitions(rows, FACT, [FACT_DAY], in_place=True)
     return wh
 
 
@@ -384,7 +384,7 @@ def rebuild_warehouse(wh: Warehouse, listings: DataFrame, descriptions: DataFram
     wh.overwrite(layers.silver_descriptions(layers.bronze_descriptions(descriptions)), SLVR_DESCRIPTION)
     wh.overwrite(layers.silver_skills(layers.bronze_skills(replies)), SLVR_SKILLS)
     rebuild_dimensions(wh)
-    wh.overwrite(star.fact_rows(silver_listings_table(wh)), FACT, [FACT_DAY])
+    wh.overwrite(star.fact_rows(silver_listings_table(wh)), FACT, [FACT_DAY], in_place=True)
     for name, role in CALENDARS.items():
         wh.overwrite(role(cal.dim_date(wh.spark)), name)
     wh.overwrite(quality.run_checks(stored_star(wh), listings, descriptions, replies, silver_listings_table(wh)), CHECKS)
