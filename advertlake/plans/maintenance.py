@@ -94,24 +94,32 @@ class RetentionRule:
     keep_filter: str | None = None
 
 
-def with_dropped(rows: DataFrame, rule: RetentionRule | None) -> DataFrame:
-    """``rows`` with a boolean ``__dropped``: whether the rule drops the row."""
+@contextmanager
+def with_dropped(rows: DataFrame, rule: RetentionRule | None):
+    """``rows`` with a boolean ``__dropped``: whether the rule drops the row. The times
+    that the rule spares are held until the context ends."""
     nothing = rows.withColumn("__dropped", F.lit(False))
-    if rule is None:
-        return nothing
-    time = F.col(rule.time_column).cast("timestamp")
-    latest = rows.agg(F.max(F.unix_micros(time))).first()[0]
+    time = None if rule is None else F.col(rule.time_column).cast("timestamp")
+    latest = None if rule is None else rows.agg(F.max(F.unix_micros(time))).first()[0]
     if latest is None:
-        return nothing
+        yield nothing
+        return
     cutoff = F.timestamp_micros(F.lit(latest - rule.age_days * 86_400_000_000))
     old = F.coalesce(time <= cutoff, F.lit(False))
     if rule.group is None:
-        return rows.withColumn("__dropped", old)
+        yield rows.withColumn("__dropped", old)
+        return
     sightings = rows.where(rule.keep_filter) if rule.keep_filter else rows
     finals = sightings.groupBy(rule.group).agg(F.max(time).alias("__final")) \
-                      .where(F.col("__final") <= cutoff).select("__final").distinct()
-    return rows.join(finals, time == F.col("__final"), "left") \
-               .withColumn("__dropped", old & F.col("__final").isNull()).drop("__final")
+                      .where(F.col("__final") <= cutoff).select("__final").distinct().persist()
+    try:
+        # Once counted, their size is known: few times go to every task, and whole rows are not
+        # brought together by time. A time shared by very many rows would fill one task.
+        finals.count()
+        yield rows.join(finals, time == F.col("__final"), "left") \
+                  .withColumn("__dropped", old & F.col("__final").isNull()).drop("__final")
+    finally:
+        finals.unpersist()
 
 
 def base_tables(spark: SparkSession, database: str) -> list[str]:
@@ -149,11 +157,16 @@ def maintain_table(spark: SparkSession, table: str, rule: RetentionRule | None =
     are written anew, so a table kept in order costs one narrow scan. A table
     without partitions is written through a staging folder, as it cannot
     be overwritten while it is read."""
-    parts = partition_columns(spark, table)
     rows = spark.table(table)
-    marked = with_dropped(rows.select("*", F.col("_metadata.file_path").alias("__file"),
-                                      F.col("_metadata.file_size").alias("__size"),
-                                      F.col("_metadata.row_index").alias("__row")), rule)
+    stored = rows.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_size").alias("__size"),
+                         F.col("_metadata.row_index").alias("__row"))
+    with with_dropped(stored, rule) as marked:
+        return _maintain_marked(spark, table, rows, marked, dry_run, file_bytes)
+
+
+def _maintain_marked(spark: SparkSession, table: str, rows: DataFrame, marked: DataFrame, dry_run: bool,
+                     file_bytes: int) -> tuple[int, int]:
+    parts = partition_columns(spark, table)
     files = marked.groupBy(*parts, "__file").agg(F.count(F.lit(1)).alias("rows"), F.count_if("__dropped").alias("dropped"),
                                                  F.first("__size").alias("size"))
     states = files.groupBy(*parts).agg(F.sum("rows").alias("__rows"), F.sum("dropped").alias("__lost"),

@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from advertlake.plans.maintenance import RetentionRule, clone_database, maintain_database, maintain_table
+from advertlake.plans.maintenance import RetentionRule, clone_database, maintain_database, maintain_table, with_dropped
 
 ROWS = [("a", "x", 1), ("a", "", 40), ("b", "x", 2), ("b", "x", 60), ("c", "x", 10), ("c", "x", 10), ("d", "x", None)]
 
@@ -75,3 +75,18 @@ def test_merged_files_take_stored_files_as_they_are(spark, database):
     spark.catalog.refreshTable(table)
     places = spark.table(table).select("_metadata.file_path", "stored_file").distinct().collect()
     assert len({r[0] for r in places}) == 2 and len(places) == 8
+
+
+def test_retention_never_brings_rows_together_by_time(spark, scratch_dir):
+    # Far more rows than times at which an advert was last seen.
+    seen = spark.range(20_000).selectExpr("cast(id % 10 as string) id", "repeat(uuid(), 3) text", "timestamp'2024-01-01' + make_dt_interval(id % 60) at")
+    seen.write.parquet(f"{scratch_dir}/seen")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    try:
+        with with_dropped(spark.read.parquet(f"{scratch_dir}/seen"), RetentionRule("at", age_days=1, group="id")) as marked:
+            plan = marked._jdf.queryExecution().executedPlan().toString()
+            assert marked.where("__dropped").agg({"at": "max"}).first()[0] == dt.datetime(2024, 2, 19)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
