@@ -57,11 +57,16 @@ def forget(wh: Warehouse, day: dt.date | None = None) -> None:
 
 
 def _references(rows: DataFrame, day: str, columns: dict[str, str]) -> DataFrame:
-    """(day, check, key, violations): the rows of each day that refer to a key, counted
-    before any comparison, so that a company with many adverts is one row a day."""
+    """(day, check, key): what each row refers to."""
     each = F.array(*[F.struct(F.lit(check).alias("check"), F.col(column).cast("string").alias("key")) for check, column in columns.items()])
-    return (rows.select(F.col(day).alias("day"), F.inline(each))
-                .groupBy("day", "check", "key").agg(F.count(F.lit(1)).alias("violations")))
+    return rows.select(F.col(day).alias("day"), F.inline(each))
+
+
+def _missing(references: DataFrame, lacking: DataFrame) -> DataFrame:
+    """(check, key, violations, day): the rows of each day that refer to a key which ``lacking`` lists."""
+    absent = lacking.select(F.col("check").alias("__check"), F.col("key").alias("__key"))
+    found = references.join(absent, (F.col("check") == F.col("__check")) & F.col("key").eqNullSafe(F.col("__key")), "left_semi")
+    return found.groupBy("day", "check", "key").agg(F.count(F.lit(1)).alias("violations")).select("check", "key", "violations", "day")
 
 
 def _present_keys(star: Star, descriptions: DataFrame, replies: DataFrame) -> DataFrame:
@@ -95,9 +100,15 @@ def check_days(wh: Warehouse, days: Sequence[dt.date], star: Star, listings: Dat
     seen = listings.withColumn("day", F.to_date("extraction_time_utc"))
     references = _references(star.fact, "extraction_date_day", columns).unionByName(
         _references(seen, "day", {"coverage_description": "id", "coverage_skill": "id"}))
-    missing = references.join(_present_keys(star, descriptions, replies), ["check", "key"], "left_anti")
-    found = missing.select("check", "key", "violations", "day").unionByName(_within_days(listings, silver, star.fact))
-    wh.replace_partitions(found.unionByName(_markers(wh, [None, *days])), DAY_RESULTS, ["day"])
+    # An advert is seen on many days, so its keys are compared once, without the days. How many keys
+    # are missing is then known: rows only travel to meet them if they are too many for every task.
+    lacking = references.select("check", "key").distinct().join(_present_keys(star, descriptions, replies), ["check", "key"], "left_anti").persist()
+    try:
+        lacking.count()
+        found = _missing(references, lacking).unionByName(_within_days(listings, silver, star.fact))
+        wh.replace_partitions(found.unionByName(_markers(wh, [None, *days])), DAY_RESULTS, ["day"])
+    finally:
+        lacking.unpersist()
 
 
 def report(wh: Warehouse, star: Star, descriptions: DataFrame, replies: DataFrame) -> DataFrame:

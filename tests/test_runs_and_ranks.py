@@ -1,13 +1,14 @@
 """Runs of days, percent ranks of any type and report filters on rows built here."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from advertlake.operators.relational import consecutive_runs, global_percent_rank
+from advertlake.operators.relational import consecutive_runs, global_percent_rank, latest_per_key
 from advertlake.plans.measures import cross_filter
 from advertlake.plans.star import Star
 
@@ -53,3 +54,11 @@ def test_date_filters_read_only_the_days_that_pass(spark, scratch_dir):
     assert "dynamicpruning" in plan.lower()
     with pytest.raises(ValueError, match="no filter named"):
         cross_filter(star, {"extraction_moon": ["full"]})
+
+
+def test_newest_row_sends_a_long_text_once(spark):
+    rows = spark.createDataFrame([("a", 1, "y", 5), ("a", 2, "z", 6), ("a", 2, "x", 7), ("b", None, None, 8)], "id string, at int, words string, n int")
+    newest = latest_per_key(rows, ["id"], "at", [("words", False, True)])
+    assert sorted(map(tuple, newest.collect())) == [("a", 2, "x", 7), ("b", None, None, 8)]
+    plan = newest._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r", words#\d+", plan[plan.index("min(struct("):].split(" AS __pick")[0])) == 1
