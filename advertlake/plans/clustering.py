@@ -1,14 +1,15 @@
 """Storing a table so that filters on several columns each read a small part of it.
 
-Rows are ordered along a Z-curve: each column's values are ranked into ranges of about
-equally many rows, and the bits of the range numbers are interleaved. Files then hold rows that
-are close in all columns at once, and their minima and maxima let Spark skip most of them for a
-filter on any one.
+Rows are ordered along a curve: each column's values are ranked into ranges of about
+equally many rows, and the bits of the range numbers are interleaved and read as a Gray code.
+Files then hold rows that are close in all columns at once, and their minima and maxima let Spark
+skip most of them for a filter on any one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,12 @@ def interleaved(ranges: Sequence[Column], bits: int = BITS) -> Column:
     return code
 
 
+def gray_place(code: Column, bits: int) -> Column:
+    """The place of a number in the Gray code. Neighbours there differ in one bit, so a file that
+    ends a little beyond a range takes in other values of one column only."""
+    return reduce(Column.bitwiseXOR, [F.shiftright(code, shift) for shift in range(bits)])
+
+
 def clustered(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     """``rows`` in ``files`` partitions along the curve over ``columns``, ready to be written.
     Rows without a value lie at the beginning. No row is added, lost or changed."""
@@ -40,6 +47,7 @@ def clustered(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     curve = interleaved([F.coalesce(f"__range_{name}", F.lit(0).cast("long")) for name in columns])
     # Rows of one very common place on the curve are spread by their hash.
     placed = placed.select(*rows.columns, curve.alias("__curve"), F.xxhash64(*rows.columns).alias("__spread"))
+    placed = placed.withColumn("__curve", gray_place(F.col("__curve"), BITS * len(columns)))
     return placed.repartitionByRange(files, "__curve", "__spread").sortWithinPartitions("__curve").select(*rows.columns)
 
 
