@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from advertlake.operators.relational import union_all
 from advertlake.plans.day_checks import forget
-from advertlake.plans.loads import BRIDGE, DAY, DIMENSIONS, FACT, FACT_DAY, SLVR_DESCRIPTION, SLVR_LISTING, SLVR_SKILLS
+from advertlake.plans.loads import BRIDGE, DAY, DIMENSIONS, FACT, FACT_DAY, SLVR_DESCRIPTION, SLVR_LISTING, SLVR_SKILLS, table_counts
 from advertlake.plans.star import Star
 from advertlake.plans.vocabulary import plain
 from advertlake.sources.tables import RAW_TABLES, Warehouse
@@ -19,23 +22,40 @@ DAYS = {FACT: FACT_DAY, SLVR_LISTING: DAY}
 HELD_IDS = 1_000_000
 
 
-def _drop_adverts(wh: Warehouse, name: str, ids: DataFrame, held: bool) -> None:
+Sizes = dict[dt.date | None, tuple[int, int]]
+
+
+def _sizes(wh: Warehouse, ids: DataFrame, held: bool) -> dict[str, Sizes]:
+    """Rows, and rows of the adverts, by day of each table; a table not stored by day has one entry.
+    They tell what to write and what to report, so each table is read for them once."""
+    marked = ids.select("id", F.lit(True).alias("theirs"))
+    marked = F.broadcast(marked) if held else marked
+
+    def counted(name: str) -> DataFrame:
+        day = F.col(DAYS[name]) if name in DAYS else F.lit(None).cast("date")
+        rows = wh.read(name).select("id", day.alias("day")).join(marked, "id", "left")
+        counts = rows.groupBy("day").agg(F.count(F.lit(1)).alias("rows"), F.count("theirs").alias("theirs"))
+        return counts.select(F.lit(name).alias("table_name"), "day", "rows", "theirs")
+    sizes: dict[str, Sizes] = {name: {} for name in BY_ADVERT}
+    for name, day, rows, theirs in union_all(*map(counted, BY_ADVERT)).collect():
+        sizes[name][day] = rows, theirs
+    return sizes
+
+
+def _drop_adverts(wh: Warehouse, name: str, ids: DataFrame, held: bool, sizes: Sizes) -> None:
     """Write a table without the adverts; of one stored by day, only the days that hold any.
     ``held`` tells that every task has the ids, so rows stay where they are read."""
+    touched = [day for day, (_, theirs) in sizes.items() if theirs]
+    if not touched:
+        return
     if name not in DAYS:
         wh.rewrite(name, lambda rows: rows.join(ids, "id", "left_anti"))
         return
     day = DAYS[name]
-
-    def days(rows: DataFrame) -> set:
-        return {r[0] for r in rows.select(day).distinct().collect()}
-    touched = days(wh.read(name).join(ids, "id", "left_semi"))
-    if touched:
-        kept = wh.read(name).where(F.col(day).isin(list(touched))).join(ids, "id", "left_anti")
-        emptied = touched - days(kept)
-        wh.replace_partitions(kept, name, [day], in_place=held)
-        for gone in emptied:
-            wh.replace_day(kept.limit(0), name, day, gone)
+    kept = wh.read(name).where(F.col(day).isin(touched)).join(ids, "id", "left_anti")
+    wh.replace_partitions(kept, name, [day], in_place=held)
+    for emptied in (d for d in touched if sizes[d][0] == sizes[d][1]):
+        wh.replace_day(kept.limit(0), name, day, emptied)
 
 
 def remove_company_adverts(wh: Warehouse, company: str, dry_run: bool = False) -> DataFrame:
@@ -47,21 +67,23 @@ def remove_company_adverts(wh: Warehouse, company: str, dry_run: bool = False) -
     the same and changes nothing; a second run finds nothing more."""
     ids = wh.read(SLVR_LISTING).where(plain(F.col("company")) == plain(F.lit(company))).select("id").distinct()
     found = ids.persist()
-    held = found.count() <= HELD_IDS
+    adverts = found.count()
+    held = adverts <= HELD_IDS
     ids = F.broadcast(found) if held else found
-    kept = {name: wh.read(name).join(ids, "id", "left_anti") for name in BY_ADVERT}
+    kept = {name: wh.read(name).join(ids, "id", "left_anti") for name in (SLVR_LISTING, SLVR_DESCRIPTION, SLVR_SKILLS)}
     star = Star.build(kept[SLVR_LISTING].drop(DAY), kept[SLVR_DESCRIPTION], kept[SLVR_SKILLS])
     built = {name: star.bridge_job_skill if name == BRIDGE else getattr(star, name) for name in (*DIMENSIONS, BRIDGE)}
-    names = [*BY_ADVERT, *built]
-    before = {name: wh.read(name).count() for name in names}
-    if dry_run or found.isEmpty():
-        after = {name: rows.count() for name, rows in (kept | built).items()}
+    sizes = _sizes(wh, found, held)
+    before = {name: sum(rows for rows, _ in days.values()) for name, days in sizes.items()} | dict(table_counts(wh, list(built)).collect())
+    after = {name: before[name] - sum(theirs for _, theirs in days.values()) for name, days in sizes.items()}
+    if dry_run or not adverts:
+        after |= {name: rows.count() for name, rows in built.items()}
     else:
         forget(wh)
         for name, rows in built.items():
             wh.overwrite(rows, name)
         for name in BY_ADVERT:
-            _drop_adverts(wh, name, ids, held)
-        after = {name: wh.read(name).count() for name in names}
+            _drop_adverts(wh, name, ids, held, sizes[name])
+        after |= dict(table_counts(wh, list(built)).collect())
     found.unpersist()
-    return wh.spark.createDataFrame([(name, before[name], after[name]) for name in names], "table_name string, rows_before long, rows_after long")
+    return wh.spark.createDataFrame([(name, before[name], after[name]) for name in (*BY_ADVERT, *built)], "table_name string, rows_before long, rows_after long")

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from advertlake import jobs
-from advertlake.plans import clustering, enrich, loads, report
+from advertlake.plans import clustering, enrich, layers, loads, report
 from advertlake.plans.build import star_from_folder
 from advertlake.plans.removal import BY_ADVERT, remove_company_adverts
+from advertlake.schemas import LISTING
 from advertlake.sources.tables import RAW_TABLES, Warehouse, read_table
 
 
@@ -41,6 +42,32 @@ def test_removal_leaves_what_a_rebuild_gives_for_the_rest(spark, odd_dir, scratc
     assert len(planned) == len(BY_ADVERT) + 7
 
 
+def test_removal_reads_a_table_once_to_count_and_once_to_write(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    shown = [("1", "Acme", 1), ("1", None, 2), ("2", "Other", 2), ("2", "Other", 2), ("3", " ACME ", 3), ("4", None, 4)]
+    sightings = [{"id": i, "title": "t", "company": c and f"{{display_name={c},}}", "created": "2024-01-01T00:00:00Z",
+                  "extraction_time_utc": dt.datetime(2024, 5, day)} for i, c, day in shown]
+    texts = spark.createDataFrame([(i, "text", dt.datetime(2024, 5, 1)) for i in "1244"], "id string, full_description string, extraction_time_utc timestamp")
+    replies = texts.select("id", F.concat(F.lit("a | b | only "), "id").alias("skill"), "extraction_time_utc")
+    raw = [wh.overwrite(rows, name) for name, rows in zip(RAW_TABLES, (spark.createDataFrame(sightings, LISTING), texts, replies))]
+    loads.load_bronze_descriptions(wh, texts)
+    loads.load_bronze_skills(wh, replies)
+    wh.overwrite(loads.with_day(layers.silver_listings(raw[0])), loads.SLVR_LISTING, [loads.DAY])
+    loads.load_silver_descriptions(wh)
+    loads.load_silver_skills(wh)
+    loads.load_star(wh)
+    read = []
+    wh.read = lambda name: read.append(name) or Warehouse.read(wh, name)
+    planned = remove_company_adverts(wh, "acme", dry_run=True).collect()
+    read.clear()
+    found = {r["table_name"]: (r["rows_before"], r["rows_after"]) for r in remove_company_adverts(wh, "acme").collect()}
+    assert read.count(loads.FACT) == 2
+    assert found == {name: (before, after) for name, before, after in planned}
+    assert found == {name: (found[name][0], Warehouse.read(wh, name).count()) for name in found}
+    assert found[loads.FACT] == found[loads.SLVR_LISTING] == (6, 3) and found["dim_skill"] == (5, 4)
+    assert {r["id"] for r in Warehouse.read(wh, loads.FACT).collect()} == {"2", "4"}
+
+
 def test_a_rewritten_table_is_written_once(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     wh.overwrite(spark.range(100).repartition(3), "t")
