Vocabulary extraction: make n-grams only where a term may start

Symptom: extract_skills_by_vocabulary spent nearly all its CPU time building every run of one to three words of each text, though few of them can be a term.
Evidence: over 0.05 GB, one stage took 112 of the query's JVM CPU seconds; the query as a whole took 2,216 a GB.
Fix: with a vocabulary small enough to broadcast, the words of a text first meet the first words of the terms, and n-grams are made only of the short stretches that start with one. Larger vocabularies are joined as before.
Effect: at 1 GB of input CPU 1294 -> 434 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 81 -> 23 s, peak JVM execution memory of a task 347 -> 381 MB; at 6 GB of input CPU 7122 -> 1989 s, shuffle 5.81 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.12 GB, longest task 82 -> 21 s, peak JVM execution memory of a task 347 -> 381 MB; with hot keys, at 1 GB of input CPU 1280 -> 516 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 84 -> 29 s, peak JVM execution memory of a task 347 -> 381 MB.

@@ -12,7 +12,8 @@ or ``.``" (so ``c++`` and ``.net`` match whole and ``r`` does not match inside
 The n-grams of each text are generated inside its row (JVM higher-order
 functions), de-duplicated, exploded and joined to the vocabulary, which is
 broadcast only after its size is checked; the per-advert skill lists are one
-aggregation by advert id.
+aggregation by advert id. Few words of a text begin a term, so with a broadcast
+vocabulary n-grams are only made of the short stretches that start with one.
 
 A user-supplied extractor (for example a language-model client) can replace
 the vocabulary: it is called on executors, one Arrow batch of texts at a time.
@@ -55,6 +56,17 @@ def ngrams(pieces: Column, max_words: int) -> Column:
     return F.array_distinct(F.filter(F.flatten(F.array(*grams)), lambda g: g != ""))
 
 
+def term_stretches(pieces: DataFrame, terms: DataFrame, max_words: int) -> DataFrame:
+    """(__id, __p): of each text's pieces, the stretches of ``max_words`` words that start with
+    the first word of a term. Every n-gram that equals a term lies in one of them."""
+    first_words = terms.where(F.col("term").rlike(TERM_START)).select(F.get(text_pieces(F.col("term")), F.lit(0)).alias("__word")).distinct()
+    placed = pieces.select("__id", "__p", F.posexplode("__p").alias("__i", "__word"))
+    # Words and separators alternate, so words have the places of the first word's parity.
+    words = placed.where(F.col("__i") % 2 == F.when(F.get("__p", F.lit(0)).rlike(TERM_START), 0).otherwise(1))
+    stretch = F.slice("__p", F.col("__i") + 1, 2 * max_words - 1)
+    return words.join(F.broadcast(first_words), "__word", "left_semi").select("__id", stretch.alias("__p"))
+
+
 def prepare_terms(terms: DataFrame) -> DataFrame:
     """Vocabulary rows (term trimmed and lower-cased, skill, words), distinct."""
     t = terms.where(F.col("term").isNotNull() & F.col("skill").isNotNull()).select(
@@ -75,9 +87,12 @@ def vocabulary_mentions(texts: DataFrame, terms: DataFrame, id_col: str = "id",
     # The pieces are a column of their own so that the n-gram lambdas read
     # them instead of splitting the text again for every position.
     pieces = texts.select(F.col(id_col).alias("__id"), text_pieces(F.lower(F.col(text_col))).alias("__p"))
-    grams = pieces.select("__id", F.explode(ngrams(F.col("__p"), max_words)).alias("term"))
     vocab = vocab.select("term", "skill")
-    side = F.broadcast(vocab) if _bounded(vocab, BROADCAST_TERMS_LIMIT) else vocab
+    held = _bounded(vocab, BROADCAST_TERMS_LIMIT)
+    if held:
+        pieces = term_stretches(pieces, vocab, max_words)
+    grams = pieces.select("__id", F.explode(ngrams(F.col("__p"), max_words)).alias("term"))
+    side = F.broadcast(vocab) if held else vocab
     return grams.join(side, "term").select(F.col("__id").alias(id_col), "skill").distinct()
 
 

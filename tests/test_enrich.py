@@ -2,6 +2,9 @@
 
 Descriptions and terms are made up for the tests."""
 
+from pyspark.sql import functions as F
+
+from advertlake.plans import enrich
 from advertlake.plans.enrich import vocabulary_replies
 
 TERMS = [("python", "Python"), ("Python ", "Python"), ("c++", "C++"), (".net", ".NET"), ("r", "R"),
@@ -43,3 +46,20 @@ def test_vocabulary_matches_direct_search(spark):
     assert got == want
     assert got["4"] == ""
     assert got["7"] == "Spark"
+
+
+def test_ngrams_are_only_made_where_a_term_may_start(spark):
+    texts = spark.createDataFrame([("1", "(power) we use power bi, and power tools"), ("2", ""), ("3", None), ("4", "bi")], "id string, text string")
+    terms = spark.createDataFrame([("power bi", "Power BI"), ("(we", "none")], "term string, skill string")
+    pieces = texts.select(F.col("id").alias("__id"), enrich.text_pieces(F.col("text")).alias("__p"))
+    stretches = enrich.term_stretches(pieces, terms, 2).select("__id", F.array_join("__p", "")).collect()
+    assert sorted(map(tuple, stretches)) == [("1", "power bi"), ("1", "power tools"), ("1", "power) we")]
+
+
+def test_a_vocabulary_too_large_for_every_task_finds_the_same(spark, monkeypatch):
+    texts = spark.createDataFrame([*TEXTS, TEXTS[2], ("8", None), (None, "spark")], "id string, text string")
+    terms = spark.createDataFrame([*TERMS, (None, "none"), ("(r", "none"), ("actually r", "Yes")], "term string, skill string")
+    held = sorted(map(str, vocabulary_replies(texts, terms).collect()))
+    monkeypatch.setattr(enrich, "BROADCAST_TERMS_LIMIT", 0)
+    assert sorted(map(str, vocabulary_replies(texts, terms).collect())) == held
+    assert any("Yes" in row for row in held)
